@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ioclake.functions.ordering import number_rows
 from ioclake.functions.scores import no_nan
+from ioclake.operators.normalize import UNION_FEEDS_SQL
 
 DEDUP_KEYS = ["source", "indicator_value"]
 # Arrival order within a feed; unique per source, so "first" is well defined.
@@ -47,3 +48,25 @@ def rank_by_score(deduped: DataFrame) -> DataFrame:
     """Number the rows 1..n by score, highest first, missing scores last."""
     order = score_order() + [F.asc("ingest_seq"), F.asc("ingest_pos")]
     return number_rows(deduped, order, "rank")
+
+
+# ------------------------------------------------------------ reference SQL
+# Deduplication and ranking stated in SQL (DuckDB dialect) over the landed
+# tables, used by the tests as an independent statement of each result.
+
+DEDUP_INDICATORS_SQL = f"""
+SELECT * EXCLUDE (arrival_rank) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY source, indicator_value
+    ORDER BY ingest_seq NULLS FIRST, ingest_pos NULLS FIRST, indicator_type NULLS FIRST
+  ) AS arrival_rank
+  FROM ({UNION_FEEDS_SQL}))
+WHERE arrival_rank = 1
+"""
+
+RANK_BY_SCORE_SQL = f"""
+SELECT *, row_number() OVER (
+  ORDER BY CASE WHEN isnan(severity_score) THEN NULL ELSE severity_score END DESC NULLS LAST,
+           source, indicator_value, ingest_seq, ingest_pos) AS rank
+FROM ({DEDUP_INDICATORS_SQL})
+"""

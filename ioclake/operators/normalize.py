@@ -17,6 +17,9 @@ from ioclake import schemas
 from ioclake.functions.scores import band, no_nan, round_half_even
 from ioclake.functions.text import text_or, threat_from_tags
 from ioclake.functions.times import parse_feed_time, parse_iso_utc
+from ioclake.operators.flatten import (
+    ABUSE_FLATTEN_SQL, NVD_FLATTEN_SQL, OTX_FLATTEN_WITH_PAGE_POS_SQL, VT_WATCHLIST_SQL,
+)
 
 FEEDS = ["abuseipdb", "otx", "virustotal", "nvd"]
 
@@ -166,12 +169,7 @@ UNIFIED_COLUMNS_OF = {
 }
 
 # Flat column holding each feed's position within a landed row.
-INGEST_POS_OF = {
-    "abuseipdb": F.col("item_pos"),
-    "otx": F.col("page_pos"),
-    "virustotal": F.lit(0),
-    "nvd": F.lit(0),
-}
+INGEST_POS_OF = {"abuseipdb": "item_pos", "otx": "page_pos", "virustotal": None, "nvd": None}
 
 
 def normalize(source: str, flat: DataFrame, as_of) -> DataFrame:
@@ -180,7 +178,8 @@ def normalize(source: str, flat: DataFrame, as_of) -> DataFrame:
     return flat.select(
         *UNIFIED_COLUMNS_OF[source](ts),
         F.col("ingest_seq").cast("long").alias("ingest_seq"),
-        INGEST_POS_OF[source].cast("int").alias("ingest_pos"),
+        (F.col(INGEST_POS_OF[source]) if INGEST_POS_OF[source] else F.lit(0))
+        .cast("int").alias("ingest_pos"),
     )
 
 
@@ -212,3 +211,96 @@ def union_unified(spark: SparkSession, frames: list[DataFrame]) -> DataFrame:
     for frame in frames[1:]:
         result = result.unionByName(frame)
     return result
+
+
+# ------------------------------------------------------------ reference SQL
+# The normalisers stated in SQL (DuckDB dialect) over the landed tables, used
+# by the tests as an independent statement of each result. Text times become
+# naive UTC timestamps.
+
+# Run time of a batch over the tables: the newest landing time of any feed.
+AS_OF_SQL = """
+SELECT timezone('UTC', max(fetched_at)) AS as_of FROM (
+  SELECT fetched_at FROM abuse_pages UNION ALL SELECT fetched_at FROM otx_pages
+  UNION ALL SELECT fetched_at FROM vt_lookups UNION ALL SELECT fetched_at FROM cve_items)
+"""
+
+
+def feed_time_sql(col: str) -> str:
+    iso = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?"
+    return f"""(CASE WHEN regexp_full_match({col}, '[0-9]{{1,11}}')
+      THEN timezone('UTC', to_timestamp(CAST({col} AS BIGINT)))
+      WHEN regexp_full_match({col}, '{iso}')
+      THEN timezone('UTC', TRY_CAST(CASE WHEN regexp_matches({col}, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$')
+                                    THEN {col} ELSE {col} || 'Z' END AS TIMESTAMPTZ)) END)"""
+
+
+def band_sql(score: str) -> str:
+    return f"""(CASE WHEN {score} >= 9 THEN 'critical' WHEN {score} >= 7 THEN 'high'
+      WHEN {score} >= 4 THEN 'medium' WHEN {score} > 0 THEN 'low' ELSE 'info' END)"""
+
+
+NORMALIZE_ABUSEIPDB_SQL = f"""
+SELECT 'abuse_' || coalesce(ip_address, '') AS record_id, 'abuseipdb' AS source,
+       'ip' AS indicator_type, ip_address AS indicator_value, 'suspicious' AS threat_type,
+       {band_sql('sc')} AS severity, sc AS severity_score, coalesce(country_code, '') AS country,
+       'malicious-ip' AS tags,
+       'Reported ' || coalesce(CAST(total_reports AS VARCHAR), 'N/A') || ' times. ISP: '
+         || coalesce(isp, 'N/A') AS description,
+       CAST(NULL AS TIMESTAMP) AS first_seen, {feed_time_sql('last_reported_at')} AS last_seen,
+       as_of AS pipeline_timestamp, ingest_seq, item_pos AS ingest_pos
+FROM (SELECT *, CAST(coalesce(confidence_score, 0) AS DOUBLE) / 10 AS sc FROM ({ABUSE_FLATTEN_SQL})),
+     ({AS_OF_SQL})
+"""
+
+NORMALIZE_OTX_SQL = f"""
+SELECT 'otx_' || pulse_id || '_' || substring(indicator, 1, 20) AS record_id, 'otx' AS source,
+       CASE indicator_type WHEN 'IPv4' THEN 'ip' WHEN 'domain' THEN 'domain' WHEN 'URL' THEN 'url'
+         WHEN 'FileHash-MD5' THEN 'file_hash' WHEN 'FileHash-SHA256' THEN 'file_hash'
+         ELSE 'unknown' END AS indicator_type,
+       indicator AS indicator_value,
+       CASE WHEN contains(lower(tags), 'malware') THEN 'malware'
+            WHEN contains(lower(tags), 'phish') THEN 'phishing'
+            WHEN contains(lower(tags), 'botnet') THEN 'botnet'
+            WHEN contains(lower(tags), 'ransomware') THEN 'malware'
+            WHEN contains(lower(tags), 'apt') THEN 'apt' ELSE 'suspicious' END AS threat_type,
+       'medium' AS severity, 5.0::DOUBLE AS severity_score, '' AS country, tags,
+       'Pulse: ' || pulse_name AS description, CAST(NULL AS TIMESTAMP) AS first_seen,
+       {feed_time_sql('pulse_modified')} AS last_seen, as_of AS pipeline_timestamp,
+       ingest_seq, page_pos AS ingest_pos
+FROM ({OTX_FLATTEN_WITH_PAGE_POS_SQL}), ({AS_OF_SQL})
+"""
+
+NORMALIZE_VIRUSTOTAL_SQL = f"""
+SELECT 'vt_' || indicator AS record_id, 'virustotal' AS source,
+       coalesce(indicator_type, 'unknown') AS indicator_type, indicator AS indicator_value,
+       CASE WHEN malicious_count > 5 THEN 'malware' ELSE 'suspicious' END AS threat_type,
+       {band_sql('sc')} AS severity, sc AS severity_score, country, tags,
+       'Flagged by ' || malicious_count || ' engines as malicious, ' || suspicious_count
+         || ' suspicious.' AS description,
+       CAST(NULL AS TIMESTAMP) AS first_seen, {feed_time_sql('last_analysis_date')} AS last_seen,
+       as_of AS pipeline_timestamp, ingest_seq, 0 AS ingest_pos
+FROM (SELECT *, CASE WHEN t = 0 THEN 0.0::DOUBLE
+                     ELSE round_even(CAST(malicious_count AS DOUBLE) / t * 10, 2) END AS sc
+      FROM (SELECT *, CAST(malicious_count AS BIGINT) + suspicious_count + harmless_count
+                      + undetected_count AS t FROM ({VT_WATCHLIST_SQL}))),
+     ({AS_OF_SQL})
+"""
+
+NORMALIZE_NVD_SQL = f"""
+SELECT 'nvd_' || coalesce(cve_id, '') AS record_id, 'nvd' AS source, 'cve' AS indicator_type,
+       cve_id AS indicator_value, 'vulnerability' AS threat_type,
+       CASE WHEN upper(cvss_severity) IN ('CRITICAL', 'HIGH', 'MEDIUM', 'LOW')
+              THEN lower(upper(cvss_severity))
+            WHEN cvss_severity IS NULL OR upper(cvss_severity) = 'NONE' THEN 'info'
+            ELSE {band_sql('sc')} END AS severity,
+       sc AS severity_score, '' AS country, cwe AS tags, description,
+       {feed_time_sql('published')} AS first_seen, {feed_time_sql('last_modified')} AS last_seen,
+       as_of AS pipeline_timestamp, ingest_seq, 0 AS ingest_pos
+FROM (SELECT *, round_even(cvss_score, 2) AS sc FROM ({NVD_FLATTEN_SQL})), ({AS_OF_SQL})
+"""
+
+UNION_FEEDS_SQL = f"""
+{NORMALIZE_ABUSEIPDB_SQL} UNION ALL {NORMALIZE_OTX_SQL}
+UNION ALL {NORMALIZE_VIRUSTOTAL_SQL} UNION ALL {NORMALIZE_NVD_SQL}
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ioclake.functions.ordering import number_rows, number_top
 from ioclake.functions.scores import no_nan, round_half_even
+from ioclake.operators.dedup import DEDUP_INDICATORS_SQL
 
 STAT_DIMENSIONS = ["source", "severity", "indicator_type", "threat_type"]
 
@@ -179,3 +180,93 @@ def prediction_summary(scored: DataFrame) -> DataFrame:
     )
     return classes.unionByName(overall)
 
+
+
+# ------------------------------------------------------------ reference SQL
+# Summaries stated in SQL (DuckDB dialect) over the landed tables, used by the
+# tests as an independent statement of each result.
+
+FEED_SEVERITY_SUMMARY_SQL = f"""
+SELECT source, severity, count(*) AS indicators, avg(severity_score) AS mean_score
+FROM ({DEDUP_INDICATORS_SQL}) GROUP BY source, severity
+"""
+
+THREAT_STATS_SQL = f"""
+WITH d AS ({DEDUP_INDICATORS_SQL})
+SELECT 'total' AS dimension, CAST(NULL AS VARCHAR) AS value, count(*) AS count,
+       round_even(avg(CASE WHEN isnan(severity_score) THEN NULL ELSE severity_score END), 2)
+         AS avg_score
+FROM d HAVING count(*) > 0
+UNION ALL SELECT 'source', source, count(*), NULL FROM d WHERE source IS NOT NULL GROUP BY 2
+UNION ALL SELECT 'severity', severity, count(*), NULL FROM d WHERE severity IS NOT NULL GROUP BY 2
+UNION ALL SELECT 'indicator_type', indicator_type, count(*), NULL FROM d
+  WHERE indicator_type IS NOT NULL GROUP BY 2
+UNION ALL SELECT 'threat_type', threat_type, count(*), NULL FROM d
+  WHERE threat_type IS NOT NULL GROUP BY 2
+"""
+
+LATEST_SQL = "(SELECT * FROM threat_history WHERE run_id = (SELECT max(run_id) FROM threat_history))"
+
+FILTER_THREATS_SQL = f"SELECT * FROM {LATEST_SQL} WHERE severity IS NOT NULL AND source IS NOT NULL"
+
+SEARCH_INDICATORS_SQL = f"""
+WITH m AS (SELECT * FROM ({FILTER_THREATS_SQL})),
+n AS (SELECT count(*) AS total FROM m),
+ranked AS (
+  SELECT *, row_number() OVER (
+    ORDER BY CASE WHEN isnan(severity_score) THEN NULL ELSE severity_score END DESC NULLS LAST,
+             source NULLS LAST, indicator_value NULLS LAST, indicator_type NULLS LAST,
+             threat_type NULLS LAST, severity NULLS LAST, country NULLS LAST,
+             last_seen NULLS LAST) AS line
+  FROM m)
+SELECT CAST(line AS INTEGER) AS line, source, indicator_type, indicator_value, threat_type,
+       severity, severity_score, country, last_seen, total
+FROM ranked, n WHERE line <= 100
+"""
+
+TOP_COUNTRIES_SQL = f"""
+SELECT country, count, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT country, count(*) AS count, row_number() OVER (ORDER BY count(*) DESC, country) AS rank
+  FROM ({FILTER_THREATS_SQL}) WHERE country IS NOT NULL AND country <> '' GROUP BY country)
+WHERE rank <= 10
+"""
+
+OVERVIEW_KPIS_SQL = f"""
+WITH f AS ({FILTER_THREATS_SQL})
+SELECT count(*) AS total, count(*) - (SELECT count(*) FROM {LATEST_SQL}) AS filtered_out,
+       count(*) FILTER (WHERE severity = 'critical') AS critical,
+       count(*) FILTER (WHERE severity = 'high') AS high,
+       CASE WHEN count(*) = 0 THEN 0.0 ELSE round_even(avg(
+         CASE WHEN isnan(severity_score) THEN NULL ELSE severity_score END), 2) END AS avg_score,
+       count(DISTINCT source) AS active_sources
+FROM f
+"""
+
+
+def count_by_sql(column: str) -> str:
+    return f"""
+SELECT {column}, count(*) AS count FROM ({FILTER_THREATS_SQL})
+WHERE {column} IS NOT NULL GROUP BY {column}
+"""
+
+
+SEVERITY_BREAKDOWN_SQL = count_by_sql("severity")
+SOURCE_BREAKDOWN_SQL = count_by_sql("source")
+THREAT_TYPE_BREAKDOWN_SQL = count_by_sql("threat_type")
+
+CRITICAL_HISTORY_SQL = """
+SELECT row_number() OVER (
+         ORDER BY CASE WHEN isnan(severity_score) THEN NULL ELSE severity_score END DESC NULLS LAST,
+                  indicator_value NULLS LAST, country NULLS LAST) AS line,
+       indicator_value, severity, severity_score, country
+FROM threat_history WHERE severity = 'critical'
+"""
+
+PREDICTION_SUMMARY_SQL = """
+SELECT predicted_severity, count(*) AS count, count(*) FILTER (WHERE block_recommended) AS to_block,
+       CAST(NULL AS DOUBLE) AS avg_confidence
+FROM scored_threats WHERE predicted_severity IS NOT NULL GROUP BY predicted_severity
+UNION ALL
+SELECT NULL, count(*), count(*) FILTER (WHERE block_recommended), round_even(avg(confidence), 3)
+FROM scored_threats HAVING count(*) > 0
+"""
