@@ -133,3 +133,17 @@ def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def normalize_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unified rows of the landed messages, computed as a batch (the stream's equal)."""
     return msg.stream_normalize(read_messages(spark, tables_dir).dropDuplicates(msg.MESSAGE_KEY))
+
+
+# ------------------------------------------------------------ reference SQL
+# The exactly stated stream results in SQL (DuckDB dialect) over the landed
+# messages, used by the tests as an independent statement of each result.
+
+_RAW_TOPICS_SQL = ", ".join(f"'{t}'" for t in msg.RAW_TOPICS.values())
+
+STREAM_SOURCE_SQL = f"SELECT DISTINCT * FROM feed_messages WHERE topic IN ({_RAW_TOPICS_SQL})"
+
+STREAM_REJECTS_SQL = f"""
+SELECT topic, partition, "offset", value, msg_time FROM ({STREAM_SOURCE_SQL})
+WHERE NOT coalesce(json_valid(value) AND (CASE WHEN json_valid(value) THEN json_type(value) END) = 'OBJECT', false)
+"""

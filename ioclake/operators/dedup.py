@@ -36,11 +36,11 @@ def rows_removed(before: DataFrame, after: DataFrame) -> int:
 
 
 def score_order() -> list:
-    """Score descending with null and NaN last, then source and value ascending."""
+    """Score descending with null and NaN last, then source and value ascending, nulls last."""
     return [
         F.desc_nulls_last(no_nan(F.col("severity_score"))),
-        F.asc("source"),
-        F.asc("indicator_value"),
+        F.asc_nulls_last("source"),
+        F.asc_nulls_last("indicator_value"),
     ]
 
 
@@ -67,6 +67,6 @@ WHERE arrival_rank = 1
 RANK_BY_SCORE_SQL = f"""
 SELECT *, row_number() OVER (
   ORDER BY CASE WHEN isnan(severity_score) THEN NULL ELSE severity_score END DESC NULLS LAST,
-           source, indicator_value, ingest_seq, ingest_pos) AS rank
+           source NULLS LAST, indicator_value NULLS LAST, ingest_seq, ingest_pos) AS rank
 FROM ({DEDUP_INDICATORS_SQL})
 """

@@ -253,6 +253,13 @@ def recent_nvd(flat: DataFrame, as_of: Column, days: int = 7, limit: int | None
 # The same flattening stated in SQL (DuckDB dialect) over the landed tables,
 # used by the tests as an independent statement of each result.
 
+# Run time of a batch over the tables: the newest landing time of any feed.
+AS_OF_SQL = """
+SELECT timezone('UTC', max(fetched_at)) AS as_of FROM (
+  SELECT fetched_at FROM abuse_pages UNION ALL SELECT fetched_at FROM otx_pages
+  UNION ALL SELECT fetched_at FROM vt_lookups UNION ALL SELECT fetched_at FROM cve_items)
+"""
+
 ABUSE_FLATTEN_SQL = """
 SELECT ingest_seq, CAST(item_pos AS INTEGER) AS item_pos,
        item.ipAddress AS ip_address, item.abuseConfidenceScore AS confidence_score,
@@ -357,3 +364,13 @@ NVD_DESCRIPTION_SQL = f"SELECT ingest_seq, cve_id, description FROM ({NVD_FLATTE
 NVD_CVSS_SQL = f"SELECT ingest_seq, cve_id, cvss_score, cvss_severity FROM ({NVD_FLATTEN_SQL})"
 NVD_CWE_SQL = f"SELECT ingest_seq, cve_id, cwe FROM ({NVD_FLATTEN_SQL})"
 NVD_PRODUCTS_SQL = f"SELECT ingest_seq, cve_id, affected_products FROM ({NVD_FLATTEN_SQL})"
+
+_ISO_SQL = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?"
+_MODIFIED_SQL = f"""(CASE WHEN regexp_full_match(last_modified, '{_ISO_SQL}')
+  THEN timezone('UTC', TRY_CAST(CASE WHEN regexp_matches(last_modified, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$')
+                                THEN last_modified ELSE last_modified || 'Z' END AS TIMESTAMPTZ)) END)"""
+
+NVD_RECENT_SQL = f"""
+SELECT f.* FROM ({NVD_FLATTEN_SQL}) f, ({AS_OF_SQL}) r
+WHERE {_MODIFIED_SQL} BETWEEN r.as_of - INTERVAL 7 DAY AND r.as_of
+"""

@@ -18,7 +18,7 @@ from ioclake.functions.scores import band, no_nan, round_half_even
 from ioclake.functions.text import text_or, threat_from_tags
 from ioclake.functions.times import parse_feed_time, parse_iso_utc
 from ioclake.operators.flatten import (
-    ABUSE_FLATTEN_SQL, NVD_FLATTEN_SQL, OTX_FLATTEN_WITH_PAGE_POS_SQL, VT_WATCHLIST_SQL,
+    ABUSE_FLATTEN_SQL, AS_OF_SQL, NVD_FLATTEN_SQL, OTX_FLATTEN_WITH_PAGE_POS_SQL, VT_WATCHLIST_SQL,
 )
 
 FEEDS = ["abuseipdb", "otx", "virustotal", "nvd"]
@@ -218,12 +218,6 @@ def union_unified(spark: SparkSession, frames: list[DataFrame]) -> DataFrame:
 # by the tests as an independent statement of each result. Text times become
 # naive UTC timestamps.
 
-# Run time of a batch over the tables: the newest landing time of any feed.
-AS_OF_SQL = """
-SELECT timezone('UTC', max(fetched_at)) AS as_of FROM (
-  SELECT fetched_at FROM abuse_pages UNION ALL SELECT fetched_at FROM otx_pages
-  UNION ALL SELECT fetched_at FROM vt_lookups UNION ALL SELECT fetched_at FROM cve_items)
-"""
 
 
 def feed_time_sql(col: str) -> str:

@@ -49,22 +49,32 @@ def snapshot_parquet(spark: SparkSession, rows: DataFrame, path: str, run_id: st
 
 
 def json_run_path(root: str, run_id: str) -> str:
-    return os.path.join(root, f"run_id={run_id}")
+    return os.path.join(root, f"run={run_id}")
 
 
 def snapshot_json(spark: SparkSession, rows: DataFrame, root: str, run_id: str) -> DataFrame:
-    """Write a run as JSON lines under its own folder, nulls written as null; read it back."""
+    """Write a run as JSON lines under its own folder, nulls written as null; read it back.
+
+    Every line keeps all 14 keys, ``run_id`` included; the folder ``run=<id>``
+    is replaced on a rewrite of the same run.
+    """
     if rows.isEmpty():
         return spark.createDataFrame([], schemas.STORED)
-    path = json_run_path(root, run_id)
     (
         stored_rows(rows, run_id)
+        .withColumn("run", F.col("run_id"))
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .option("ignoreNullFields", "false")
         .option("timestampFormat", JSON_TIME_FORMAT)
-        .json(path)
+        .partitionBy("run")
+        .json(root)
+    )
+    return (
+        spark.read.schema(schemas.STORED)
+        .option("timestampFormat", JSON_TIME_FORMAT)
+        .json(json_run_path(root, run_id))
     )
-    return spark.read.schema(schemas.STORED).option("timestampFormat", JSON_TIME_FORMAT).json(path)
 
 
 def history_append(spark: SparkSession, rows: DataFrame, history_path: str, run_id: str) -> DataFrame:
@@ -112,3 +122,4 @@ def append_ledger(spark: SparkSession, path: str, entry: dict) -> DataFrame:
     row = tuple(entry.get(name) for name in schemas.RUN_LEDGER.fieldNames())
     spark.createDataFrame([row], schemas.RUN_LEDGER).write.mode("append").parquet(path)
     return spark.read.schema(schemas.RUN_LEDGER).parquet(path)
+

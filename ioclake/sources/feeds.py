@@ -15,6 +15,9 @@ from pyspark.sql import types as T
 
 from ioclake import schemas
 from ioclake.operators import flatten
+from ioclake.operators.flatten import (
+    ABUSE_FLATTEN_SQL, NVD_FLATTEN_SQL, OTX_FLATTEN_SQL, VT_WATCHLIST_SQL,
+)
 from ioclake.session import read_table
 
 # Feed name -> the landed tables it reads; the first holds the landed responses.
@@ -96,3 +99,17 @@ def feed_scan(spark: SparkSession, tables_dir: str, sources: list[str] | None =
 def flat_schema(name: str) -> T.StructType:
     """Schema of a feed's flat payload columns."""
     return T.StructType([T.StructField(n, t, True) for n, t in schemas.FLAT_FIELDS[name]])
+
+
+# ------------------------------------------------------------ reference SQL
+# The feed scan over all four feeds stated in SQL (DuckDB dialect), used by
+# the tests as an independent statement of the result.
+
+FEED_SCAN_SQL = f"""
+SELECT 'abuseipdb' AS source, 'ok' AS status, (SELECT count(*) FROM abuse_pages) AS pages,
+       (SELECT count(*) FROM ({ABUSE_FLATTEN_SQL})) AS records, CAST(NULL AS VARCHAR) AS error
+UNION ALL SELECT 'otx', 'ok', (SELECT count(*) FROM otx_pages), (SELECT count(*) FROM ({OTX_FLATTEN_SQL})), NULL
+UNION ALL SELECT 'virustotal', 'ok', (SELECT count(*) FROM vt_lookups),
+  (SELECT count(*) FROM ({VT_WATCHLIST_SQL})), NULL
+UNION ALL SELECT 'nvd', 'ok', (SELECT count(*) FROM cve_items), (SELECT count(*) FROM ({NVD_FLATTEN_SQL})), NULL
+"""
