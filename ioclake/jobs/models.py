@@ -6,6 +6,8 @@ history is an error here (unlike the dashboard scans, which read it as empty).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,10 @@ from ioclake.session import read_table, work_dir
 from ioclake.sources import store as stored
 
 
+# Models trained in this session by the packaged jobs, per tables folder.
+_SESSION_MODELS: dict[tuple[int, str], str] = {}
+
+
 def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "threat_history")
 
@@ -94,8 +100,11 @@ def feature_importance(spark: SparkSession, tables_dir: str, seed: int = feature
 def training_run(spark: SparkSession, tables_dir: str, models_dir: str | None = None,
                  min_records: int = features.MIN_TRAINING_ROWS, seed: int = features.SEED) -> DataFrame:
     """Train, evaluate and save the classifier; return the test-side report."""
+    given = models_dir
     models_dir = models_dir or work_dir(spark, "models")
     result = plans.training_run(spark, _history(spark, tables_dir), models_dir, min_records, seed)
+    if given is None and result.version is not None:
+        _SESSION_MODELS[(id(spark), os.path.abspath(tables_dir))] = models_dir
     if result.report is None:
         return spark.createDataFrame([], evaluation.REPORT_SCHEMA)
     return result.report
@@ -109,11 +118,19 @@ def model_store(spark: SparkSession, tables_dir: str, models_dir: str | None = N
 
 
 def _trained_models_dir(spark: SparkSession, tables_dir: str, models_dir: str | None) -> str:
+    """The given model folder, else the one trained on the same tables in this session.
+
+    Without either, a model is trained on the tables first.
+    """
     if models_dir is not None:
         return models_dir
-    # No model folder given: train one on the same tables first.
+    key = (id(spark), os.path.abspath(tables_dir))
+    known = _SESSION_MODELS.get(key)
+    if known and store.has_model(spark, known):
+        return known
     models_dir = work_dir(spark, "models")
     plans.training_run(spark, _history(spark, tables_dir), models_dir)
+    _SESSION_MODELS[key] = models_dir
     return models_dir
 
 

@@ -10,6 +10,7 @@ absent from the training rows.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -28,6 +29,10 @@ NUM_TREES = 200
 MAX_DEPTH = 15
 MIN_ROWS_PER_LEAF = 2
 MAX_BINS = 128
+# Memory for the node statistics of one pass: more nodes split per data pass.
+MAX_MEMORY_MB = 1024
+# Training rows per partition of the cached training set.
+ROWS_PER_TASK = 50_000
 LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": len(SEVERITIES), "name": "label_class"}}
 
 
@@ -43,6 +48,7 @@ def forest_pipeline(seed: int = feat.SEED, num_trees: int = NUM_TREES) -> Pipeli
         featureSubsetStrategy="sqrt",
         maxBins=MAX_BINS,
         seed=seed,
+        maxMemoryInMB=MAX_MEMORY_MB,
     )
     return Pipeline(stages=[assembler, forest])
 
@@ -55,8 +61,19 @@ def _with_class(rows: DataFrame) -> DataFrame:
 
 def fit(training: DataFrame, weights: DataFrame, seed: int = feat.SEED,
         num_trees: int = NUM_TREES) -> PipelineModel:
-    """Fit the forest on weighted training rows (cached for the tree passes)."""
-    rows = _with_class(feat.with_weights(training, weights)).select(
+    """Fit the forest on weighted training rows.
+
+    The rows are hash-partitioned on their row key into one partition per
+    ``ROWS_PER_TASK`` rows (at most one per task slot) before caching: large
+    tables use every core on every tree pass, small ones avoid per-task
+    overhead, and the partitioning (hence the bootstrap samples) does not
+    depend on how the input was laid out.
+    """
+    spark = training.sparkSession
+    n = training.count()
+    parts = max(1, min(spark.sparkContext.defaultParallelism, math.ceil(n / ROWS_PER_TASK)))
+    spread = training.repartition(parts, "row_key") if "row_key" in training.columns else training
+    rows = _with_class(feat.with_weights(spread, weights)).select(
         "label_class", "weight", *feat.MODEL_INPUTS
     ).cache()
     try:
@@ -102,13 +119,17 @@ def cross_validation(spark: SparkSession, labelled: DataFrame, weights: DataFram
     carries one (count, accuracy) pair per fold back.
     """
     with_folds = feat.assign_folds(labelled, seed, folds).cache()
+
+    def run_fold(fold: int) -> tuple:
+        model = fit(with_folds.filter(F.col("fold") != fold), weights, seed, num_trees)
+        n, acc = accuracy(predict(model, with_folds.filter(F.col("fold") == fold)))
+        return (fold, n, acc, None)
+
     try:
-        results = []
-        for fold in range(folds):
-            model = fit(with_folds.filter(F.col("fold") != fold), weights, seed, num_trees)
-            pairs = predict(model, with_folds.filter(F.col("fold") == fold))
-            n, acc = accuracy(pairs)
-            results.append((fold, n, acc, None))
+        # The folds' fits are independent Spark jobs; submitting them together
+        # keeps every core busy while each fit's passes are small.
+        with ThreadPoolExecutor(max_workers=folds) as pool:
+            results = list(pool.map(run_fold, range(folds)))
     finally:
         with_folds.unpersist()
     accs = [r[2] for r in results]

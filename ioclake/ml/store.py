@@ -7,6 +7,7 @@ Models and metrics live below one models folder on the shared file system:
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.ml import PipelineModel
@@ -36,8 +37,10 @@ def save_model(spark: SparkSession, model: PipelineModel, models_dir: str, *, n_
                top_features: list[tuple[str, float]], report: list[tuple]) -> str:
     """Save the model as a new version and as latest, and append its metrics row."""
     version = new_version()
-    model.write().overwrite().save(os.path.join(models_dir, "versions", version))
-    model.write().overwrite().save(os.path.join(models_dir, "latest"))
+    targets = [os.path.join(models_dir, "versions", version), os.path.join(models_dir, "latest")]
+    # The two copies are independent writes; run them together.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        list(pool.map(lambda path: model.write().overwrite().save(path), targets))
     row = (version, n_train, n_test, accuracy, cv_mean, cv_std, top_features, report)
     spark.createDataFrame([row], METRICS_SCHEMA).write.mode("append").parquet(
         os.path.join(models_dir, "metrics")

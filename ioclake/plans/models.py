@@ -11,6 +11,7 @@ severity label mostly derives from it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,9 +44,13 @@ def training_run(spark: SparkSession, history: DataFrame, models_dir: str,
     split = features.stratified_split(labelled, seed).cache()
     training = split.filter("NOT is_test")
     weights = features.class_weights(training).cache()
-    model, tested = forest.test_predictions(split, weights, seed, num_trees)
+    # The model fit and the cross-validation fits are independent jobs: run them together.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        fitted = pool.submit(forest.test_predictions, split, weights, seed, num_trees)
+        validated = pool.submit(forest.cross_validation, spark, labelled, weights, seed, folds, num_trees)
+        model, tested = fitted.result()
+        cv = validated.result()
     report = evaluation.classification_report(spark, tested)
-    cv = forest.cross_validation(spark, labelled, weights, seed, folds, num_trees)
     importances = forest.feature_importance(spark, model)
     report_rows = [tuple(r) for r in report.collect()]
     cv_summary = cv.filter("fold IS NULL").first()
