@@ -2,9 +2,9 @@
 
 These are plain DataFrame transformations, so the same code runs on a static
 table of messages and on a streaming DataFrame. Decoding is one ``from_json``
-over the union of all feeds' flat keys (every key read as text, then cast), and
-each unified column is one ``CASE`` on the topic: a single projection, no union
-of per-topic branches, so each micro-batch reads its input once.
+over the union of all feeds' flat keys (every key read as text, then cast);
+each topic's messages then take their feed's own normaliser, the same
+projection the batch path uses.
 """
 
 from __future__ import annotations
@@ -67,40 +67,35 @@ def _typed(name: str) -> Column:
     return text if isinstance(dtype, T.StringType) else text.try_cast(dtype)
 
 
-def _flat_column(name: str) -> Column:
-    """A flat key of the payload, typed, with the default of the message's feed."""
-    value = _typed(name)
-    expr = None
-    for feed, topic in RAW_TOPICS.items():
-        if name in FLAT_DEFAULTS[feed]:
-            cond = F.col("topic") == topic
-            filled = F.coalesce(value, F.lit(FLAT_DEFAULTS[feed][name]))
-            expr = F.when(cond, filled) if expr is None else expr.when(cond, filled)
-    return (value if expr is None else expr.otherwise(value)).cast(FLAT_TYPES[name]).alias(name)
-
-
-def normalized_columns(pipeline_ts: Column) -> list[Column]:
-    """The 13 unified columns of a message's flat columns, chosen by its topic."""
-    per_topic = {topic: UNIFIED_COLUMNS_OF[feed](pipeline_ts) for feed, topic in RAW_TOPICS.items()}
-    result = []
-    for i, name in enumerate(schemas.UNIFIED_COLUMNS):
-        expr = None
-        for topic, cols in per_topic.items():
-            cond = F.col("topic") == topic
-            expr = F.when(cond, cols[i]) if expr is None else expr.when(cond, cols[i])
-        result.append(expr.cast(schemas.UNIFIED_FIELDS[i][1]).alias(name))
-    return result
+def _flat_columns(feed: str) -> list[Column]:
+    """A feed's flat keys of the payload, typed, with the feed's flatten defaults."""
+    defaults = FLAT_DEFAULTS[feed]
+    cols = []
+    for name, dtype in schemas.FLAT_FIELDS[feed]:
+        value = _typed(name)
+        if name in defaults:
+            value = F.coalesce(value, F.lit(defaults[name]))
+        cols.append(value.cast(dtype).alias(name))
+    return cols
 
 
 def stream_normalize(messages: DataFrame, pipeline_ts: Column | None = None) -> DataFrame:
     """One unified row per raw-topic message whose value is a JSON object.
 
     ``topic``, ``partition`` and ``offset`` name the message; no deduplication.
+    Each topic's messages go through that feed's own normaliser (a plain
+    projection), and the four results are stacked.
     """
     ts = pipeline_ts if pipeline_ts is not None else F.current_timestamp()
     valid = decoded(raw_topic_messages(messages)).filter(is_json_object(F.col("payload")))
-    flat = valid.select(*MESSAGE_KEY, *[_flat_column(n) for n in FLAT_TYPES])
-    return flat.select(*MESSAGE_KEY, *normalized_columns(ts))
+    frames = []
+    for feed, topic in RAW_TOPICS.items():
+        flat = valid.filter(F.col("topic") == topic).select(*MESSAGE_KEY, *_flat_columns(feed))
+        frames.append(flat.select(*MESSAGE_KEY, *UNIFIED_COLUMNS_OF[feed](ts)))
+    result = frames[0]
+    for frame in frames[1:]:
+        result = result.unionByName(frame)
+    return result
 
 
 def stream_rejects(messages: DataFrame) -> DataFrame:

@@ -62,8 +62,19 @@ def _overwrite_partitions(df: DataFrame, path: str, column: str, fmt: str = "par
 
 def write_batch(batch: DataFrame, batch_id: int, paths: StreamPaths, batch_size: int,
                 live_topic: str, outputs: set[str]) -> None:
-    """Write every output of one micro-batch, idempotently per batch id."""
+    """Write every output of one micro-batch, idempotently per batch id.
+
+    Batches without rows (such as the ones that only advance the watermark)
+    write nothing.
+    """
+    slots = batch.sparkSession.sparkContext.defaultParallelism
+    if batch.rdd.getNumPartitions() < slots:
+        # Spread a batch that arrived in few splits over every task slot before decoding.
+        batch = batch.repartition(slots)
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    if batch.isEmpty():
+        batch.unpersist()
+        return
     now = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
     ts = F.to_timestamp(F.lit(now))
     normalized = msg.stream_normalize(batch, ts).persist(StorageLevel.MEMORY_AND_DISK)
@@ -71,19 +82,22 @@ def write_batch(batch: DataFrame, batch_id: int, paths: StreamPaths, batch_size:
     try:
         if "store" in outputs:
             chunks = chunk_run_ids(normalized, batch_id, batch_size).select(*schemas.STORED_COLUMNS)
+            chunks = chunks.persist(StorageLevel.MEMORY_AND_DISK)
             _overwrite_partitions(chunks, paths.snapshots, "run_id")
             _overwrite_partitions(chunks, paths.history, "run_id")
             _overwrite_partitions(
                 chunks.withColumn("run", F.col("run_id")), paths.snapshots_json, "run", "json",
                 ignoreNullFields="false", timestampFormat=JSON_TIME_FORMAT,
             )
+            chunks.unpersist()
         if "alerts" in outputs:
-            alerts = msg.stream_alerts(normalized, ts)
+            alerts = msg.stream_alerts(normalized, ts).persist(StorageLevel.MEMORY_AND_DISK)
             _overwrite_partitions(alerts.withColumn("batch", tag), paths.alerts, "batch")
             _overwrite_partitions(
                 alerts.select(msg.alert_json(alerts).alias("value"), tag.alias("batch")),
                 paths.alert_log, "batch", "text",
             )
+            alerts.unpersist()
         if "rejects" in outputs:
             _overwrite_partitions(msg.stream_rejects(batch).withColumn("batch", tag), paths.rejects, "batch")
         if "fanout" in outputs:
