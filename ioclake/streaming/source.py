@@ -15,21 +15,22 @@ from ioclake import schemas
 from ioclake.streaming.messages import MESSAGE_KEY, RAW_TOPICS
 
 DEDUP_WINDOW = "30 days"
+# Upper bounds on one micro-batch, so a large backlog drains in bounded batches.
+FILES_PER_TRIGGER = 64
+OFFSETS_PER_TRIGGER = 5_000_000
 
 
-def file_messages(spark: SparkSession, path: str, files_per_trigger: int | None = None,
+def file_messages(spark: SparkSession, path: str, files_per_trigger: int = FILES_PER_TRIGGER,
                   glob: str | None = None) -> DataFrame:
     """Landed message files (parquet) read as a stream from the first file on."""
-    reader = spark.readStream.schema(schemas.FEED_MESSAGES)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schemas.FEED_MESSAGES).option("maxFilesPerTrigger", files_per_trigger)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(path)
 
 
 def kafka_messages(spark: SparkSession, bootstrap_servers: str, sources: list[str] | None = None,
-                   max_offsets_per_trigger: int | None = None) -> DataFrame:
+                   max_offsets_per_trigger: int = OFFSETS_PER_TRIGGER) -> DataFrame:
     """The raw topics of the chosen feeds from the earliest offset (needs the Kafka connector)."""
     topics = ",".join(RAW_TOPICS[s] for s in (sources or list(RAW_TOPICS)))
     reader = (
@@ -37,9 +38,8 @@ def kafka_messages(spark: SparkSession, bootstrap_servers: str, sources: list[st
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topics)
         .option("startingOffsets", "earliest")
+        .option("maxOffsetsPerTrigger", max_offsets_per_trigger)
     )
-    if max_offsets_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
     return reader.load().select(
         "topic", "partition", "offset",
         F.col("key").cast("string").alias("msg_key"),
