@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ioclake.jobs.common import landed_as_of
-from ioclake.operators import dedup, flatten, normalize, reports
+from ioclake.operators import dedup, flatten, insights, normalize, reports
 from ioclake.sources import feeds
 from ioclake.session import read_table
 
@@ -176,3 +176,31 @@ def feed_severity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def threat_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statistics of one batch run in long form."""
     return reports.threat_stats(dedup_indicators(spark, tables_dir))
+
+
+# ------------------------------------------------------------- feed health
+
+def feed_freshness(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Per feed: landed pages, newest landing, indicator rows, newest indicator time, unread times."""
+    landed = None
+    for source, tables in feeds.FEED_TABLES.items():
+        try:
+            frame = read_table(spark, tables_dir, tables[0]).select(
+                F.lit(source).alias("source"), "fetched_at"
+            )
+        except Exception:  # a missing feed has no landed pages
+            continue
+        landed = frame if landed is None else landed.unionByName(frame)
+    if landed is None:
+        return spark.createDataFrame(
+            [], "source string, pages bigint, newest_landing timestamp, indicator_rows bigint, "
+            "newest_seen timestamp, unread_times bigint",
+        )
+    return insights.feed_freshness(union_feeds(spark, tables_dir, as_of=as_of), landed)
+
+
+def watchlist_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per watchlist type: entries, entries answered, entries missed, answers."""
+    return insights.watchlist_coverage(
+        _pages(spark, tables_dir, "vt_lookups"), read_table(spark, tables_dir, "watchlist")
+    )

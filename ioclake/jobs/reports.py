@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ioclake.functions.ordering import number_top
 from ioclake.functions.times import format_utc, parse_iso_utc
-from ioclake.operators import reports
+from ioclake.operators import insights, reports
 from ioclake.session import read_table, table_path
 from ioclake.sources import logs, store
 
@@ -115,3 +115,15 @@ def recent_runs(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     return numbered.select(
         "ledger_seq", F.col("line").cast("int").alias("line"), "run_time", "duration_seconds", "status"
     )
+
+
+# ------------------------------------------------------------------ history
+
+def indicator_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each indicator moved through the stored runs."""
+    return insights.indicator_history(stored_scan(spark, tables_dir))
+
+
+def severity_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and run: severity mix and mean score, and their change since the previous run."""
+    return insights.severity_drift(stored_scan(spark, tables_dir))

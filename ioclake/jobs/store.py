@@ -8,7 +8,6 @@ folder's table there.
 
 from __future__ import annotations
 
-import os
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +20,7 @@ from ioclake.operators import dedup, reports
 from ioclake.operators.dedup import DEDUP_INDICATORS_SQL
 from ioclake.operators.flatten import AS_OF_SQL
 from ioclake.plans.batch import BatchPaths, batch_threat_run as run_batch, ledger_entry, stats_entry
-from ioclake.session import read_table, work_dir
+from ioclake.session import path_exists, read_table, work_dir
 from ioclake.sinks import tables
 from ioclake.sources import store
 from ioclake.sources.feeds import ALL_FEEDS
@@ -102,9 +101,9 @@ def batch_threat_run(spark: SparkSession, tables_dir: str, out_dir: str | None =
     as_of, run_id = _run(spark, tables_dir, as_of, run_id)
     root = out_dir or work_dir(spark, "batch")
     paths = BatchPaths(root, models=models_dir)
-    if not os.path.exists(paths.history):
+    if not path_exists(spark, paths.history):
         writable_history(spark, tables_dir, paths.history)
-    if not os.path.exists(paths.ledger):
+    if not path_exists(spark, paths.ledger):
         writable_ledger(spark, tables_dir, paths.ledger)
     return run_batch(spark, tables_dir, paths, as_of, run_id, sources, run_ml, update_firewall)
 

@@ -11,9 +11,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from ioclake import schemas
-from ioclake.session import read_table, table_path, work_dir
+from ioclake.session import path_exists, read_table, table_path, work_dir
 from ioclake.sources import feeds
 from ioclake.sources.store import read_stored
 from ioclake.streaming import messages as msg
@@ -40,7 +41,7 @@ def _drain(spark: SparkSession, tables_dir: str, outputs: set[str], out_dir: str
 
 
 def _read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
-    if not os.path.exists(path) and "://" not in path:
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path).select(*schema.fieldNames())
 
@@ -59,10 +60,8 @@ NORMALIZED_SCHEMA = (
 )
 
 
-def _schema(ddl: str):
-    from pyspark.sql.types import _parse_datatype_string
-
-    return _parse_datatype_string(ddl)
+def _schema(ddl: str) -> T.StructType:
+    return T.StructType.fromDDL(ddl)
 
 
 def stream_normalize(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -130,11 +129,6 @@ def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, MESSAGE_TABLE)
 
 
-def normalize_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Unified rows of the landed messages, computed as a batch (the stream's equal)."""
-    return msg.stream_normalize(read_messages(spark, tables_dir).dropDuplicates(msg.MESSAGE_KEY))
-
-
 # ------------------------------------------------------------ reference SQL
 # The exactly stated stream results in SQL (DuckDB dialect) over the landed
 # messages, used by the tests as an independent statement of each result.

@@ -99,7 +99,7 @@ def batch_threat_run(spark: SparkSession, tables_dir: str, paths: BatchPaths, as
         files = {
             "total_saved": stats["total_records"] if stats else 0,
             "run_timestamp": run_id,
-            "parquet_path": tables.json_run_path(paths.snapshots, run_id).replace("run=", "run_id="),
+            "parquet_path": os.path.join(paths.snapshots, f"run_id={run_id}"),
             "json_path": tables.json_run_path(paths.snapshots_json, run_id),
         }
     if stored and run_ml and model_store.has_model(spark, paths.models):

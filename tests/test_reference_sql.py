@@ -16,6 +16,7 @@ from ioclake.ml import features as ml_features
 from ioclake.operators import blocklists as bl_sql
 from ioclake.operators import dedup as dedup_sql
 from ioclake.operators import flatten as flatten_sql
+from ioclake.operators import insights as insights_sql
 from ioclake.operators import normalize as normalize_sql
 from ioclake.operators import reports as reports_sql
 from ioclake.sources import feeds as feed_sql
@@ -81,6 +82,10 @@ CASES = [
     (blocklists.block_report, bl_sql.BLOCK_REPORT_SQL),
     (streams.stream_source, streams.STREAM_SOURCE_SQL),
     (streams.stream_rejects, streams.STREAM_REJECTS_SQL),
+    (reports.indicator_history, insights_sql.INDICATOR_HISTORY_SQL),
+    (reports.severity_drift, insights_sql.SEVERITY_DRIFT_SQL),
+    (feeds.feed_freshness, insights_sql.FEED_FRESHNESS_SQL),
+    (feeds.watchlist_coverage, insights_sql.WATCHLIST_COVERAGE_SQL),
 ]
 
 
