@@ -5,12 +5,15 @@ All indicators, names and times below are made up for the tests.
 
 from __future__ import annotations
 
+import os
+import shutil
 from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
 from ioclake import schemas
 from ioclake.operators import dedup, flatten, normalize
+from ioclake.sources import feeds as feed_source
 
 AS_OF = "2031-06-01T00:00:00Z"
 
@@ -194,3 +197,36 @@ def test_dedup_keeps_first_per_feed_and_is_idempotent(spark):
     twice = dedup.dedup_indicators(once.repartition(5))
     assert sorted(r.record_id for r in twice.collect()) == ["a", "c", "d", "f"]
     assert dedup.rows_removed(unified, once) == 2
+
+
+def test_feed_scan_isolates_failed_and_unknown_feeds(spark, sf001, scratch):
+    partial = os.path.join(scratch, "tables")
+    os.makedirs(partial)
+    shutil.copy(os.path.join(sf001, "abuse_pages.parquet"), partial)
+    with open(os.path.join(partial, "cve_items.parquet"), "w") as broken:
+        broken.write("not parquet")
+    rows = {r.source: r for r in feed_source.feed_scan(spark, partial, ["abuseipdb", "otx", "nvd", "x", "x"]).collect()}
+    assert set(rows) == {"abuseipdb", "otx", "nvd", "x"}
+    assert rows["abuseipdb"].status == "ok" and rows["abuseipdb"].records > 0
+    assert (rows["otx"].status, rows["otx"].pages, rows["otx"].records) == ("failed", 0, 0)
+    assert rows["otx"].error and rows["nvd"].status == "failed"
+    assert (rows["x"].status, rows["x"].error) == ("unknown", None)
+
+
+def test_request_limits_keep_arrival_order(spark):
+    pages = abuse_pages(spark, [abuse_item(ip=f"192.0.2.{i}", score=s) for i, s in enumerate([95, 80, 90, None, 99])])
+    flat = flatten.flatten_abuse(pages)
+    assert [r.item_pos for r in flatten.select_abuse(flat).orderBy("item_pos").collect()] == [0, 2, 4]
+    assert [r.item_pos for r in flatten.select_abuse(flat, limit=2).collect()] == [0, 2]
+
+
+def test_recent_window_includes_both_ends(spark):
+    flat = spark.createDataFrame(
+        [(i, t) for i, t in enumerate(["2031-05-25T00:00:00", "2031-06-01T00:00:00Z", "2031-05-24T23:59:59",
+                                       "1930013250", None, "2031-05-31T20:00:00-05:00"])],
+        "ingest_seq long, last_modified string",
+    )
+    as_of = normalize.as_of_column(AS_OF)
+    kept = [r.ingest_seq for r in flatten.recent_nvd(flat, as_of).orderBy("ingest_seq").collect()]
+    assert kept == [0, 1]
+    assert flatten.recent_nvd(flat, as_of, limit=1).first().ingest_seq == 0
