@@ -258,3 +258,30 @@ SELECT CASE WHEN (SELECT count(*) FROM c) = 0 THEN 'no_action' ELSE 'success' EN
                  FROM (SELECT source AS name, count(*) AS n FROM c
                        WHERE source IS NOT NULL GROUP BY 1)), []) AS by_source
 """
+
+ENFORCEMENT_STATUS_SQL = f"""
+WITH c AS ({BLOCK_CANDIDATES_SQL}),
+alerts AS (
+  SELECT line FROM (SELECT line, log_seq FROM log_lines WHERE file = 'alerts.jsonl'
+                    ORDER BY log_seq DESC LIMIT 20)
+  WHERE json_valid(line) AND (CASE WHEN json_valid(line) THEN json_type(line) END) = 'OBJECT'),
+applies AS (
+  SELECT line, log_seq FROM (SELECT line, log_seq FROM log_lines WHERE file = 'firewall_apply.jsonl'
+                             ORDER BY log_seq DESC LIMIT 100)
+  WHERE json_valid(line) AND (CASE WHEN json_valid(line) THEN json_type(line) END) = 'OBJECT'),
+last_apply AS (SELECT line FROM applies ORDER BY log_seq DESC LIMIT 1)
+SELECT
+  (SELECT count(*) FROM log_lines WHERE file = 'block_ips.txt' AND line <> ''
+     AND NOT starts_with(line, '#')) AS blocked_ips,
+  (SELECT count(DISTINCT value) FROM c WHERE kind = 'domain') AS blocked_domains,
+  (SELECT count(*) FROM c) AS total_rules,
+  CASE WHEN (SELECT count(*) FROM c) > 0
+       THEN strftime({SCORED_AS_OF_SQL}, '%Y-%m-%dT%H:%M:%S.%f') || '+00:00' ELSE 'never' END
+    AS rules_generated,
+  (SELECT count(*) FROM alerts) AS recent_alerts,
+  coalesce((SELECT list({{'severity': severity, 'count': n}} ORDER BY severity) FROM (
+     SELECT coalesce(line->>'severity', 'unknown') AS severity, count(*) AS n FROM alerts GROUP BY 1)), [])
+    AS alert_severities,
+  coalesce((SELECT line->>'applied_at' FROM last_apply), 'never') AS last_rule_apply,
+  coalesce((SELECT line->>'status' FROM last_apply), 'n/a') AS last_apply_status
+"""

@@ -158,10 +158,14 @@ def attach_watchlist(vt_flat: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 
 def watchlist_misses(lookups: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """Watchlist entries that no answered lookup covers."""
+    """Watchlist entries that no answered lookup covers.
+
+    Answered indicators are made distinct first (a partial aggregation), so an
+    indicator looked up very often reaches the anti join once per task.
+    """
     answered = lookups.filter(F.col("data").isNotNull()).select(
         F.col("data.id").alias("indicator")
-    )
+    ).distinct()
     return watchlist_pairs(watchlist).join(answered, "indicator", "left_anti")
 
 

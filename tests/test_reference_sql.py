@@ -80,6 +80,7 @@ CASES = [
     (blocklists.hosts_rules, bl_sql.HOSTS_RULES_SQL),
     (blocklists.structured_rules, bl_sql.STRUCTURED_RULES_SQL),
     (blocklists.block_report, bl_sql.BLOCK_REPORT_SQL),
+    (blocklists.enforcement_status, bl_sql.ENFORCEMENT_STATUS_SQL),
     (streams.stream_source, streams.STREAM_SOURCE_SQL),
     (streams.stream_rejects, streams.STREAM_REJECTS_SQL),
     (reports.indicator_history, insights_sql.INDICATOR_HISTORY_SQL),
