@@ -144,14 +144,21 @@ def count_by(df: DataFrame, column: str) -> DataFrame:
 
 
 def critical_history(history: DataFrame) -> DataFrame:
-    """Every critical stored row over all runs, numbered by score, highest first."""
+    """Every critical stored row over all runs, numbered by score, highest first.
+
+    A hot indicator repeated over many runs shares one (score, value, country)
+    key; a hash of the whole stored row breaks those ties, so the range
+    partitioning can split them over several tasks.
+    """
     critical = history.filter(F.col("severity") == "critical").select(
-        "indicator_value", "severity", "severity_score", "country"
+        "indicator_value", "severity", "severity_score", "country",
+        F.xxhash64(*[F.col(c) for c in history.columns]).alias("_row_hash"),
     )
     order = [
         F.desc_nulls_last(no_nan(F.col("severity_score"))),
         F.asc_nulls_last("indicator_value"),
         F.asc_nulls_last("country"),
+        F.asc("_row_hash"),
     ]
     numbered = number_rows(critical, order, "line")
     return numbered.select("line", "indicator_value", "severity", "severity_score", "country")
