@@ -19,7 +19,14 @@ from ioclake.session import path_exists
 METRICS_SCHEMA = (
     "version string, n_train bigint, n_test bigint, accuracy double, cv_mean double, "
     "cv_std double, top_features array<struct<feature:string,importance:double>>, "
-    "report array<struct<class:string,precision:double,recall:double,f1:double,support:bigint>>"
+    "report array<struct<class:string,precision:double,recall:double,f1:double,support:bigint>>, "
+    "caveat string"
+)
+
+# Stored with every evaluation: the accuracy figures are not a fair estimate.
+ACCURACY_CAVEAT = (
+    "accuracy is inflated: severity_score is a model feature and the severity label "
+    "mostly derives from it"
 )
 
 
@@ -41,7 +48,7 @@ def save_model(spark: SparkSession, model: PipelineModel, models_dir: str, *, n_
     # The two copies are independent writes; run them together.
     with ThreadPoolExecutor(max_workers=2) as pool:
         list(pool.map(lambda path: model.write().overwrite().save(path), targets))
-    row = (version, n_train, n_test, accuracy, cv_mean, cv_std, top_features, report)
+    row = (version, n_train, n_test, accuracy, cv_mean, cv_std, top_features, report, ACCURACY_CAVEAT)
     spark.createDataFrame([row], METRICS_SCHEMA).write.mode("append").parquet(
         os.path.join(models_dir, "metrics")
     )
