@@ -1,9 +1,10 @@
 """Session helpers: reading named tables, and the shared folder jobs write to.
 
-Jobs never pick a machine-local folder on their own. Everything they write
+Jobs never pick a machine-local folder on a cluster. Everything they write
 (checkpoints, snapshots, models, block lists) goes below the folder the cluster
-names in ``spark.checkpoint.dir``; only when that setting is absent, as in a
-local test session, is a fresh folder made and registered for the session.
+names in ``spark.checkpoint.dir``; only a local session without that setting,
+as in tests, gets a fresh folder made and registered for it. A cluster session
+without it is an error.
 """
 
 from __future__ import annotations
@@ -26,6 +27,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             return current
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"set {CHECKPOINT_CONF} to a folder every executor can reach; "
+                "jobs write checkpoints and outputs there"
+            )
+        # A local session without a checkpoint folder (tests, a laptop): make one.
         root = tempfile.mkdtemp(prefix="ioclake-checkpoints-")
         spark.conf.set(CHECKPOINT_CONF, root)
     if not spark.sparkContext.getCheckpointDir():
