@@ -17,6 +17,7 @@ from ioclake.functions.times import iso_utc_text
 from ioclake.operators import blocklists as bl
 from ioclake.operators.normalize import as_of_column
 from ioclake.sinks.text import write_lines
+from ioclake.sources.documents import read_rule_lines
 
 IP_FILE = "block_ips"
 DOMAIN_FILE = "block_domains"
@@ -79,3 +80,11 @@ def blocklist_run(spark: SparkSession, scored: DataFrame, out_dir: str, as_of,
     report.coalesce(1).write.mode("overwrite").json(out(REPORT_FILE))
     candidates.unpersist()
     return report
+
+
+def enforcement_dry_run(spark: SparkSession, rules_path: str, as_of, apply_log: str) -> DataFrame:
+    """Dry-run the stored rules document: action counts and previews, appended to the apply log."""
+    _, rules = read_rule_lines(spark, rules_path)
+    plan = bl.enforcement_plan(rules, as_of_column(as_of)).cache()
+    bl.apply_log_line(plan).write.mode("append").text(apply_log)
+    return plan

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from ioclake import schemas
 from ioclake.operators import blocklists as bl
-from ioclake.plans.blocklists import blocklist_run
+from ioclake.plans.blocklists import blocklist_run, enforcement_dry_run
+from ioclake.sources.documents import read_rule_lines, read_rules_document, read_run_history_document
 
 AS_OF = "2031-06-01T00:00:00Z"
 
@@ -79,3 +81,37 @@ def test_update_writes_ordered_files(spark, scratch):
     assert text[3:] == ["10.0.0.1", "10.0.0.10", "10.0.0.2"]
     assert blocklist_run(spark, df, os.path.join(scratch, "dry"), AS_OF, dry_run=True).first().status == "dry_run"
     assert not os.path.exists(os.path.join(scratch, "dry"))
+
+
+def test_rules_document_round_trip_and_dry_run(spark, scratch):
+    df = scored(spark, [("otx", v, "high", "high", True) for v in ["10.0.0.1", "10.0.0.1", "a.example.com",
+                                                                    "CVE-2031-1"]])
+    out = os.path.join(scratch, "lists")
+    blocklist_run(spark, df, out, AS_OF)
+    header, rules = read_rule_lines(spark, os.path.join(out, "firewall_rules"))
+    head = header.first()
+    assert (head.total_rules, head.ips_blocked, head.domains_blocked) == (4, 1, 1)
+    assert rules.count() == 4 and rules.filter(F.col("description").isNull()).count() == 0
+    log = os.path.join(scratch, "apply-log")
+    plan = enforcement_dry_run(spark, os.path.join(out, "firewall_rules"), AS_OF, log).first()
+    assert (plan.status, plan.ips, plan.domains) == ("dry_run", 2, 1)
+    line = json.loads(spark.read.text(log).first().value)
+    assert (line["status"], line["ips"], line["backend"]) == ("dry_run", 2, "dry_run")
+
+
+def test_single_object_documents(spark, scratch):
+    # A made-up rules document and run history in the one-object / one-array shapes.
+    doc = {"generated_at": "2031-06-01T00:00:00+00:00", "total_rules": 2, "ips_blocked": 1,
+           "domains_blocked": 0, "rules": [{"indicator_value": "10.0.0.1", "action": "block"},
+                                           {"indicator_value": "CVE-1", "action": "block"}]}
+    runs = [{"status": "success", "run_start": "2031-06-01T00:00:00", "sources_run": ["otx"], "errors": []},
+            {"status": "failed", "run_start": "2031-06-02T00:00:00", "sources_run": [], "errors": []}]
+    os.makedirs(os.path.join(scratch, "docs"))
+    with open(os.path.join(scratch, "docs", "rules.json"), "w") as f:
+        json.dump(doc, f, indent=2)
+    with open(os.path.join(scratch, "runs.json"), "w") as f:
+        json.dump(runs, f, indent=2)
+    header, rules = read_rules_document(spark, os.path.join(scratch, "docs"))
+    assert header.first().total_rules == 2 and rules.count() == 2
+    history = read_run_history_document(spark, os.path.join(scratch, "runs.json")).orderBy("ledger_seq").collect()
+    assert [r.status for r in history] == ["success", "failed"]
