@@ -143,17 +143,22 @@ def count_by(df: DataFrame, column: str) -> DataFrame:
     )
 
 
+CRITICAL_ROWS_QUERY = """
+SELECT indicator_value, severity, severity_score, country, xxhash64(*) AS _row_hash
+FROM {threats}
+WHERE severity = 'critical'
+"""
+
+
 def critical_history(history: DataFrame) -> DataFrame:
     """Every critical stored row over all runs, numbered by score, highest first.
 
-    A hot indicator repeated over many runs shares one (score, value, country)
-    key; a hash of the whole stored row breaks those ties, so the range
-    partitioning can split them over several tasks.
+    The selection is the saved SQL query over the history, bound to the
+    DataFrame (no session-wide view). A hot indicator repeated over many runs
+    shares one (score, value, country) key; the hash of the whole stored row
+    breaks those ties, so the range partitioning can split them over tasks.
     """
-    critical = history.filter(F.col("severity") == "critical").select(
-        "indicator_value", "severity", "severity_score", "country",
-        F.xxhash64(*[F.col(c) for c in history.columns]).alias("_row_hash"),
-    )
+    critical = history.sparkSession.sql(CRITICAL_ROWS_QUERY, threats=history)
     order = [
         F.desc_nulls_last(no_nan(F.col("severity_score"))),
         F.asc_nulls_last("indicator_value"),
