@@ -102,3 +102,15 @@ def test_published_messages_round_trip(spark, sf001):
 def test_paths_are_separate_folders(scratch):
     paths = StreamPaths(scratch)
     assert len({paths.history, paths.alerts, paths.rejects, paths.fanout, paths.checkpoint}) == 5
+
+
+def test_store_batches_hold_at_most_batch_size_rows(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    land(spark, landing, [("threat.raw.abuseipdb", p, o, critical_abuse(f"192.0.2.{o}"))
+                          for p in (0, 1) for o in range(7)])
+    paths = stream_threat_run(spark, file_messages(spark, landing), os.path.join(scratch, "s"),
+                              run_once=True, batch_size=3, outputs={"store"})
+    sizes = Counter(r.run_id for r in read_stored(spark, paths.history).collect())
+    assert sum(sizes.values()) == 14 and max(sizes.values()) <= 3 and len(sizes) == 6
+    snapshot_json = spark.read.json(paths.snapshots_json)
+    assert snapshot_json.count() == 14
