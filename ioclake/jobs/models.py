@@ -117,6 +117,12 @@ def model_store(spark: SparkSession, tables_dir: str, models_dir: str | None = N
     return store.metrics_table(spark, models_dir)
 
 
+def session_model_dir(spark: SparkSession, tables_dir: str) -> str | None:
+    """The model folder trained on these tables earlier in this session, if any."""
+    known = _SESSION_MODELS.get((id(spark), os.path.abspath(tables_dir)))
+    return known if known and store.has_model(spark, known) else None
+
+
 def _trained_models_dir(spark: SparkSession, tables_dir: str, models_dir: str | None) -> str:
     """The given model folder, else the one trained on the same tables in this session.
 
@@ -124,13 +130,12 @@ def _trained_models_dir(spark: SparkSession, tables_dir: str, models_dir: str |
     """
     if models_dir is not None:
         return models_dir
-    key = (id(spark), os.path.abspath(tables_dir))
-    known = _SESSION_MODELS.get(key)
-    if known and store.has_model(spark, known):
+    known = session_model_dir(spark, tables_dir)
+    if known:
         return known
     models_dir = work_dir(spark, "models")
     plans.training_run(spark, _history(spark, tables_dir), models_dir)
-    _SESSION_MODELS[key] = models_dir
+    _SESSION_MODELS[(id(spark), os.path.abspath(tables_dir))] = models_dir
     return models_dir
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ioclake.jobs.common import landed_as_of, run_id_for
 from ioclake.jobs.feeds import dedup_indicators, unified_feeds
-from ioclake.jobs.models import score_threats
+from ioclake.jobs.models import score_threats, session_model_dir
 from ioclake.operators import dedup, reports
 from ioclake.operators.dedup import DEDUP_INDICATORS_SQL
 from ioclake.operators.flatten import AS_OF_SQL
@@ -97,10 +97,14 @@ def batch_threat_run(spark: SparkSession, tables_dir: str, out_dir: str | None =
                      sources: list[str] | None = None, run_ml: bool = True,
                      update_firewall: bool = True, as_of=None, run_id: str | None = None,
                      models_dir: str | None = None) -> DataFrame:
-    """Run the whole batch over the folder's feeds; return the run's stored snapshot."""
+    """Run the whole batch over the folder's feeds; return the run's stored snapshot.
+
+    Scoring and block lists run when a model is available: the given model
+    folder, else one trained on the same tables earlier in this session.
+    """
     as_of, run_id = _run(spark, tables_dir, as_of, run_id)
     root = out_dir or work_dir(spark, "batch")
-    paths = BatchPaths(root, models=models_dir)
+    paths = BatchPaths(root, models=models_dir or session_model_dir(spark, tables_dir))
     if not path_exists(spark, paths.history):
         writable_history(spark, tables_dir, paths.history)
     if not path_exists(spark, paths.ledger):
