@@ -84,19 +84,16 @@ def history_append(spark: SparkSession, rows: DataFrame, history_path: str, run_
     return store.read_stored(spark, history_path)
 
 
-WRITERS_PER_RUN = 8
-
-
 def seed_history(spark: SparkSession, history: DataFrame, history_path: str) -> None:
     """Lay out an existing history export as a run-partitioned table at ``history_path``.
 
-    Rows are shuffled on (run_id, a hash bucket of the row), so each run is
-    written by a few tasks: a very large run is split, a small one gives few files.
+    The ``rebalance`` hint shuffles on run_id and lets adaptive execution split
+    an oversized run over several tasks and pack small runs together, so each
+    run is written as few files without one task writing a huge run alone.
     """
-    rows = history.select(*schemas.STORED_COLUMNS)
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in schemas.STORED_COLUMNS]), F.lit(WRITERS_PER_RUN))
     (
-        rows.repartition("run_id", bucket)
+        history.select(*schemas.STORED_COLUMNS)
+        .hint("rebalance", "run_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_id")
