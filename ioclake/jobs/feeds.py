@@ -15,13 +15,9 @@ from ioclake.sources import feeds
 from ioclake.session import read_table
 
 
-def _pages(spark, tables_dir, name) -> DataFrame:
-    return read_table(spark, tables_dir, name)
-
-
 def abuse_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One raw row per reported IP of the landed IP-reputation pages."""
-    return flatten.flatten_abuse(_pages(spark, tables_dir, "abuse_pages"))
+    return flatten.flatten_abuse(read_table(spark, tables_dir, "abuse_pages"))
 
 
 def abuse_select(spark: SparkSession, tables_dir: str, min_confidence: int = 90,
@@ -32,13 +28,13 @@ def abuse_select(spark: SparkSession, tables_dir: str, min_confidence: int = 90,
 
 def otx_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One raw row per kept pulse indicator of the landed pulse pages."""
-    flat = flatten.flatten_otx(_pages(spark, tables_dir, "otx_pages"))
+    flat = flatten.flatten_otx(read_table(spark, tables_dir, "otx_pages"))
     return flat.select(*flatten.OTX_COLUMNS)
 
 
 def vt_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One raw row per answered verdict lookup."""
-    return flatten.flatten_vt(_pages(spark, tables_dir, "vt_lookups"))
+    return flatten.flatten_vt(read_table(spark, tables_dir, "vt_lookups"))
 
 
 def vt_watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,13 +47,13 @@ def vt_watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:
 def watchlist_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Watchlist entries no verdict lookup answered."""
     return flatten.watchlist_misses(
-        _pages(spark, tables_dir, "vt_lookups"), read_table(spark, tables_dir, "watchlist")
+        read_table(spark, tables_dir, "vt_lookups"), read_table(spark, tables_dir, "watchlist")
     )
 
 
 def nvd_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One raw row per landed vulnerability record."""
-    return flatten.flatten_nvd(_pages(spark, tables_dir, "cve_items"))
+    return flatten.flatten_nvd(read_table(spark, tables_dir, "cve_items"))
 
 
 def nvd_recent(spark: SparkSession, tables_dir: str, as_of=None, limit: int | None = None) -> DataFrame:
@@ -67,7 +63,7 @@ def nvd_recent(spark: SparkSession, tables_dir: str, as_of=None, limit: int | No
 
 
 def _cve_part(spark: SparkSession, tables_dir: str, column, name: str) -> DataFrame:
-    items = _pages(spark, tables_dir, "cve_items")
+    items = read_table(spark, tables_dir, "cve_items")
     return items.select("ingest_seq", F.col("cve.id").alias("cve_id"), column.alias(name))
 
 
@@ -78,7 +74,7 @@ def nvd_description(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nvd_cvss(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each vulnerability's CVSS score and label from the newest non-empty metric list."""
-    items = _pages(spark, tables_dir, "cve_items")
+    items = read_table(spark, tables_dir, "cve_items")
     metric = F.col("metric")
     return items.select(
         "ingest_seq", F.col("cve.id").alias("cve_id"), flatten.nvd_metric(F.col("cve")).alias("metric")
@@ -202,5 +198,5 @@ def feed_freshness(spark: SparkSession, tables_dir: str, as_of=None) -> DataFram
 def watchlist_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per watchlist type: entries, entries answered, entries missed, answers."""
     return insights.watchlist_coverage(
-        _pages(spark, tables_dir, "vt_lookups"), read_table(spark, tables_dir, "watchlist")
+        read_table(spark, tables_dir, "vt_lookups"), read_table(spark, tables_dir, "watchlist")
     )
