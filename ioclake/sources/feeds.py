@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ioclake import schemas
@@ -113,3 +114,28 @@ UNION ALL SELECT 'virustotal', 'ok', (SELECT count(*) FROM vt_lookups),
   (SELECT count(*) FROM ({VT_WATCHLIST_SQL})), NULL
 UNION ALL SELECT 'nvd', 'ok', (SELECT count(*) FROM cve_items), (SELECT count(*) FROM ({NVD_FLATTEN_SQL})), NULL
 """
+
+
+CORRUPT_RECORD = "_corrupt_record"
+
+
+def read_landed_json(spark: SparkSession, path: str, table: str) -> tuple[DataFrame, DataFrame]:
+    """Landed responses kept as JSON lines: (rows with the table's declared schema, rejects).
+
+    Lines that do not parse against the schema are not dropped: they come back
+    in the rejects frame with their raw text, for a rejects table.
+    """
+    schema = schemas.TABLES[table]
+    with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_RECORD, T.StringType())])
+    raw = (
+        spark.read.schema(with_corrupt)
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", CORRUPT_RECORD)
+        .json(path)
+        .cache()
+    )
+    rows = raw.filter(raw[CORRUPT_RECORD].isNull()).select(*schema.fieldNames())
+    rejects = raw.filter(raw[CORRUPT_RECORD].isNotNull()).select(
+        F.lit(table).alias("table"), raw[CORRUPT_RECORD].alias("record")
+    )
+    return rows, rejects

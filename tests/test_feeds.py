@@ -230,3 +230,21 @@ def test_recent_window_includes_both_ends(spark):
     kept = [r.ingest_seq for r in flatten.recent_nvd(flat, as_of).orderBy("ingest_seq").collect()]
     assert kept == [0, 1]
     assert flatten.recent_nvd(flat, as_of, limit=1).first().ingest_seq == 0
+
+
+def test_landed_json_routes_corrupt_lines_to_rejects(spark, scratch):
+    # Made-up landed IP-reputation pages; the third line is deliberately truncated.
+    lines = [
+        '{"ingest_seq": 1, "fetched_at": "2031-06-01T00:00:00Z", "data": [{"ipAddress": "192.0.2.1", '
+        '"abuseConfidenceScore": 95}]}',
+        '{"ingest_seq": 2, "fetched_at": "2031-06-01T01:00:00Z", "data": []}',
+        '{"ingest_seq": 3, "fetched_at": "2031-06-01T02:00:00Z", "data": [{"ipAdd',
+    ]
+    path = os.path.join(scratch, "abuse.json")
+    with open(path, "w") as f:
+        f.write("\n".join(lines) + "\n")
+    rows, rejects = feed_source.read_landed_json(spark, path, "abuse_pages")
+    assert sorted(r.ingest_seq for r in rows.collect()) == [1, 2]
+    assert rejects.count() == 1 and rejects.first().record.startswith('{"ingest_seq": 3')
+    flat = flatten.flatten_abuse(rows).collect()
+    assert [(r.ip_address, r.confidence_score) for r in flat] == [("192.0.2.1", 95)]
