@@ -73,3 +73,19 @@ def test_failed_feed_is_recorded_and_run_succeeds(spark, sf001, scratch):
     assert empty.count() == 0
     ledger = tables.read_ledger(spark, os.path.join(scratch, "b2", "ledger")).first()
     assert ledger.status == "success" and len(ledger.errors) == 4 and ledger.stats is None
+
+
+def scored_rows(spark, values):
+    return spark.createDataFrame(
+        [(f"r{v}", "otx", "domain", v, "apt", "high", 7.5, "", "", "d", None, None,
+          datetime(2031, 6, 1), "high", 8.0, 0.9, True) for v in values],
+        schemas.SCORED,
+    )
+
+
+def test_scored_table_is_replaced_whole(spark, scratch):
+    path = os.path.join(scratch, "scored")
+    tables.replace_scored(spark, scored_rows(spark, ["a", "b", "c"]), path)
+    back = tables.replace_scored(spark, scored_rows(spark, ["x", "x"]), path)
+    assert sorted(r.indicator_value for r in back.collect()) == ["x", "x"]
+    assert back.schema == schemas.SCORED or [f.name for f in back.schema] == schemas.SCORED_COLUMNS
