@@ -94,4 +94,6 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
 def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
     tables_dir = os.path.join(data_root, folder)
+    if not os.path.isdir(tables_dir):
+        pytest.skip(f"no {folder} tables under the test data folder")
     assert_same(job(spark, tables_dir), tables_dir, sql)
