@@ -61,11 +61,12 @@ def _overwrite_partitions(df: DataFrame, path: str, column: str, fmt: str = "par
 
 
 def write_batch(batch: DataFrame, batch_id: int, paths: StreamPaths, batch_size: int,
-                live_topic: str, outputs: set[str]) -> None:
+                live_topic: str, outputs: set[str], kafka_servers: str | None = None) -> None:
     """Write every output of one micro-batch, idempotently per batch id.
 
     Batches without rows (such as the ones that only advance the watermark)
-    write nothing.
+    write nothing. With ``kafka_servers`` the fan-out messages go to their
+    Kafka topics (at least once); otherwise to a folder partitioned by batch.
     """
     slots = batch.sparkSession.sparkContext.defaultParallelism
     if batch.rdd.getNumPartitions() < slots:
@@ -101,9 +102,13 @@ def write_batch(batch: DataFrame, batch_id: int, paths: StreamPaths, batch_size:
         if "rejects" in outputs:
             _overwrite_partitions(msg.stream_rejects(batch).withColumn("batch", tag), paths.rejects, "batch")
         if "fanout" in outputs:
-            _overwrite_partitions(
-                msg.stream_fanout(normalized, live_topic).withColumn("batch", tag), paths.fanout, "batch"
-            )
+            fanout = msg.stream_fanout(normalized, live_topic)
+            if kafka_servers:
+                fanout.select("topic", "value").write.format("kafka").option(
+                    "kafka.bootstrap.servers", kafka_servers
+                ).save()
+            else:
+                _overwrite_partitions(fanout.withColumn("batch", tag), paths.fanout, "batch")
         if "normalized" in outputs:
             _overwrite_partitions(normalized.withColumn("batch", tag), paths.normalized, "batch")
         if "source" in outputs:
@@ -119,14 +124,16 @@ ALL_OUTPUTS = {"store", "alerts", "rejects", "fanout"}
 def start_stream(messages: DataFrame, paths: StreamPaths, sources: list[str] | None = None,
                  run_once: bool = False, batch_size: int = DEFAULT_BATCH_SIZE,
                  live_topic: str = msg.DEFAULT_LIVE_TOPIC, outputs: set[str] | None = None,
-                 dedup_window: str = DEDUP_WINDOW, trigger_interval: str = "30 seconds"):
+                 dedup_window: str = DEDUP_WINDOW, trigger_interval: str = "30 seconds",
+                 kafka_servers: str | None = None):
     """Start the checkpointed streaming query; with ``run_once`` it stops when drained."""
     wanted = set(outputs or ALL_OUTPUTS)
     deduped = stream_source(messages, sources, dedup_window)
     writer = (
         deduped.writeStream
         .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(lambda df, batch_id: write_batch(df, batch_id, paths, batch_size, live_topic, wanted))
+        .foreachBatch(lambda df, batch_id: write_batch(
+            df, batch_id, paths, batch_size, live_topic, wanted, kafka_servers))
     )
     writer = writer.trigger(availableNow=True) if run_once else writer.trigger(processingTime=trigger_interval)
     return writer.start()
@@ -135,10 +142,11 @@ def start_stream(messages: DataFrame, paths: StreamPaths, sources: list[str] | N
 def stream_threat_run(spark: SparkSession, messages: DataFrame, out_dir: str,
                       sources: list[str] | None = None, run_once: bool = False,
                       batch_size: int = DEFAULT_BATCH_SIZE, live_topic: str = msg.DEFAULT_LIVE_TOPIC,
-                      outputs: set[str] | None = None):
-    """Run the stream into ``out_dir``; with ``run_once`` wait until drained and return the history."""
+                      outputs: set[str] | None = None, kafka_servers: str | None = None):
+    """Run the stream into ``out_dir``; with ``run_once`` wait until drained and return its paths."""
     paths = StreamPaths(out_dir)
-    query = start_stream(messages, paths, sources, run_once, batch_size, live_topic, outputs)
+    query = start_stream(messages, paths, sources, run_once, batch_size, live_topic, outputs,
+                         kafka_servers=kafka_servers)
     if not run_once:
         return query
     query.awaitTermination()
