@@ -90,6 +90,11 @@ def alert_severity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.alert_severity_counts(read_table(spark, tables_dir, "log_lines"))
 
 
+def alert_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts per feed and UTC hour over the whole alert log."""
+    return logs.alert_rate(read_table(spark, tables_dir, "log_lines"))
+
+
 def blocklist_scan(spark: SparkSession, tables_dir: str, file: str = logs.IP_LIST) -> DataFrame:
     """Entries of a block-list file."""
     return logs.blocklist_entries(read_table(spark, tables_dir, "log_lines"), file)

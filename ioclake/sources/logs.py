@@ -82,6 +82,30 @@ def alert_severity_counts(lines: DataFrame, tail_lines: int = 20) -> DataFrame:
     )
 
 
+ALERT_RATE_FIELDS = T.StructType([
+    T.StructField("source", T.StringType()),
+    T.StructField("severity", T.StringType()),
+    T.StructField("alert_timestamp", T.StringType()),
+])
+
+
+def alert_rate(lines: DataFrame) -> DataFrame:
+    """Alerts per feed and UTC hour over the whole alert log (valid lines only).
+
+    Alerts whose time cannot be read are counted under a null hour.
+    """
+    decoded = lines.filter(F.col("file") == ALERT_LOG).select(
+        decode_object(F.col("line"), ALERT_RATE_FIELDS).alias("doc")
+    ).filter(is_json_object(F.col("doc")))
+    at = parse_iso_utc(F.col("doc.alert_timestamp"))
+    # Whole UTC hours from epoch seconds, independent of the session time zone.
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds(at) / 3600) * 3600)
+    return decoded.groupBy(F.col("doc.source").alias("source"), hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("alerts"),
+        F.count_if(F.col("doc.severity") == "critical").alias("critical"),
+    )
+
+
 def blocklist_entries(lines: DataFrame, file: str = IP_LIST) -> DataFrame:
     """Entries of a block-list file: lines that are not empty and not comments."""
     return lines.filter(
@@ -139,3 +163,11 @@ BLOCKLIST_SCAN_SQL = f"""
 SELECT log_seq, line AS value FROM log_lines
 WHERE file = '{IP_LIST}' AND line <> '' AND NOT starts_with(line, '#')
 """
+
+ALERT_RATE_SQL = f"""
+SELECT line->>'source' AS source,
+       date_trunc('hour', {_iso_sql("(line->>'alert_timestamp')")}) AS hour,
+       count(*) AS alerts, count(*) FILTER (WHERE line->>'severity' = 'critical') AS critical
+FROM log_lines WHERE file = '{ALERT_LOG}' AND {json_object_sql('line')}
+GROUP BY 1, 2
+"""

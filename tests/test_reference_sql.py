@@ -87,6 +87,7 @@ CASES = [
     (reports.severity_drift, insights_sql.SEVERITY_DRIFT_SQL),
     (feeds.feed_freshness, insights_sql.FEED_FRESHNESS_SQL),
     (feeds.watchlist_coverage, insights_sql.WATCHLIST_COVERAGE_SQL),
+    (reports.alert_rate, logs_sql.ALERT_RATE_SQL),
 ]
 
 
