@@ -117,3 +117,12 @@ def enforcement_status(spark: SparkSession, tables_dir: str, as_of=None) -> Data
             F.coalesce(F.col("last.status"), F.lit("n/a")).alias("last_apply_status"),
         )
     )
+
+
+def blocklist_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """IPs and domains the next update adds to or drops from the current block-list files."""
+    lines = read_table(spark, tables_dir, "log_lines")
+    return bl.blocklist_diff(
+        logs.blocklist_entries(lines, logs.IP_LIST), logs.blocklist_entries(lines, logs.DOMAIN_LIST),
+        _candidates(spark, tables_dir),
+    )

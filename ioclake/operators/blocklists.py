@@ -183,6 +183,29 @@ def enforcement_plan(rules: DataFrame, as_of) -> DataFrame:
     )
 
 
+def blocklist_diff(previous_ips: DataFrame, previous_domains: DataFrame,
+                   candidates: DataFrame) -> DataFrame:
+    """Entries an update adds to or drops from the IP and domain lists.
+
+    ``previous_*`` hold the current files' entries (column ``value``);
+    ``candidates`` are the update's block candidates. Values compare exactly.
+    """
+    def diff(kind: str, before: DataFrame) -> DataFrame:
+        old = before.select("value").distinct().withColumn("_old", F.lit(True))
+        new = (
+            candidates.filter(F.col("kind") == kind).select("value").distinct()
+            .withColumn("_new", F.lit(True))
+        )
+        both = old.join(new, "value", "full_outer")
+        return both.filter(F.col("_old").isNull() | F.col("_new").isNull()).select(
+            F.lit(kind).alias("kind"),
+            "value",
+            F.when(F.col("_old").isNull(), F.lit("added")).otherwise(F.lit("dropped")).alias("change"),
+        )
+
+    return diff("ip", previous_ips).unionByName(diff("domain", previous_domains))
+
+
 def apply_log_line(plan: DataFrame) -> DataFrame:
     """The apply-log JSON line of a plan row: status, ips, domains, applied_at, backend."""
     return plan.select(
@@ -285,3 +308,14 @@ SELECT
   coalesce((SELECT line->>'applied_at' FROM last_apply), 'never') AS last_rule_apply,
   coalesce((SELECT line->>'status' FROM last_apply), 'n/a') AS last_apply_status
 """
+
+BLOCKLIST_DIFF_SQL = f"""
+WITH c AS ({BLOCK_CANDIDATES_SQL}),
+old AS (SELECT DISTINCT CASE file WHEN 'block_ips.txt' THEN 'ip' ELSE 'domain' END AS kind, line AS value
+        FROM log_lines WHERE file IN ('block_ips.txt', 'block_domains.txt')
+          AND line <> '' AND NOT starts_with(line, '#')),
+new AS (SELECT DISTINCT kind, value FROM c WHERE kind IN ('ip', 'domain'))
+SELECT kind, value, 'added' AS change FROM (SELECT * FROM new EXCEPT SELECT * FROM old)
+UNION ALL
+SELECT kind, value, 'dropped' FROM (SELECT * FROM old EXCEPT SELECT * FROM new)
+"""

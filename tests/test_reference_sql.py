@@ -88,6 +88,7 @@ CASES = [
     (feeds.feed_freshness, insights_sql.FEED_FRESHNESS_SQL),
     (feeds.watchlist_coverage, insights_sql.WATCHLIST_COVERAGE_SQL),
     (reports.alert_rate, logs_sql.ALERT_RATE_SQL),
+    (blocklists.blocklist_diff, bl_sql.BLOCKLIST_DIFF_SQL),
 ]
 
 
