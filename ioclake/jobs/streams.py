@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ioclake import schemas
-from ioclake.session import path_exists, read_table, table_path, work_dir
+from ioclake.session import path_exists, table_path, work_dir
 from ioclake.sources import feeds
 from ioclake.sources.store import read_stored
 from ioclake.streaming import messages as msg
@@ -124,11 +124,6 @@ def stream_publish(spark: SparkSession, tables_dir: str, key_columns: dict[str,
     return result
 
 
-def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed raw messages as a static table."""
-    return read_table(spark, tables_dir, MESSAGE_TABLE)
-
-
 # ------------------------------------------------------------ reference SQL
 # The exactly stated stream results in SQL (DuckDB dialect) over the landed
 # messages, used by the tests as an independent statement of each result.

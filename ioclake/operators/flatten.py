@@ -23,10 +23,6 @@ NO_DESCRIPTION = "No description available"
 DESCRIPTION_CHARS = 300
 PRODUCTS_KEPT = 3
 
-ABUSE_COLUMNS = [
-    "ingest_seq", "item_pos", "ip_address", "confidence_score", "country_code", "usage_type",
-    "isp", "domain", "total_reports", "last_reported_at", "distinct_reporters",
-]
 OTX_COLUMNS = [
     "ingest_seq", "pulse_pos", "indicator_pos", "indicator", "indicator_type", "pulse_name",
     "pulse_id", "tags", "pulse_modified", "description",
@@ -35,10 +31,6 @@ VT_COLUMNS = [
     "ingest_seq", "indicator", "malicious_count", "suspicious_count", "harmless_count",
     "undetected_count", "reputation", "country", "as_owner", "tags", "last_analysis_date",
 ]
-NVD_COLUMNS = [
-    "ingest_seq", "cve_id", "published", "last_modified", "status", "description",
-    "cvss_score", "cvss_severity", "cwe", "affected_products",
-]
 
 
 # ------------------------------------------------------------ IP reputation

@@ -21,8 +21,6 @@ from ioclake.operators.flatten import (
     ABUSE_FLATTEN_SQL, AS_OF_SQL, NVD_FLATTEN_SQL, OTX_FLATTEN_WITH_PAGE_POS_SQL, VT_WATCHLIST_SQL,
 )
 
-FEEDS = ["abuseipdb", "otx", "virustotal", "nvd"]
-
 # Pulse indicator type -> unified indicator type; anything else is "unknown".
 OTX_TYPE_MAP = {
     "IPv4": "ip",
