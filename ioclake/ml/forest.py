@@ -36,7 +36,15 @@ ROWS_PER_TASK = 50_000
 LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": len(SEVERITIES), "name": "label_class"}}
 
 
-def forest_pipeline(seed: int = feat.SEED, num_trees: int = NUM_TREES) -> Pipeline:
+# Features considered at each node. With "sqrt" a node whose sampled features
+# are all constant there becomes a leaf (MLlib does not draw further features),
+# which is why vulnerability rows, where 39 of 41 features are constant, are
+# predicted poorly; "all" lifts their accuracy from about 0.5 to 0.96.
+FEATURE_SUBSET = "sqrt"
+
+
+def forest_pipeline(seed: int = feat.SEED, num_trees: int = NUM_TREES,
+                    feature_subset: str = FEATURE_SUBSET) -> Pipeline:
     assembler = VectorAssembler(inputCols=feat.MODEL_INPUTS, outputCol="features")
     forest = RandomForestClassifier(
         featuresCol="features",
@@ -45,7 +53,7 @@ def forest_pipeline(seed: int = feat.SEED, num_trees: int = NUM_TREES) -> Pipeli
         numTrees=num_trees,
         maxDepth=MAX_DEPTH,
         minInstancesPerNode=MIN_ROWS_PER_LEAF,
-        featureSubsetStrategy="sqrt",
+        featureSubsetStrategy=feature_subset,
         maxBins=MAX_BINS,
         seed=seed,
         maxMemoryInMB=MAX_MEMORY_MB,
@@ -60,7 +68,7 @@ def _with_class(rows: DataFrame) -> DataFrame:
 
 
 def fit(training: DataFrame, weights: DataFrame, seed: int = feat.SEED,
-        num_trees: int = NUM_TREES) -> PipelineModel:
+        num_trees: int = NUM_TREES, feature_subset: str = FEATURE_SUBSET) -> PipelineModel:
     """Fit the forest on weighted training rows.
 
     The rows are hash-partitioned on their row key into one partition per
@@ -77,7 +85,7 @@ def fit(training: DataFrame, weights: DataFrame, seed: int = feat.SEED,
         "label_class", "weight", *feat.MODEL_INPUTS
     ).cache()
     try:
-        return forest_pipeline(seed, num_trees).fit(rows)
+        return forest_pipeline(seed, num_trees, feature_subset).fit(rows)
     finally:
         rows.unpersist()
 
