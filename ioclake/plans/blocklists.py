@@ -38,12 +38,14 @@ def blocklist_run(spark: SparkSession, scored: DataFrame, out_dir: str, as_of,
     if "block_recommended" not in scored.columns:
         return bl.failed_report(spark)
     candidates = bl.block_candidates(scored).persist(StorageLevel.MEMORY_AND_DISK)
-    ips = bl.ip_blocklist(candidates)
-    domains = bl.domain_blocklist(candidates)
+    # Each numbered list feeds the report, its file and a script: compute it once.
+    ips = bl.ip_blocklist(candidates).persist(StorageLevel.MEMORY_AND_DISK)
+    domains = bl.domain_blocklist(candidates).persist(StorageLevel.MEMORY_AND_DISK)
     report = bl.block_report(candidates, ips, domains, dry_run).cache()
     summary = report.first()
     if summary["status"] != "success":
-        candidates.unpersist()
+        for frame in (candidates, ips, domains):
+            frame.unpersist()
         return report
     ts = _stamp(spark, as_of)
     n_ips, n_domains = summary["ips_blocked"], summary["domains_blocked"]
@@ -78,7 +80,8 @@ def blocklist_run(spark: SparkSession, scored: DataFrame, out_dir: str, as_of,
     )
     write_lines(spark, [header], rule_lines, [], out(RULES_FILE), single_file)
     report.coalesce(1).write.mode("overwrite").json(out(REPORT_FILE))
-    candidates.unpersist()
+    for frame in (candidates, ips, domains):
+        frame.unpersist()
     return report
 
 
