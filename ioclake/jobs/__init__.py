@@ -1,0 +1 @@
+"""Every job as a function of (spark, tables folder)."""

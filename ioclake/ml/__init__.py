@@ -1,0 +1 @@
+"""The severity classifier: features, exact split, MLlib forest, evaluation, model store."""

@@ -1,0 +1 @@
+"""DataFrame transformations: flattening, normalisation, dedup, reports, block lists."""

@@ -1,0 +1 @@
+"""End-to-end runs: batch, training, scoring and block-list updates."""

@@ -1,0 +1 @@
+"""Run-keyed, idempotent writes and ordered text exports."""

@@ -1,0 +1 @@
+"""Readers: landed feeds, stored threats, the run ledger, logs and JSON documents."""

@@ -1,0 +1 @@
+"""Raw message streams: decoding, routing, rejects, alerts, fan-out and the checkpointed run."""
