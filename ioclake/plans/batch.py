@@ -9,6 +9,7 @@ failure while normalising or storing fails the run and records no ledger row.
 
 from __future__ import annotations
 
+import logging
 import os
 from datetime import datetime, timezone
 
@@ -22,6 +23,8 @@ from ioclake.plans.blocklists import blocklist_run
 from ioclake.sinks import tables
 from ioclake.sources.feeds import ALL_FEEDS
 
+log = logging.getLogger(__name__)
+
 
 class BatchPaths:
     """Where a batch run keeps its tables, models, block lists and ledger."""
@@ -88,6 +91,8 @@ def batch_threat_run(spark: SparkSession, tables_dir: str, paths: BatchPaths, as
     started = datetime.now(timezone.utc)
     sources = list(dict.fromkeys(sources if sources is not None else ALL_FEEDS))
     unified, errors = unified_feeds(spark, tables_dir, sources, as_of)
+    for source, message in errors.items():
+        log.warning("run %s: feed %s skipped: %s", run_id, source, message)
     snapshot = tables.snapshot_parquet(spark, dedup.dedup_indicators(unified), paths.snapshots, run_id)
     stored = not snapshot.isEmpty()
     files = ml = firewall = None
@@ -96,6 +101,7 @@ def batch_threat_run(spark: SparkSession, tables_dir: str, paths: BatchPaths, as
         tables.snapshot_json(spark, snapshot, paths.snapshots_json, run_id)
         tables.history_append(spark, snapshot, paths.history, run_id)
         stats = stats_entry(reports.threat_stats(snapshot).collect())
+        log.info("run %s: stored %s deduplicated rows", run_id, stats["total_records"] if stats else 0)
         files = {
             "total_saved": stats["total_records"] if stats else 0,
             "run_timestamp": run_id,
@@ -123,6 +129,10 @@ def batch_threat_run(spark: SparkSession, tables_dir: str, paths: BatchPaths, as
                 "status": report["status"], "total_blocked": report["total_blocked"],
                 "ips_blocked": report["ips_blocked"], "domains_blocked": report["domains_blocked"],
             }
+    if ml:
+        log.info("run %s: scored %s rows, %s to block", run_id, ml["total"], ml["to_block"])
+    if firewall:
+        log.info("run %s: block lists %s", run_id, firewall["status"])
     ended = datetime.now(timezone.utc)
     tables.append_ledger(
         spark, paths.ledger,

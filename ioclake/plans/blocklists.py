@@ -7,6 +7,7 @@ folder of ordered text part files (see ``sinks.text``).
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark import StorageLevel
@@ -26,6 +27,8 @@ HOSTS_FILE = "hosts_block"
 RULES_FILE = "firewall_rules"
 REPORT_FILE = "block_report"
 
+log = logging.getLogger(__name__)
+
 
 def _stamp(spark: SparkSession, as_of) -> str:
     return spark.range(1).select(iso_utc_text(as_of_column(as_of))).first()[0]
@@ -43,6 +46,8 @@ def blocklist_run(spark: SparkSession, scored: DataFrame, out_dir: str, as_of,
     domains = bl.domain_blocklist(candidates).persist(StorageLevel.MEMORY_AND_DISK)
     report = bl.block_report(candidates, ips, domains, dry_run).cache()
     summary = report.first()
+    log.info("block-list update: %s, %s rules, %s IPs, %s domains", summary["status"],
+             summary["total_blocked"], summary["ips_blocked"], summary["domains_blocked"])
     if summary["status"] != "success":
         for frame in (candidates, ips, domains):
             frame.unpersist()

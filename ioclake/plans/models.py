@@ -11,6 +11,7 @@ severity label mostly derives from it.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -21,6 +22,8 @@ from ioclake.operators import reports
 from ioclake.sinks import tables
 from ioclake.sources import store as stored
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class TrainingResult:
@@ -40,6 +43,7 @@ def training_run(spark: SparkSession, history: DataFrame, models_dir: str,
     gate = features.training_gate(labelled, min_records)
     if not features.gate_passes(labelled, min_records):
         labelled.unpersist()
+        log.warning("training skipped: fewer than %s labelled rows", min_records)
         return TrainingResult(None, None, gate)
     split = features.stratified_split(labelled, seed).cache()
     training = split.filter("NOT is_test")
@@ -67,6 +71,9 @@ def training_run(spark: SparkSession, history: DataFrame, models_dir: str,
     )
     for frame in (labelled, split, weights):
         frame.unpersist()
+    log.info("model %s saved: test accuracy %.4f, cross-validated %.4f +- %.4f (%s)", version,
+             next(r[1] for r in report_rows if r[0] == "accuracy"), cv_summary["accuracy"],
+             cv_summary["std"], store.ACCURACY_CAVEAT)
     return TrainingResult(report, version, gate, cv, importances)
 
 

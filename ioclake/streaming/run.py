@@ -11,6 +11,7 @@ own output: each message's row lands once.
 
 from __future__ import annotations
 
+import logging
 import os
 from datetime import datetime, timezone
 
@@ -25,6 +26,8 @@ from ioclake.streaming.source import DEDUP_WINDOW, stream_source
 
 DEFAULT_BATCH_SIZE = 500
 
+log = logging.getLogger(__name__)
+
 
 class StreamPaths:
     """Where a streaming run keeps its checkpoint and each of its outputs."""
@@ -76,6 +79,7 @@ def write_batch(batch: DataFrame, batch_id: int, paths: StreamPaths, batch_size:
     if batch.isEmpty():
         batch.unpersist()
         return
+    log.info("stream batch %s: writing %s", batch_id, ", ".join(sorted(outputs)))
     now = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
     ts = F.to_timestamp(F.lit(now))
     normalized = msg.stream_normalize(batch, ts).persist(StorageLevel.MEMORY_AND_DISK)
