@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from ioclake import schemas
 from ioclake.jobs import models as jobs
-from ioclake.ml import evaluation, features, store
+from ioclake.ml import evaluation, features, forest, store
 from ioclake.plans import models as plans
 from ioclake.session import read_table
+from ioclake.sources.store import latest_snapshot as stored_latest
 
 
 def stored(spark, rows):
@@ -128,3 +129,14 @@ def test_missing_model_is_an_error(spark, scratch):
 def test_missing_training_table_is_an_error(spark, scratch):
     with pytest.raises(Exception):
         jobs.training_gate(spark, scratch)
+
+
+def test_all_features_split_vulnerability_rows(spark, data_root):
+    history = read_table(spark, os.path.join(data_root, "sf0.1"), "threat_history")
+    labelled = features.labelled_rows(stored_latest(history)).cache()
+    split = features.stratified_split(labelled, features.SEED).cache()
+    weights = features.class_weights(split.filter("NOT is_test"))
+    model = forest.fit(split.filter("NOT is_test"), weights, feature_subset="all")
+    tested = model.transform(split.filter("is_test").filter(F.col("source") == "nvd"))
+    accuracy = tested.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
+    assert accuracy >= 0.9
