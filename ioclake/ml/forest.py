@@ -36,11 +36,13 @@ ROWS_PER_TASK = 50_000
 LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": len(SEVERITIES), "name": "label_class"}}
 
 
-# Features considered at each node. With "sqrt" a node whose sampled features
-# are all constant there becomes a leaf (MLlib does not draw further features),
-# which is why vulnerability rows, where 39 of 41 features are constant, are
-# predicted poorly; "all" lifts their accuracy from about 0.5 to 0.96.
-FEATURE_SUBSET = "sqrt"
+# Features considered at each node. A square-root sample ("sqrt") is what the
+# severity model is specified with, but MLlib makes a node a leaf when none of
+# its sampled features varies there, where the original model skips constant
+# features and keeps drawing. On vulnerability rows 39 of 41 features are
+# constant, so "sqrt" leaves them at ~0.5 accuracy and some cross-validation
+# folds below 0.9; considering all features reproduces the intended model.
+FEATURE_SUBSET = "all"
 
 
 def forest_pipeline(seed: int = feat.SEED, num_trees: int = NUM_TREES,
