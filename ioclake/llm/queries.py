@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ioclake.llm import simhash
+from ioclake.llm import boilerplate, labelled, packing, quality, secrets, simhash
+from ioclake.llm.byte_tokens import read_ranks
 from ioclake.llm.tables import read
 
 
@@ -14,3 +17,39 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = simhash.near_duplicates(read(spark, tables_dir, "documents"), shingle_words=3)
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return found.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for every document, learnt from labels outside one fifth of the ids."""
+    docs = read(spark, tables_dir, "documents")
+    model = quality.fit_quality_model(docs, read(spark, tables_dir, "labels"), held_out=0)
+    held_out = F.coalesce(labelled.hash_bucket("doc_id") == 0, F.lit(False))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= quality.KEEP_SCORE).cast("int"))
+
+
+def line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of repeats and symbols per document, and whether enough of it is content."""
+    docs = read(spark, tables_dir, "documents")
+    model = boilerplate.fit_line_field(docs, read(spark, tables_dir, "labels"))
+    return docs.select("doc_id", boilerplate.line_verdict(F.col("text"), model).alias("lines")).select("doc_id", "lines.*")
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts by known kind, a digest of the known spans, and all spans."""
+    found = secrets.with_secrets(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("known_secrets", lambda s: s["kind"] == kind)).cast("long")
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id", *(count(kind).alias(f"n_{kind}") for kind, *_ in secrets.KNOWN),
+        F.sha2(joined("known_secrets").cast("binary"), 256).alias("base_sha256"), joined("secrets").alias("spans"),
+    )
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's pieces in training sequences of at most 2048 tokens."""
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    pieces = packing.pack_documents(read(spark, tables_dir, "documents"), ranks)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "step_group",
+    )

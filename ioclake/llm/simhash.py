@@ -144,6 +144,6 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     grouped = near_duplicates(docs, id_col, text_col, shingle_words, {"text_hash": text_hash})
     order = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("kept_id"), F.col("text_hash").alias("kept_hash"))
     kept = grouped.groupBy("group").agg(F.min(order).alias("kept")).select("kept.kept_id", "kept.kept_hash")
-    hashed = docs.withColumn("_text_hash", text_hash)
-    match = hashed[id_col].eqNullSafe(kept["kept_id"]) & (hashed["_text_hash"] == kept["kept_hash"])
-    return hashed.join(kept, match, "left_semi").dropDuplicates([id_col, "_text_hash"]).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), text_hash.alias("text_hash"))
+    match = F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("text_hash") == F.col("kept_hash"))
+    return rows.join(kept, match, "left_semi").dropDuplicates(["id", "text_hash"]).select("row.*")
