@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ioclake.llm import boilerplate, labelled, packing, quality, secrets, simhash
+from ioclake.llm import boilerplate, labelled, notices, packing, piece_model, products, quality, secrets, sharding, simhash
 from ioclake.llm.byte_tokens import read_ranks
 from ioclake.llm.tables import read
 
@@ -53,3 +53,45 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "step_group",
     )
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices in every document: exact places, labels of exact and near ones, and a score."""
+    found = read(spark, tables_dir, "documents").select("doc_id", notices.notice_scan(F.col("text")).alias("scan"))
+    exact = F.filter("scan.notices", lambda n: (n["errors"] == 0) & n["notice"].isin(*notices.BASE))
+    hits = found.select("doc_id", "scan.*", exact.alias("exact"))
+    labels = lambda spans: F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda n: n["label"]))), ",")
+    closeness = F.transform("notices", lambda n: 1 - n["errors"] / F.length(n["notice"]))
+    return hits.select(
+        "doc_id", "n_words", F.size("exact").cast("long").alias("n_base"),
+        F.array_min("exact.first_word").alias("first_word"), F.array_max("exact.first_word").alias("last_word"),
+        labels("exact").alias("base_labels"), labels("notices").alias("labels"),
+        F.coalesce(F.array_max(closeness), F.lit(0.0)).alias("score"),
+    )
+
+
+def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    ids = read(spark, tables_dir, "documents").select("doc_id", piece_model.encoded(F.col("text"), ranks).alias("ids"))
+    both = ids.select("doc_id", "ids", piece_model.decoded(F.col("ids"), ranks).alias("decoded"))
+    return both.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in one of 24 shards of near equal size."""
+    placed = sharding.shard_documents(read(spark, tables_dir, "documents"), shards=24)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("row").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"), "virtual_slot",
+    )
+
+
+def nearest_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 vectors of largest inner product for every twentieth vector."""
+    vectors = read(spark, tables_dir, "embeddings")
+    return products.top_products(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
