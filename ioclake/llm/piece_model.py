@@ -1,6 +1,6 @@
 """Byte-level BPE through a piece model that is written straight from a vocabulary's ranks.
 
-Every byte is mapped to one letter, so a token is a piece of letters; pieces
+Every byte is mapped to one character, so a token is a piece of them; pieces
 score by negative rank, so the model merges in the order of the ranks.
 """
 
@@ -18,12 +18,10 @@ from sentencepiece import sentencepiece_model_pb2 as schema
 
 from ioclake.llm.byte_tokens import SPLIT, WordCache
 
-#: Each byte's letter: code points from 256 on, none of which is white space.
-LETTERS = [chr(256 + b) for b in range(256)]
-
 
 def as_letters(data: bytes) -> str:
-    return "".join(map(LETTERS.__getitem__, data))
+    """Each byte as the character of the same number; 0, which no piece may hold, as the one after them all."""
+    return data.decode("latin-1").replace("\0", "\u0100")
 
 
 def piece_model(ranks: dict[bytes, int]) -> bytes:
@@ -45,15 +43,15 @@ def piece_encoder(ranks: dict[bytes, int], model: bytes) -> WordCache:
     """Encodes each match of the split pattern on its own: whole tokens by rank, others by the model."""
     processor, split = SentencePieceProcessor(model_proto=model), regex.compile(SPLIT)
 
-    def encode(text: str) -> list[int]:
-        ids: list[int] = []
-        for part in split.findall(text):
-            data = part.encode()
-            rank = ranks.get(data)
-            ids += processor.encode(as_letters(data)) if rank is None else [rank]
-        return ids
+    def encode_all(texts: list[str]) -> Iterator[list[int]]:
+        # A space and letters are one match of the pattern, which saves most searches.
+        parts = [[t.encode()] if t[1:].isalpha() and t[0] == " " else [p.encode() for p in split.findall(t)] for t in texts]
+        others = list({p for some in parts for p in some if p not in ranks})
+        merged = dict(zip(others, processor.encode([as_letters(p) for p in others], num_threads=1)))
+        for some in parts:
+            yield [i for p in some for i in ((ranks[p],) if p in ranks else merged[p])]
 
-    return WordCache(encode)
+    return WordCache(encode_all)
 
 
 def encoded(text: Column, ranks: dict[bytes, int]) -> Column:
