@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ioclake.llm import boilerplate, labelled, notices, packing, piece_model, products, quality, secrets, sharding, simhash
+from ioclake.llm import (
+    boilerplate, labelled, language_model, notices, packing, piece_model, products, quality, secrets, sharding, simhash,
+)
 from ioclake.llm.byte_tokens import read_ranks
 from ioclake.llm.tables import read
 
@@ -95,3 +97,13 @@ def nearest_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 vectors of largest inner product for every twentieth vector."""
     vectors = read(spark, tables_dir, "embeddings")
     return products.top_products(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def text_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log10 probability of every document under a language model that one fifth of the ids don't teach."""
+    held_out = F.coalesce(labelled.hash_bucket("doc_id") == 1, F.lit(False))
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    model = language_model.fit_language_model(docs.where(~F.col("held_out")))
+    return language_model.log_probability(docs, model).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
+    )
