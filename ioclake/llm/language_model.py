@@ -105,6 +105,19 @@ class LanguageModel:
         return int(self.vocabulary.slots_of([END])[0][0])
 
 
+def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` words, those above some count, found from how many words have which count."""
+    common = counts.where(F.octet_length("word") <= LONGEST_COMMON_WORD)
+    level = F.floor(F.log2("n") * 16)
+    total, least = 0, None
+    for row in common.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        total += row["count"]
+        if total > most:
+            break
+        least = row["level"]
+    return common.where(F.lit(False) if least is None else level >= least)
+
+
 def fit_language_model(docs: DataFrame, text_col: str = "text", frequent: int = 200_000, first_docs: int = 2_000) -> LanguageModel:
     """Learn from all whole texts.
 
@@ -116,9 +129,7 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", frequent: int =
     """
     counts = written(count_words(docs, text_col), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    top = (
-        counts.where(F.octet_length("word") <= LONGEST_COMMON_WORD).orderBy(F.desc("n"), "word").limit(frequent).toPandas()
-    )
+    top = _most_frequent(counts, frequent).toPandas().sort_values(["n", "word"], ascending=[False, True])
     vocabulary = Vocabulary.of([bytes(w) for w in top["word"]], top["n"].to_numpy(np.int64))
 
     @F.arrow_udf("int")

@@ -20,9 +20,17 @@ SHAPES = {
 }
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+def _softmax(x: np.ndarray, taken: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Row by row, the log probability of the taken column; with ``learn``, x becomes its gradient."""
+    rows = np.arange(len(x))
+    x -= x.max(1, keepdims=True)
+    chosen = x[rows, taken]
+    np.exp(x, out=x)
+    total = x.sum(1)
+    if learn:
+        x *= (-1 / total)[:, None]
+        x[rows, taken] += 1
+    return chosen - np.log(total), x
 
 
 def _joined(documents: list[np.ndarray], start: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,13 +66,11 @@ class RecurrentModel:
 
     def _outputs(self, states: np.ndarray, slots: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray | None, dict]:
         """Natural log probability of each slot after its state; with ``learn``, also the gradients."""
-        w, rows = self.weights, np.arange(len(slots))
+        w = self.weights
         kinds, places = np.divmod(slots, PLACES)
-        by_class = _log_softmax(states @ w["to_class"] + w["class_bias"])
-        chance, gradient, back = by_class[rows, kinds], {}, None
+        chance, miss = _softmax(states @ w["to_class"] + w["class_bias"], kinds, learn)
+        gradient, back = {}, None
         if learn:
-            miss = -np.exp(by_class)
-            miss[rows, kinds] += 1
             back = miss @ w["to_class"].T
             gradient = {"to_class": states.T @ miss, "class_bias": miss.sum(0)}
             gradient |= {k: np.zeros(SHAPES[k], np.float32) for k in ("to_place", "place_bias")}
@@ -72,17 +78,14 @@ class RecurrentModel:
         ends = np.searchsorted(kinds[order], np.arange(CLASSES + 1))
         for kind in np.flatnonzero(np.diff(ends)):
             some = order[ends[kind] : ends[kind + 1]]
-            here = _log_softmax(states[some] @ w["to_place"][kind].T + w["place_bias"][kind])
-            at = np.arange(len(some))
-            chance[some] += here[at, places[some]]
+            here, miss = _softmax(states[some] @ w["to_place"][kind].T + w["place_bias"][kind], places[some], learn)
+            chance[some] += here
             if learn:
-                miss = -np.exp(here)
-                miss[at, places[some]] += 1
                 back[some] += miss @ w["to_place"][kind]
                 gradient["to_place"][kind], gradient["place_bias"][kind] = miss.T @ states[some], miss.sum(0)
         return chance, back, gradient
 
-    def score(self, documents: list[np.ndarray], start: int, together: int = 2048) -> np.ndarray:
+    def score(self, documents: list[np.ndarray], start: int, together: int = 512) -> np.ndarray:
         """Natural log probability of each whole document, a sequence of slots.
 
         Documents run side by side, longest first, in windows; each one's state
@@ -107,7 +110,7 @@ class RecurrentModel:
                 total += np.bincount(np.concatenate(owners), chance, len(total))
         return total
 
-    def learn(self, documents: list[np.ndarray], start: int, rate: float, together: int = 256, length: int = 256) -> int:
+    def learn(self, documents: list[np.ndarray], start: int, rate: float, together: int = 512, length: int = 256) -> int:
         """One pass of truncated backpropagation over whole documents; returns the tokens seen.
 
         Documents are cut into stretches of ``length`` slots that run side by side;
