@@ -7,17 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CORRUPT = "_corrupt_record"
+STRICT = {"allowSingleQuotes": "false"}
 
 
 def decode_object(text: Column, schema: T.StructType) -> Column:
     """Decode JSON object text with a schema plus a corrupt-record field.
 
-    Truncated text, arrays and bare values land in the ``_corrupt_record``
-    field instead of failing the task. Number and ``NaN`` tokens decode into
+    Truncated text, arrays, bare values, single quotes and text beside the
+    object give null or fill the ``_corrupt_record`` field; no task fails. Number and ``NaN`` tokens decode into
     string fields as their text.
     """
+    # In brackets, text after the object or a second object breaks the array or makes it longer.
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", STRICT)
+    text = F.when(F.size(alone) == 1, text)
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
-    return F.from_json(text, with_corrupt, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    return F.from_json(text, with_corrupt, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", **STRICT})
 
 
 def is_json_object(decoded: Column) -> Column:

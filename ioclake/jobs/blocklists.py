@@ -11,7 +11,7 @@ from ioclake.functions.times import iso_utc_text
 from ioclake.operators import blocklists as bl
 from ioclake.operators.normalize import as_of_column
 from ioclake.plans.blocklists import blocklist_run as run_blocklists
-from ioclake.session import read_table, work_dir
+from ioclake.session import read_table, table_path, work_dir
 from ioclake.sources import logs
 
 
@@ -23,8 +23,15 @@ def scored_as_of(spark: SparkSession, tables_dir: str) -> datetime:
     return latest.astimezone(timezone.utc)
 
 
+def _scored(spark, tables_dir) -> DataFrame:
+    """The scored table with its declared schema, but only the columns that its files have."""
+    stored = spark.read.parquet(table_path(tables_dir, "scored_threats")).columns
+    scored = read_table(spark, tables_dir, "scored_threats")
+    return scored.select(*(c for c in scored.columns if c in stored))
+
+
 def _candidates(spark, tables_dir) -> DataFrame:
-    return bl.block_candidates(read_table(spark, tables_dir, "scored_threats"))
+    return bl.block_candidates(_scored(spark, tables_dir))
 
 
 def block_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,7 +67,7 @@ def structured_rules(spark: SparkSession, tables_dir: str, as_of=None) -> DataFr
 
 def block_report(spark: SparkSession, tables_dir: str, dry_run: bool = False) -> DataFrame:
     """What a block-list update over the scored table covers."""
-    scored = read_table(spark, tables_dir, "scored_threats")
+    scored = _scored(spark, tables_dir)
     if "block_recommended" not in scored.columns:
         return bl.failed_report(spark)
     candidates = bl.block_candidates(scored)
@@ -73,7 +80,7 @@ def blocklist_run(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     """Write every block-list file from the scored table and return the update report."""
     out_dir = out_dir or work_dir(spark, "blocklists")
     as_of = as_of or scored_as_of(spark, tables_dir)
-    return run_blocklists(spark, read_table(spark, tables_dir, "scored_threats"), out_dir, as_of,
+    return run_blocklists(spark, _scored(spark, tables_dir), out_dir, as_of,
                           set_name, dry_run)
 
 

@@ -15,16 +15,15 @@ LANDED_TABLES = ["abuse_pages", "otx_pages", "vt_lookups", "cve_items"]
 def landed_as_of(spark: SparkSession, tables_dir: str) -> datetime:
     """The run time of a batch over a tables folder: the newest landing time of any feed.
 
-    One aggregate value reaches the driver.
+    One aggregate value per feed reaches the driver.
     """
-    times = None
+    found = []
     for name in LANDED_TABLES:
         try:
-            frame = read_table(spark, tables_dir, name).select("fetched_at")
-        except Exception:  # a missing feed does not decide the run time
+            found.append(read_table(spark, tables_dir, name).agg(F.max("fetched_at")).first()[0])
+        except Exception:  # a missing or unreadable feed does not decide the run time
             continue
-        times = frame if times is None else times.unionByName(frame)
-    latest = times.agg(F.max("fetched_at")).first()[0] if times is not None else None
+    latest = max((t for t in found if t is not None), default=None)
     if latest is None:
         return datetime(1970, 1, 1, tzinfo=timezone.utc)
     if latest.tzinfo is None:

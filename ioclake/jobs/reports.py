@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ioclake.functions.ordering import number_top
-from ioclake.functions.times import format_utc, parse_iso_utc
+from ioclake.functions.times import parse_iso_utc, utc_seconds_text
 from ioclake.operators import insights, reports
 from ioclake.session import read_table, table_path
 from ioclake.sources import logs, store
@@ -112,7 +112,7 @@ def recent_runs(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     ledger = read_table(spark, tables_dir, "run_ledger")
     last = ledger.orderBy(F.desc("ledger_seq")).limit(n).select(
         "ledger_seq",
-        format_utc(parse_iso_utc(F.col("run_start")), "yyyy-MM-dd HH:mm").alias("run_time"),
+        F.substring(utc_seconds_text(parse_iso_utc(F.col("run_start"))), 1, 16).alias("run_time"),
         "duration_seconds",
         "status",
     )

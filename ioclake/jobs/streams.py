@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ioclake import schemas
-from ioclake.session import path_exists, table_path, work_dir
+from ioclake.session import is_folder, path_exists, table_path, work_dir
 from ioclake.sources import feeds
 from ioclake.sources.store import read_stored
 from ioclake.streaming import messages as msg
@@ -28,9 +28,13 @@ MESSAGE_TABLE = "feed_messages"
 def message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed raw messages of a tables folder, read as a stream.
 
-    The file source watches the folder and takes only the message table's files.
+    The file source watches a folder: the message table's own, or for a table of
+    one file the tables folder, of which it takes only that file.
     """
-    return file_messages(spark, tables_dir, glob=os.path.basename(table_path(tables_dir, MESSAGE_TABLE)))
+    path = table_path(tables_dir, MESSAGE_TABLE)
+    if is_folder(spark, path):
+        return file_messages(spark, path)
+    return file_messages(spark, tables_dir, glob=os.path.basename(path))
 
 
 def _drain(spark: SparkSession, tables_dir: str, outputs: set[str], out_dir: str | None,

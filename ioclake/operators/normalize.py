@@ -220,8 +220,8 @@ def union_unified(spark: SparkSession, frames: list[DataFrame]) -> DataFrame:
 
 def feed_time_sql(col: str) -> str:
     iso = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?"
-    return f"""(CASE WHEN regexp_full_match({col}, '[0-9]{{1,11}}')
-      THEN timezone('UTC', to_timestamp(CAST({col} AS BIGINT)))
+    return f"""(CASE WHEN regexp_full_match({col}, '[0-9]+')
+      THEN CASE WHEN TRY_CAST({col} AS BIGINT) <= 253402300799 THEN timezone('UTC', to_timestamp(TRY_CAST({col} AS BIGINT))) END
       WHEN regexp_full_match({col}, '{iso}')
       THEN timezone('UTC', TRY_CAST(CASE WHEN regexp_matches({col}, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$')
                                     THEN {col} ELSE {col} || 'Z' END AS TIMESTAMPTZ)) END)"""

@@ -81,7 +81,7 @@ def search_indicators(filtered: DataFrame, pattern: str | None = None,
     """The first ``shown`` matches by score, numbered, each carrying the total match count."""
     matches = filtered
     if pattern is not None:
-        matches = matches.filter(F.col("indicator_value").rlike("(?i)" + pattern))
+        matches = matches.filter(F.col("indicator_value").rlike("(?iu)" + pattern))
     if indicator_type is not None and indicator_type != "all":
         matches = matches.filter(F.col("indicator_type") == indicator_type)
     order = [

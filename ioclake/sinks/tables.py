@@ -41,9 +41,7 @@ def read_run(spark: SparkSession, path: str, run_id: str) -> DataFrame:
 
 
 def snapshot_parquet(spark: SparkSession, rows: DataFrame, path: str, run_id: str) -> DataFrame:
-    """Store a run's rows as its partition and read them back; empty input writes nothing."""
-    if rows.isEmpty():
-        return spark.createDataFrame([], schemas.STORED)
+    """Store a run's rows as its partition and read them back; empty input writes no partition."""
     write_run_partition(rows, path, run_id)
     return read_run(spark, path, run_id)
 
@@ -58,8 +56,6 @@ def snapshot_json(spark: SparkSession, rows: DataFrame, root: str, run_id: str)
     Every line keeps all 14 keys, ``run_id`` included; the folder ``run=<id>``
     is replaced on a rewrite of the same run.
     """
-    if rows.isEmpty():
-        return spark.createDataFrame([], schemas.STORED)
     (
         stored_rows(rows, run_id)
         .withColumn("run", F.col("run_id"))
@@ -70,6 +66,8 @@ def snapshot_json(spark: SparkSession, rows: DataFrame, root: str, run_id: str)
         .partitionBy("run")
         .json(root)
     )
+    if not path_exists(spark, json_run_path(root, run_id)):
+        return spark.createDataFrame([], schemas.STORED)
     return (
         spark.read.schema(schemas.STORED)
         .option("timestampFormat", JSON_TIME_FORMAT)
@@ -79,8 +77,7 @@ def snapshot_json(spark: SparkSession, rows: DataFrame, root: str, run_id: str)
 
 def history_append(spark: SparkSession, rows: DataFrame, history_path: str, run_id: str) -> DataFrame:
     """Add a run to the all-runs history (replacing the run's own rows on retry); read it all back."""
-    if not rows.isEmpty():
-        write_run_partition(rows, history_path, run_id)
+    write_run_partition(rows, history_path, run_id)
     return store.read_stored(spark, history_path)
 
 

@@ -65,9 +65,10 @@ def read_feed(spark: SparkSession, tables_dir: str, name: str) -> Feed:
     for table in FEED_TABLES[name]:
         try:
             df = read_table(spark, tables_dir, table)
-            # Resolve the files and their footers now, so a missing or
-            # mismatched table fails here rather than inside a later job.
+            # Read one row and every file's footer now, so a missing, mismatched
+            # or damaged table fails here rather than inside a later job.
             df.limit(1).collect()
+            df.count()
         except Exception as exc:  # any read failure makes the feed unavailable
             raise FeedUnavailable(f"{table}: {type(exc).__name__}: {str(exc)[:300]}") from exc
         tables[table] = df

@@ -64,6 +64,9 @@ def decoded(messages: DataFrame) -> DataFrame:
 def _typed(name: str) -> Column:
     text = F.col("payload")[name]
     dtype = FLAT_TYPES[name]
+    if isinstance(dtype, T.IntegralType):
+        number = text.try_cast("decimal(38,6)")  # whole numbers may arrive as 95.0
+        return F.when(number == F.floor(number), number.try_cast(dtype))
     return text if isinstance(dtype, T.StringType) else text.try_cast(dtype)
 
 

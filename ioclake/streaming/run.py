@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ioclake import schemas
 from ioclake.sinks.tables import JSON_TIME_FORMAT
 from ioclake.streaming import messages as msg
-from ioclake.streaming.source import DEDUP_WINDOW, stream_source
+from ioclake.streaming.source import stream_source
 
 DEFAULT_BATCH_SIZE = 500
 
@@ -128,11 +128,11 @@ ALL_OUTPUTS = {"store", "alerts", "rejects", "fanout"}
 def start_stream(messages: DataFrame, paths: StreamPaths, sources: list[str] | None = None,
                  run_once: bool = False, batch_size: int = DEFAULT_BATCH_SIZE,
                  live_topic: str = msg.DEFAULT_LIVE_TOPIC, outputs: set[str] | None = None,
-                 dedup_window: str = DEDUP_WINDOW, trigger_interval: str = "30 seconds",
+                 may_repeat: bool = True, trigger_interval: str = "30 seconds",
                  kafka_servers: str | None = None):
     """Start the checkpointed streaming query; with ``run_once`` it stops when drained."""
     wanted = set(outputs or ALL_OUTPUTS)
-    deduped = stream_source(messages, sources, dedup_window)
+    deduped = stream_source(messages, sources, may_repeat)
     writer = (
         deduped.writeStream
         .option("checkpointLocation", paths.checkpoint)
@@ -146,11 +146,12 @@ def start_stream(messages: DataFrame, paths: StreamPaths, sources: list[str] | N
 def stream_threat_run(spark: SparkSession, messages: DataFrame, out_dir: str,
                       sources: list[str] | None = None, run_once: bool = False,
                       batch_size: int = DEFAULT_BATCH_SIZE, live_topic: str = msg.DEFAULT_LIVE_TOPIC,
-                      outputs: set[str] | None = None, kafka_servers: str | None = None):
+                      outputs: set[str] | None = None, kafka_servers: str | None = None,
+                      may_repeat: bool = True):
     """Run the stream into ``out_dir``; with ``run_once`` wait until drained and return its paths."""
     paths = StreamPaths(out_dir)
     query = start_stream(messages, paths, sources, run_once, batch_size, live_topic, outputs,
-                         kafka_servers=kafka_servers)
+                         kafka_servers=kafka_servers, may_repeat=may_repeat)
     if not run_once:
         return query
     query.awaitTermination()

@@ -1,9 +1,10 @@
 """Raw message streams: Kafka topics, or landed message files with the same columns.
 
 Both give ``topic, partition, offset, msg_key, value, msg_time``. A message is
-named by (topic, partition, offset); landed repeats of a message are dropped
-with watermark-bounded state, so the state store holds only the keys of the
-last ``dedup_window`` of event time instead of every key ever seen.
+named by (topic, partition, offset). A broker delivers every offset once per
+checkpoint, so its messages pass as they come. Landed files can hold a message
+twice; their repeats are dropped however late they come, which needs the key of
+every message in the state store (RocksDB keeps it on disk).
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 from ioclake import schemas
 from ioclake.streaming.messages import MESSAGE_KEY, RAW_TOPICS
 
-DEDUP_WINDOW = "30 days"
 # Upper bounds on one micro-batch, so a large backlog drains in bounded batches.
 FILES_PER_TRIGGER = 64
 OFFSETS_PER_TRIGGER = 5_000_000
@@ -49,10 +49,11 @@ def kafka_messages(spark: SparkSession, bootstrap_servers: str, sources: list[st
 
 
 def stream_source(messages: DataFrame, sources: list[str] | None = None,
-                  dedup_window: str = DEDUP_WINDOW) -> DataFrame:
-    """Messages of the raw topics, each (topic, partition, offset) once."""
+                  may_repeat: bool = True) -> DataFrame:
+    """Messages of the raw topics, each (topic, partition, offset) once.
+
+    With ``may_repeat`` off, for messages from a broker, nothing is compared.
+    """
     topics = [RAW_TOPICS[s] for s in (sources or list(RAW_TOPICS))]
     raw = messages.filter(F.col("topic").isin(*topics))
-    if raw.isStreaming:
-        return raw.withWatermark("msg_time", dedup_window).dropDuplicatesWithinWatermark(MESSAGE_KEY)
-    return raw.dropDuplicates(MESSAGE_KEY)
+    return raw.dropDuplicates(MESSAGE_KEY) if may_repeat else raw

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ioclake.functions.ordering import number_rows
 from ioclake.functions.text import indicator_kind, strip_edges
-from ioclake.functions.times import format_utc, parse_feed_time, parse_iso_utc
+from ioclake.functions.times import parse_feed_time, parse_iso_utc, utc_seconds_text
 
 
 def test_feed_times(spark):
@@ -29,11 +29,11 @@ def test_iso_only_rejects_epoch(spark):
     assert df.select(parse_iso_utc(F.col("t"))).first()[0] is None
 
 
-def test_format_utc_ignores_session_zone(spark):
+def test_utc_text_ignores_session_zone(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
         df = spark.createDataFrame([("2031-03-09T23:30:00Z",)], "t string")
-        assert df.select(format_utc(parse_iso_utc(F.col("t")), "yyyy-MM-dd HH:mm")).first()[0] == \
+        assert df.select(F.substring(utc_seconds_text(parse_iso_utc(F.col("t"))), 1, 16)).first()[0] == \
             "2031-03-09 23:30"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
