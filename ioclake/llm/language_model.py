@@ -164,7 +164,8 @@ def _fit_network(texts: DataFrame, model: LanguageModel, first_docs: int) -> Lan
     some = texts.where(F.pmod(F.xxhash64(text), F.lit(every)) == 0).limit(2 * first_docs).select(as_slots(text).alias("slots"))
     first = sorted((np.array(s, np.int64) for s in some.where(F.size("slots") <= 20_000).toPandas()["slots"]), key=lambda s: (len(s), s.tobytes()))
     network = RecurrentModel(flat=model.flat)
-    for rate in (0.01, 0.005):
+    passes = min(10, max(1, 1_000_000 // max(sum(map(len, first)), 1)))  # few tokens are read more often
+    for rate in (*[0.01] * passes, 0.005):
         network.learn(first, start, rate)
     flat = network.flat()
 

@@ -87,7 +87,8 @@ def near_links(prints: DataFrame) -> DataFrame:
     one-bit changes, and those that meet there (65 at most) differ in 2 bits or
     fewer and are linked in a chain. Links then connect what all pairs would.
     """
-    cells = prints.select("fingerprint", F.explode(_grid_neighbours(_grid_cell(F.col("fingerprint")))).alias("cell"))
+    spread = prints.select("fingerprint").repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    cells = spread.select("fingerprint", F.explode(_grid_neighbours(_grid_cell(F.col("fingerprint")))).alias("cell"))
     shared = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = written(cells.join(shared, "cell"), "fingerprint-cells")
 
