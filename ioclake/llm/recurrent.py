@@ -14,23 +14,26 @@ WIDTH = 16
 CLASSES = 64
 PLACES = 32
 WINDOW = 32
+#: The last column of the output weights is their bias.
 SHAPES = {
-    "enter": (CLASSES * PLACES, 3 * WIDTH), "stay": (WIDTH, 3 * WIDTH), "to_class": (WIDTH, CLASSES), "class_bias": (CLASSES,),
-    "to_place": (CLASSES, PLACES, WIDTH), "place_bias": (CLASSES, PLACES),
+    "enter": (CLASSES * PLACES, 3 * WIDTH), "stay": (WIDTH, 3 * WIDTH),
+    "to_class": (CLASSES, WIDTH + 1), "to_place": (CLASSES, PLACES, WIDTH + 1),
 }
+#: Outputs computed at once, few enough for a core's cache.
+TOGETHER = 1024
 
 
-def _softmax(x: np.ndarray, taken: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Row by row, the log probability of the taken column; with ``learn``, x becomes its gradient."""
-    rows = np.arange(len(x))
-    x -= x.max(1, keepdims=True)
-    chosen = x[rows, taken]
+def _softmax(x: np.ndarray, taken: np.ndarray | int, learn: bool) -> np.ndarray:
+    """Column by column, the log probability of the taken row; with ``learn``, x becomes its gradient."""
+    x -= x.max(0)
+    columns = np.arange(x.shape[1])
+    chosen = x[taken, columns]
     np.exp(x, out=x)
-    total = x.sum(1)
+    total = x.sum(0)
     if learn:
-        x *= (-1 / total)[:, None]
-        x[rows, taken] += 1
-    return chosen - np.log(total), x
+        x *= -1 / total
+        x[taken, columns] += 1
+    return chosen - np.log(total)
 
 
 def _joined(documents: list[np.ndarray], start: int) -> tuple[np.ndarray, np.ndarray]:
@@ -48,8 +51,8 @@ class RecurrentModel:
         self.weights = {k: random.normal(0, 0.1, s).astype(np.float32) for k, s in SHAPES.items()}
         if slot_counts is not None:
             counts = slot_counts.reshape(CLASSES, PLACES) + 0.01
-            self.weights["class_bias"] = np.log(counts.sum(1) / counts.sum()).astype(np.float32)
-            self.weights["place_bias"] = np.log(counts / counts.sum(1, keepdims=True)).astype(np.float32)
+            self.weights["to_class"][:, -1] = np.log(counts.sum(1) / counts.sum())
+            self.weights["to_place"][:, :, -1] = np.log(counts / counts.sum(1, keepdims=True))
         if flat is not None:
             parts = np.split(flat.astype(np.float32), np.cumsum([np.prod(s) for s in SHAPES.values()])[:-1])
             self.weights = {k: part.reshape(s) for (k, s), part in zip(SHAPES.items(), parts)}
@@ -66,26 +69,33 @@ class RecurrentModel:
 
     def _outputs(self, states: np.ndarray, slots: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray | None, dict]:
         """Natural log probability of each slot after its state; with ``learn``, also the gradients."""
-        w = self.weights
-        kinds, places = np.divmod(slots, PLACES)
-        chance, miss = _softmax(states @ w["to_class"] + w["class_bias"], kinds, learn)
-        gradient, back = {}, None
-        if learn:
-            back = miss @ w["to_class"].T
-            gradient = {"to_class": states.T @ miss, "class_bias": miss.sum(0)}
-            gradient |= {k: np.zeros(SHAPES[k], np.float32) for k in ("to_place", "place_bias")}
-        order = np.argsort(kinds, kind="stable")
-        ends = np.searchsorted(kinds[order], np.arange(CLASSES + 1))
-        for kind in np.flatnonzero(np.diff(ends)):
-            some = order[ends[kind] : ends[kind + 1]]
-            here, miss = _softmax(states[some] @ w["to_place"][kind].T + w["place_bias"][kind], places[some], learn)
-            chance[some] += here
-            if learn:
-                back[some] += miss @ w["to_place"][kind]
-                gradient["to_place"][kind], gradient["place_bias"][kind] = miss.T @ states[some], miss.sum(0)
-        return chance, back, gradient
-
-    def score(self, documents: list[np.ndarray], start: int, together: int = 512) -> np.ndarray:
+        order = np.argsort(slots.astype(np.int16), kind="stable")
+        kinds, places = np.divmod(slots[order], PLACES)
+        seen = np.ones((WIDTH + 1, len(slots)), states.dtype)
+        seen[:-1] = states[order].T
+        sorted_chance, back = np.empty(len(slots), seen.dtype), np.empty((WIDTH, len(slots)), seen.dtype)
+        gradient = {k: np.zeros(SHAPES[k], np.float32) for k in ("to_class", "to_place")}
+        to_class = self.weights["to_class"]
+        ends = np.searchsorted(kinds, np.arange(CLASSES + 1)).tolist()
+        for kind, to_place in enumerate(self.weights["to_place"]):
+            for first in range(ends[kind], ends[kind + 1], TOGETHER):
+                some = slice(first, min(first + TOGETHER, ends[kind + 1]))
+                state = seen[:, some]
+                of_class, of_place = to_class @ state, to_place @ state
+                sorted_chance[some] = _softmax(of_class, kind, learn) + _softmax(of_place, places[some], learn)
+                if learn:
+                    back[:, some] = to_class[:, :-1].T @ of_class + to_place[:, :-1].T @ of_place
+                    gradient["to_class"] += of_class @ state.T
+                    gradient["to_place"][kind] += of_place @ state.T
+        chance = np.empty_like(sorted_chance)
+        chance[order] = sorted_chance
+        if not learn:
+            return chance, None, {}
+        to_states = np.empty_like(states)
+        to_states[order] = back.T
+        return chance, to_states, gradient
+
+    def score(self, documents: list[np.ndarray], start: int, together: int = 1024) -> np.ndarray:
         """Natural log probability of each whole document, a sequence of slots.
 
         Documents run side by side, longest first, in windows; each one's state
@@ -145,21 +155,26 @@ class RecurrentModel:
                 inside.append(parts)
             _, back, gradient = self._outputs(np.concatenate(states[1:]), np.concatenate(slots), True)
             ends = np.cumsum([len(s) for s in slots])
-            later, stay, entering = np.zeros((0, WIDTH), np.float32), np.zeros(SHAPES["stay"], np.float32), []
+            later, to_kept, entering = np.zeros((0, WIDTH), np.float32), [], []
             for t in range(len(slots) - 1, -1, -1):
                 d = back[ends[t] - len(slots[t]) : ends[t]]
                 d[: len(later)] += later
                 (keep, reset, fresh, kept), old = inside[t], states[t][: len(slots[t])]
-                d_fresh = d * (1 - keep) * (1 - fresh * fresh)
-                d_kept = np.concatenate([d * (old - fresh) * keep * (1 - keep), d_fresh * kept * reset * (1 - reset), d_fresh * reset], 1)
-                entering.append(np.concatenate([d_kept[:, : 2 * WIDTH], d_fresh], 1))
-                stay += old.T @ d_kept
-                later = d * keep + d_kept @ self.weights["stay"].T
+                moved = d * keep
+                d_fresh = (d - moved) * (1 - fresh * fresh)
+                d_reset = d_fresh * reset
+                into = np.concatenate([(moved - moved * keep) * (old - fresh), d_reset * kept * (1 - reset), d_fresh], 1)
+                entering.append(into)
+                d_kept = into.copy()
+                d_kept[:, 2 * WIDTH :] = d_reset
+                to_kept.append(d_kept)
+                later = moved + d_kept @ self.weights["stay"].T
+            olds = np.concatenate([states[t][: len(slots[t])] for t in range(len(slots) - 1, -1, -1)])
+            gradient["stay"] = olds.T @ np.concatenate(to_kept)
             entered = np.concatenate(before[::-1])
-            order = np.argsort(entered, kind="stable")
+            order = np.argsort(entered.astype(np.int16), kind="stable")
             kinds, firsts = np.unique(entered[order], return_index=True)
             gradient["enter"] = np.zeros(SHAPES["enter"], np.float32)
             gradient["enter"][kinds] = np.add.reduceat(np.concatenate(entering)[order], firsts)
-            gradient["stay"] = stay
             yield {k: x / ends[-1] for k, x in gradient.items()}, states[-1]
             state = states[-1]

@@ -99,7 +99,7 @@ def test_network_gradient_matches_differences():
     model = RecurrentModel(flat=random.normal(0, 0.3, RecurrentModel().flat().size))
     model.weights = {k: w.astype(float) for k, w in model.weights.items()}
     gradient, _ = next(model._windows(text, group, np.zeros((1, SHAPES["stay"][0]))))
-    for name, at in (("stay", (3, 5)), ("stay", (2, 40)), ("enter", (int(text[2]), 20)), ("to_class", (1, int(text[4]) // 32))):
+    for name, at in (("stay", (3, 5)), ("stay", (2, 40)), ("enter", (int(text[2]), 20)), ("to_class", (int(text[4]) // 32, 1))):
         values = []
         for change in (1e-4, -1e-4):
             model.weights[name][at] += change
