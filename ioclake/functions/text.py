@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,6 +48,11 @@ def strip_edges(value: Column) -> Column:
     return F.regexp_replace(value, EDGE_WHITESPACE, "")
 
 
+def same_case(value: Column) -> Column:
+    """The value without white space at its edges and with A-Z in lower case, to compare indicators."""
+    return F.translate(strip_edges(value), ascii_uppercase, ascii_lowercase)
+
+
 def indicator_kind(value: Column) -> Column:
     """Class an already stripped value as "ip", "domain" or "other" from its shape alone."""
     return (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ioclake.functions.times import iso_utc_text
 from ioclake.operators import blocklists as bl
 from ioclake.operators.normalize import as_of_column
-from ioclake.plans.blocklists import blocklist_run as run_blocklists
+from ioclake.plans import blocklists as plans
 from ioclake.session import read_table, table_path, work_dir
 from ioclake.sources import logs
 
@@ -39,40 +39,61 @@ def block_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _candidates(spark, tables_dir)
 
 
-def ip_blocklist(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct IPs to block in text order."""
-    return bl.ip_blocklist(_candidates(spark, tables_dir))
+def _target(spark: SparkSession, tables_dir: str, out_dir: str | None, as_of) -> tuple:
+    """Where a job writes its file, and the time that the file states."""
+    return out_dir or work_dir(spark, "blocklists"), as_of or scored_as_of(spark, tables_dir)
 
 
-def domain_blocklist(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct domains to block in text order."""
-    return bl.domain_blocklist(_candidates(spark, tables_dir))
+def ip_blocklist(spark: SparkSession, tables_dir: str, out_dir: str | None = None, as_of=None) -> DataFrame:
+    """Write the list of distinct IPs to block, in text order; return its rows."""
+    ips = bl.ip_blocklist(_candidates(spark, tables_dir))
+    plans.write_ip_list(spark, ips, ips.count(), *_target(spark, tables_dir, out_dir, as_of))
+    return ips
 
 
-def ipset_rules(spark: SparkSession, tables_dir: str, set_name: str = bl.DEFAULT_SET_NAME) -> DataFrame:
-    """Command lines of the ipset firewall script."""
-    return bl.ipset_rules(spark, ip_blocklist(spark, tables_dir), set_name)
+def domain_blocklist(spark: SparkSession, tables_dir: str, out_dir: str | None = None, as_of=None) -> DataFrame:
+    """Write the list of distinct domains to block, in text order; return its rows."""
+    domains = bl.domain_blocklist(_candidates(spark, tables_dir))
+    plans.write_domain_list(spark, domains, domains.count(), *_target(spark, tables_dir, out_dir, as_of))
+    return domains
 
 
-def hosts_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hosts-file sinkhole lines for every blocked domain."""
-    return bl.hosts_rules(domain_blocklist(spark, tables_dir))
+def ipset_rules(spark: SparkSession, tables_dir: str, set_name: str = bl.DEFAULT_SET_NAME,
+                out_dir: str | None = None, as_of=None) -> DataFrame:
+    """Write the ipset firewall script; return its command lines."""
+    commands = bl.ipset_rules(spark, bl.ip_blocklist(_candidates(spark, tables_dir)), set_name)
+    plans.write_ipset_script(spark, commands, *_target(spark, tables_dir, out_dir, as_of))
+    return commands
 
 
-def structured_rules(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """One structured block rule per flagged row."""
-    as_of = as_of or scored_as_of(spark, tables_dir)
-    return bl.structured_rules(_candidates(spark, tables_dir), as_of_column(as_of))
+def hosts_rules(spark: SparkSession, tables_dir: str, out_dir: str | None = None, as_of=None) -> DataFrame:
+    """Write the hosts file that sinks every blocked domain; return its lines."""
+    lines = bl.hosts_rules(bl.domain_blocklist(_candidates(spark, tables_dir)))
+    plans.write_hosts_file(spark, lines, *_target(spark, tables_dir, out_dir, as_of))
+    return lines
+
+
+def structured_rules(spark: SparkSession, tables_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
+    """Write the rules document, one block rule per flagged row; return the rules."""
+    out_dir, as_of = _target(spark, tables_dir, out_dir, as_of)
+    candidates = _candidates(spark, tables_dir)
+    rules = bl.structured_rules(candidates, as_of_column(as_of))
+    distinct = lambda kind: F.count_distinct(F.when(F.col("kind") == kind, F.col("value")))
+    n_ips, n_domains, total = candidates.agg(distinct("ip"), distinct("domain"), F.count(F.lit(1))).first()
+    plans.write_rules(spark, rules, n_ips, n_domains, total, out_dir, as_of)
+    return rules
 
 
-def block_report(spark: SparkSession, tables_dir: str, dry_run: bool = False) -> DataFrame:
-    """What a block-list update over the scored table covers."""
+def block_report(spark: SparkSession, tables_dir: str, dry_run: bool = False, out_dir: str | None = None) -> DataFrame:
+    """Write and return what a block-list update over the scored table covers; a dry run writes nothing."""
     scored = _scored(spark, tables_dir)
     if "block_recommended" not in scored.columns:
         return bl.failed_report(spark)
     candidates = bl.block_candidates(scored)
-    return bl.block_report(candidates, bl.ip_blocklist(candidates), bl.domain_blocklist(candidates),
-                           dry_run)
+    report = bl.block_report(candidates, bl.ip_blocklist(candidates), bl.domain_blocklist(candidates), dry_run)
+    if not dry_run:
+        plans.write_report(report, out_dir or work_dir(spark, "blocklists"))
+    return report
 
 
 def blocklist_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None, as_of=None,
@@ -80,15 +101,16 @@ def blocklist_run(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     """Write every block-list file from the scored table and return the update report."""
     out_dir = out_dir or work_dir(spark, "blocklists")
     as_of = as_of or scored_as_of(spark, tables_dir)
-    return run_blocklists(spark, _scored(spark, tables_dir), out_dir, as_of,
-                          set_name, dry_run)
+    return plans.blocklist_run(spark, _scored(spark, tables_dir), out_dir, as_of, set_name, dry_run)
 
 
 def enforcement_plan(spark: SparkSession, tables_dir: str, as_of=None,
                      apply_log: str | None = None) -> DataFrame:
     """Dry-run the rules: action counts and previews, appended to the apply log."""
     as_of = as_of or scored_as_of(spark, tables_dir)
-    plan = bl.enforcement_plan(structured_rules(spark, tables_dir, as_of), as_of_column(as_of)).cache()
+    plan = bl.enforcement_plan(
+        bl.structured_rules(_candidates(spark, tables_dir), as_of_column(as_of)), as_of_column(as_of)
+    ).cache()
     log_path = apply_log or work_dir(spark, "apply-log")
     bl.apply_log_line(plan).write.mode("append").text(log_path)
     return plan

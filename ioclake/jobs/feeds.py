@@ -200,3 +200,8 @@ def watchlist_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.watchlist_coverage(
         read_table(spark, tables_dir, "vt_lookups"), read_table(spark, tables_dir, "watchlist")
     )
+
+
+def vendor_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vendor: affected products and current vulnerabilities, to decide what to patch first."""
+    return insights.vendor_exposure(read_table(spark, tables_dir, "cve_items"))

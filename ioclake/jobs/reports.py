@@ -132,3 +132,13 @@ def indicator_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def severity_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed and run: severity mix and mean score, and their change since the previous run."""
     return insights.severity_drift(stored_scan(spark, tables_dir))
+
+
+def corroborated_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Indicators that two or more feeds report, with their range of severities."""
+    return insights.corroborated_indicators(stored_scan(spark, tables_dir))
+
+
+def unblocked_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """IPs and domains that raised alerts but stand on no current block list."""
+    return logs.unblocked_alerts(read_table(spark, tables_dir, "log_lines"))

@@ -1,9 +1,8 @@
 """Storage jobs over a tables folder: snapshot, JSON copy, history, scored table, ledger, batch run.
 
 The tables folder is read-only input, so each job writes below a fresh folder
-in the session's shared checkpoint folder unless a target is given. Jobs that
-extend an existing table (history, ledger) first lay out a writable copy of the
-folder's table there.
+in the session's shared checkpoint folder unless a target is given. Only the
+run ledger, a small table, is copied there to be appended to.
 """
 
 from __future__ import annotations
@@ -47,19 +46,20 @@ def snapshot_json(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return tables.snapshot_json(spark, dedup_indicators(spark, tables_dir, as_of=as_of), path, run_id)
 
 
-def writable_history(spark: SparkSession, tables_dir: str, history_path: str | None = None) -> str:
-    """A run-partitioned copy of the folder's threat history to append to."""
-    history_path = history_path or work_dir(spark, "history")
-    tables.seed_history(spark, read_table(spark, tables_dir, "threat_history"), history_path)
-    return history_path
-
-
 def history_append(spark: SparkSession, tables_dir: str, history_path: str | None = None,
                    as_of=None, run_id: str | None = None) -> DataFrame:
-    """Add the run to the all-runs history and return the history after the run."""
+    """Add the run to the all-runs history and return the history after the run.
+
+    Without a history to extend, only the run is written, and the folder's own
+    history is read beside it.
+    """
     as_of, run_id = _run(spark, tables_dir, as_of, run_id)
-    path = history_path or writable_history(spark, tables_dir)
-    return tables.history_append(spark, dedup_indicators(spark, tables_dir, as_of=as_of), path, run_id)
+    rows = dedup_indicators(spark, tables_dir, as_of=as_of)
+    if history_path:
+        return tables.history_append(spark, rows, history_path, run_id)
+    added = tables.snapshot_parquet(spark, rows, work_dir(spark, "history"), run_id)
+    earlier = read_table(spark, tables_dir, "threat_history")
+    return earlier.filter(~F.col("run_id").eqNullSafe(run_id)).unionByName(added)
 
 
 def scored_sink(spark: SparkSession, tables_dir: str, scored_path: str | None = None) -> DataFrame:
@@ -81,15 +81,19 @@ def recent_ledger(ledger: DataFrame, n: int = 30) -> DataFrame:
 
 
 def run_ledger_append(spark: SparkSession, tables_dir: str, ledger_path: str | None = None,
-                      as_of=None, sources: list[str] | None = None) -> DataFrame:
-    """Record this run's summary in the ledger; return the thirty most recent entries."""
-    started = datetime.now(timezone.utc)
+                      as_of=None, sources: list[str] | None = None, run_start: datetime | None = None,
+                      run_end: datetime | None = None, status: str = "success") -> DataFrame:
+    """Record a run's summary in the ledger; return the thirty most recent entries.
+
+    ``run_start`` and ``run_end`` default to the time that the summary takes.
+    """
+    started = run_start or datetime.now(timezone.utc)
     as_of, _ = _run(spark, tables_dir, as_of)
     sources = sources or ALL_FEEDS
     unified, errors = unified_feeds(spark, tables_dir, sources, as_of)
     stats = stats_entry(reports.threat_stats(dedup.dedup_indicators(unified)).collect())
     path = ledger_path or writable_ledger(spark, tables_dir)
-    entry = ledger_entry("success", started, datetime.now(timezone.utc), sources, errors, stats)
+    entry = ledger_entry(status, started, run_end or datetime.now(timezone.utc), sources, errors, stats)
     return recent_ledger(tables.append_ledger(spark, path, entry))
 
 
@@ -105,8 +109,6 @@ def batch_threat_run(spark: SparkSession, tables_dir: str, out_dir: str | None =
     as_of, run_id = _run(spark, tables_dir, as_of, run_id)
     root = out_dir or work_dir(spark, "batch")
     paths = BatchPaths(root, models=models_dir or session_model_dir(spark, tables_dir))
-    if not path_exists(spark, paths.history):
-        writable_history(spark, tables_dir, paths.history)
     if not path_exists(spark, paths.ledger):
         writable_ledger(spark, tables_dir, paths.ledger)
     return run_batch(spark, tables_dir, paths, as_of, run_id, sources, run_ml, update_firewall)

@@ -18,7 +18,7 @@ from ioclake.session import is_folder, path_exists, table_path, work_dir
 from ioclake.sources import feeds
 from ioclake.sources.store import read_stored
 from ioclake.streaming import messages as msg
-from ioclake.streaming.publish import feed_messages
+from ioclake.streaming.publish import feed_messages, publish_to_folders
 from ioclake.streaming.run import DEFAULT_BATCH_SIZE, StreamPaths, stream_threat_run as run_stream
 from ioclake.streaming.source import file_messages
 
@@ -115,8 +115,9 @@ def stream_threat_run(spark: SparkSession, tables_dir: str, out_dir: str | None
     return read_stored(spark, paths.history)
 
 
-def stream_publish(spark: SparkSession, tables_dir: str, key_columns: dict[str, str] | None = None) -> DataFrame:
-    """Raw topic messages of every feed's flat rows (optionally keyed by a column)."""
+def stream_publish(spark: SparkSession, tables_dir: str, key_columns: dict[str, str] | None = None,
+                   out_dir: str | None = None) -> DataFrame:
+    """Publish every feed's flat rows (optionally keyed by a column) to a folder per raw topic."""
     key_columns = key_columns or {}
     frames = []
     for name in feeds.ALL_FEEDS:
@@ -125,7 +126,7 @@ def stream_publish(spark: SparkSession, tables_dir: str, key_columns: dict[str,
     result = frames[0]
     for frame in frames[1:]:
         result = result.unionByName(frame)
-    return result
+    return publish_to_folders(result, out_dir or work_dir(spark, "topics"))
 
 
 # ------------------------------------------------------------ reference SQL

@@ -74,15 +74,13 @@ def fit(training: DataFrame, weights: DataFrame, seed: int = feat.SEED,
     """Fit the forest on weighted training rows.
 
     The rows are hash-partitioned on their row key into one partition per
-    ``ROWS_PER_TASK`` rows (at most one per task slot) before caching: large
-    tables use every core on every tree pass, small ones avoid per-task
-    overhead, and the partitioning (hence the bootstrap samples) does not
-    depend on how the input was laid out.
+    ``ROWS_PER_TASK`` rows and sorted there before caching, so the bootstrap
+    samples depend neither on the cluster nor on how the input was laid out.
     """
-    spark = training.sparkSession
-    n = training.count()
-    parts = max(1, min(spark.sparkContext.defaultParallelism, math.ceil(n / ROWS_PER_TASK)))
-    spread = training.repartition(parts, "row_key") if "row_key" in training.columns else training
+    parts = max(1, math.ceil(training.count() / ROWS_PER_TASK))
+    spread = training
+    if "row_key" in training.columns:
+        spread = training.repartition(parts, "row_key").sortWithinPartitions("row_key")
     rows = _with_class(feat.with_weights(spread, weights)).select(
         "label_class", "weight", *feat.MODEL_INPUTS
     ).cache()

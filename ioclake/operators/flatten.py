@@ -201,8 +201,8 @@ def nvd_cwe(cve: Column) -> Column:
     return F.coalesce(F.array_join(values, ", "), F.lit(""))
 
 
-def nvd_products(cve: Column) -> Column:
-    """The first three vulnerable product criteria joined with " | "."""
+def vulnerable_products(cve: Column) -> Column:
+    """The criteria of all vulnerable products of a record, in order."""
     matches = F.flatten(
         F.transform(
             F.coalesce(cve.configurations, F.array()),
@@ -212,7 +212,12 @@ def nvd_products(cve: Column) -> Column:
         )
     )
     vulnerable = F.filter(matches, lambda m: (m.vulnerable == F.lit(True)) & m.criteria.isNotNull())
-    first = F.transform(F.slice(vulnerable, 1, PRODUCTS_KEPT), lambda m: m.criteria)
+    return F.transform(vulnerable, lambda m: m.criteria)
+
+
+def nvd_products(cve: Column) -> Column:
+    """The first three vulnerable product criteria joined with " | "."""
+    first = F.slice(vulnerable_products(cve), 1, PRODUCTS_KEPT)
     return F.coalesce(F.array_join(first, " | "), F.lit(""))
 
 

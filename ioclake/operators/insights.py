@@ -7,6 +7,9 @@
   indicators in them are, and how many indicator times could not be read.
 * ``watchlist_coverage``: per watchlist type, how many watched entries the
   verdict lookups answered.
+* ``corroborated_indicators``: indicators that several feeds report, and how
+  far the feeds agree on their severity.
+* ``vendor_exposure``: per vendor, its current vulnerabilities and products.
 
 All are aggregations with partial (map-side) combine; the per-run window in
 ``severity_drift`` runs over the already aggregated (feed, run) rows.
@@ -17,9 +20,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ioclake.functions.scores import no_nan, round_half_even
-from ioclake.operators.flatten import watchlist_pairs
-from ioclake.operators.normalize import UNION_FEEDS_SQL
+from ioclake.functions.scores import SEVERITIES, no_nan, round_half_even
+from ioclake.functions.text import same_case, strip_edges
+from ioclake.functions.times import parse_iso_utc
+from ioclake.operators.flatten import nvd_label, nvd_metric, nvd_score, vulnerable_products, watchlist_pairs
+from ioclake.operators.normalize import NORMALIZE_NVD_SQL, UNION_FEEDS_SQL, nvd_severity
 
 
 def indicator_history(history: DataFrame) -> DataFrame:
@@ -90,6 +95,69 @@ def watchlist_coverage(lookups: DataFrame, watchlist: DataFrame) -> DataFrame:
     )
 
 
+def corroborated_indicators(history: DataFrame) -> DataFrame:
+    """Indicators that two or more feeds report: feeds, runs, top score and range of severities.
+
+    Values are compared without white space at their edges and, but for URLs,
+    without regard to ASCII case.
+    """
+    value = F.col("indicator_value")
+    indicator = F.when(F.col("indicator_type") == "url", strip_edges(value)).otherwise(same_case(value))
+    levels = F.array(*map(F.lit, SEVERITIES))
+    level = F.nullif(F.array_position(levels, F.col("severity")), F.lit(0)).cast("int")
+    found = (
+        history.withColumn("indicator", indicator).filter(F.col("indicator") != "")
+        .groupBy("indicator").agg(
+            F.array_sort(F.collect_set("source")).alias("sources"),
+            F.count_distinct("run_id").alias("runs"),
+            F.max(no_nan(F.col("severity_score"))).alias("max_score"),
+            F.min(level).alias("lowest"), F.max(level).alias("highest"),
+            F.min("run_id").alias("first_run"), F.max("run_id").alias("last_run"),
+        )
+    )
+    return found.filter(F.size("sources") > 1).select(
+        "indicator", "sources", "runs", "max_score",
+        F.get(levels, F.col("lowest") - 1).alias("lowest_severity"),
+        F.get(levels, F.col("highest") - 1).alias("highest_severity"), "first_run", "last_run",
+    )
+
+
+def vendor_exposure(items: DataFrame) -> DataFrame:
+    """Per vendor: affected products, current vulnerabilities, critical and high ones, top score.
+
+    The latest landed version of each vulnerability counts. Vendor and product
+    are the fourth and fifth field of a product criterion.
+    """
+    newest = Window.partitionBy("cve.id").orderBy(
+        F.desc_nulls_last(parse_iso_utc(F.col("cve.lastModified"))), F.desc("ingest_seq")
+    )
+    current = (
+        items.filter(F.col("cve.id").isNotNull())
+        .withColumn("version", F.row_number().over(newest)).filter("version = 1")
+    )
+    criteria = F.filter(vulnerable_products(F.col("cve")), lambda c: c.startswith("cpe:2.3:"))
+    fields = F.transform(criteria, lambda c: F.split(c, r"(?<!\\):"))
+    products = F.array_distinct(F.transform(
+        fields, lambda f: F.struct(F.get(f, F.lit(3)).alias("vendor"), F.get(f, F.lit(4)).alias("product"))
+    ))
+    named = F.filter(products, lambda p: (p.vendor != "") & (p.product != ""))
+    score = round_half_even(no_nan(nvd_score(F.col("metric")).cast("double")), 2)
+    affected = (
+        current.select(nvd_metric(F.col("cve")).alias("metric"), named.alias("products"))
+        .select(nvd_severity(nvd_label(F.col("metric")), score).alias("severity"), score.alias("score"),
+                "products", F.posexplode("products").alias("place", "affected"))
+    )
+    # A vulnerability counts once for a vendor: with the first of its products.
+    first = F.array_position("products.vendor", F.col("affected.vendor")) == F.col("place") + 1
+    return affected.withColumn("first", first).groupBy(F.col("affected.vendor").alias("vendor")).agg(
+        F.count_distinct("affected.product").alias("products"),
+        F.count_if("first").alias("cves"),
+        F.count_if(F.col("first") & (F.col("severity") == "critical")).alias("critical"),
+        F.count_if(F.col("first") & (F.col("severity") == "high")).alias("high"),
+        F.max("score").alias("max_score"),
+    )
+
+
 # ------------------------------------------------------------ reference SQL
 # The reports stated in SQL (DuckDB dialect), used by the tests as an
 # independent statement of each result.
@@ -141,3 +209,38 @@ SELECT e.indicator_type, count(*) AS entries, count(a.answers) AS answered,
        count(*) FILTER (WHERE a.answers IS NULL) AS missed, coalesce(sum(a.answers), 0) AS answers
 FROM entries e LEFT JOIN answers a ON e.indicator = a.indicator GROUP BY e.indicator_type
 """
+
+_EDGES_SQL = r"regexp_replace({}, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g')"
+_LOWER_SQL = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+CORROBORATED_INDICATORS_SQL = f"""
+WITH h AS (
+  SELECT *, CASE WHEN indicator_type = 'url' THEN {_EDGES_SQL.format('indicator_value')}
+                 ELSE {_LOWER_SQL.format(_EDGES_SQL.format('indicator_value'))} END AS indicator,
+         nullif(list_position(['info', 'low', 'medium', 'high', 'critical'], severity), 0) AS level
+  FROM threat_history)
+SELECT indicator, list_sort(list(DISTINCT source) FILTER (WHERE source IS NOT NULL)) AS sources,
+       count(DISTINCT run_id) AS runs, max({_SCORE}) AS max_score,
+       ['info', 'low', 'medium', 'high', 'critical'][min(level)] AS lowest_severity,
+       ['info', 'low', 'medium', 'high', 'critical'][max(level)] AS highest_severity,
+       min(run_id) AS first_run, max(run_id) AS last_run
+FROM h WHERE indicator <> '' GROUP BY indicator HAVING count(DISTINCT source) > 1
+"""
+
+VENDOR_EXPOSURE_SQL = rf"""
+WITH latest AS (
+  SELECT ingest_seq, severity, severity_score FROM ({NORMALIZE_NVD_SQL}) WHERE indicator_value IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY indicator_value ORDER BY last_seen DESC NULLS LAST, ingest_seq DESC) = 1),
+configs AS (SELECT ingest_seq, cve.id AS id, unnest(cve.configurations) AS c FROM cve_items),
+nodes AS (SELECT ingest_seq, id, unnest(c.nodes) AS n FROM configs),
+matches AS (SELECT ingest_seq, id, unnest(n.cpeMatch) AS m FROM nodes),
+fields AS (
+  SELECT ingest_seq, id, string_split(replace(m.criteria, '\:', chr(1)), ':') AS f
+  FROM matches WHERE m.vulnerable AND starts_with(m.criteria, 'cpe:2.3:')),
+affected AS (SELECT id, f[4] AS vendor, f[5] AS product, severity, severity_score AS score
+             FROM fields JOIN latest USING (ingest_seq) WHERE f[4] <> '' AND f[5] <> '')
+SELECT replace(vendor, chr(1), '\:') AS vendor, count(DISTINCT product) AS products, count(DISTINCT id) AS cves,
+       count(DISTINCT id) FILTER (WHERE severity = 'critical') AS critical,
+       count(DISTINCT id) FILTER (WHERE severity = 'high') AS high, max(score) AS max_score
+FROM affected GROUP BY 1
+"""

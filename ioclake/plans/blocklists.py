@@ -7,6 +7,7 @@ folder of ordered text part files (see ``sinks.text``).
 
 from __future__ import annotations
 
+import json
 import logging
 import os
 
@@ -34,6 +35,55 @@ def _stamp(spark: SparkSession, as_of) -> str:
     return spark.range(1).select(iso_utc_text(as_of_column(as_of))).first()[0]
 
 
+def write_ip_list(spark: SparkSession, ips: DataFrame, total: int, out_dir: str, as_of,
+                  single_file: bool = False) -> None:
+    """The IP list, one address a line under a heading."""
+    heading = [f"# Threat block list, as of {_stamp(spark, as_of)}", f"# Total: {total} IPs", ""]
+    body = ips.select("line", F.col("ip").alias("text"))
+    write_lines(spark, heading, body, [], os.path.join(out_dir, IP_FILE), single_file)
+
+
+def write_domain_list(spark: SparkSession, domains: DataFrame, total: int, out_dir: str, as_of,
+                      single_file: bool = False) -> None:
+    """The domain list, one domain a line under a heading."""
+    heading = [f"# Threat domain block list, as of {_stamp(spark, as_of)}", f"# Total: {total} domains", ""]
+    body = domains.select("line", F.col("domain").alias("text"))
+    write_lines(spark, heading, body, [], os.path.join(out_dir, DOMAIN_FILE), single_file)
+
+
+def write_ipset_script(spark: SparkSession, commands: DataFrame, total: int, out_dir: str, as_of,
+                       single_file: bool = False) -> None:
+    """The shell script that fills the set of blocked IPs and drops their traffic."""
+    heading = ["#!/bin/bash", f"# Drops traffic of the IPs to block, as of {_stamp(spark, as_of)}; needs root", ""]
+    footing = ["", f'echo "Blocked IPs: {total}"']
+    write_lines(spark, heading, commands, footing, os.path.join(out_dir, SCRIPT_FILE), single_file)
+
+
+def write_hosts_file(spark: SparkSession, lines: DataFrame, out_dir: str, as_of, single_file: bool = False) -> None:
+    """The lines that make a hosts file answer blocked domains with no address."""
+    heading = [f"# Sinkhole for the domains to block, as of {_stamp(spark, as_of)}", "# Append to a hosts file", ""]
+    write_lines(spark, heading, lines, [], os.path.join(out_dir, HOSTS_FILE), single_file)
+
+
+def write_rules(spark: SparkSession, rules: DataFrame, ips_blocked: int, domains_blocked: int, total: int,
+                out_dir: str, as_of, single_file: bool = False) -> None:
+    """The rules as JSON lines after one line with the totals."""
+    header = json.dumps({
+        "generated_at": _stamp(spark, as_of), "total_rules": total,
+        "ips_blocked": ips_blocked, "domains_blocked": domains_blocked,
+    })
+    fields = [iso_utc_text(F.col(c)).alias(c) if c == "generated_at" else F.col(c) for c in bl.RULE_COLUMNS]
+    lines = rules.select(
+        F.monotonically_increasing_id().alias("line"),
+        F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("text"),
+    )
+    write_lines(spark, [header], lines, [], os.path.join(out_dir, RULES_FILE), single_file)
+
+
+def write_report(report: DataFrame, out_dir: str) -> None:
+    report.coalesce(1).write.mode("overwrite").json(os.path.join(out_dir, REPORT_FILE))
+
+
 def blocklist_run(spark: SparkSession, scored: DataFrame, out_dir: str, as_of,
                   set_name: str = bl.DEFAULT_SET_NAME, dry_run: bool = False,
                   single_file: bool = False) -> DataFrame:
@@ -52,39 +102,14 @@ def blocklist_run(spark: SparkSession, scored: DataFrame, out_dir: str, as_of,
         for frame in (candidates, ips, domains):
             frame.unpersist()
         return report
-    ts = _stamp(spark, as_of)
     n_ips, n_domains = summary["ips_blocked"], summary["domains_blocked"]
-
-    def out(name: str) -> str:
-        return os.path.join(out_dir, name)
-
-    write_lines(spark, [f"# Threat block list - generated {ts}", f"# Total: {n_ips} IPs", ""],
-                ips.select("line", F.col("ip").alias("text")), [], out(IP_FILE), single_file)
-    write_lines(spark, [f"# Threat domain block list - generated {ts}",
-                        f"# Total: {n_domains} domains", ""],
-                domains.select("line", F.col("domain").alias("text")), [], out(DOMAIN_FILE),
-                single_file)
-    write_lines(spark, ["#!/bin/bash", f"# Threat block rules - generated {ts}",
-                        "# Run as root to load the set and the DROP rules", ""],
-                bl.ipset_rules(spark, ips, set_name), ["", f'echo "Loaded {n_ips} IPs into {set_name}"'],
-                out(SCRIPT_FILE), single_file)
-    write_lines(spark, [f"# Threat hosts block - generated {ts}",
-                        "# Append to a hosts file to sink-hole these domains", ""],
-                bl.hosts_rules(domains), [], out(HOSTS_FILE), single_file)
+    write_ip_list(spark, ips, n_ips, out_dir, as_of, single_file)
+    write_domain_list(spark, domains, n_domains, out_dir, as_of, single_file)
+    write_ipset_script(spark, bl.ipset_rules(spark, ips, set_name), n_ips, out_dir, as_of, single_file)
+    write_hosts_file(spark, bl.hosts_rules(domains), out_dir, as_of, single_file)
     rules = bl.structured_rules(candidates, as_of_column(as_of))
-    header = spark.range(1).select(F.to_json(F.struct(
-        F.lit(ts).alias("generated_at"), F.lit(summary["total_blocked"]).alias("total_rules"),
-        F.lit(n_ips).alias("ips_blocked"), F.lit(n_domains).alias("domains_blocked"),
-    ))).first()[0]
-    rule_lines = rules.select(
-        F.monotonically_increasing_id().alias("line"),
-        F.to_json(F.struct(*[
-            iso_utc_text(F.col(c)).alias(c) if c == "generated_at" else F.col(c)
-            for c in bl.RULE_COLUMNS
-        ]), {"ignoreNullFields": "false"}).alias("text"),
-    )
-    write_lines(spark, [header], rule_lines, [], out(RULES_FILE), single_file)
-    report.coalesce(1).write.mode("overwrite").json(out(REPORT_FILE))
+    write_rules(spark, rules, n_ips, n_domains, summary["total_blocked"], out_dir, as_of, single_file)
+    write_report(report, out_dir)
     for frame in (candidates, ips, domains):
         frame.unpersist()
     return report

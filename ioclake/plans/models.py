@@ -90,11 +90,14 @@ class ScoringResult:
 
 
 def scoring_run(spark: SparkSession, history: DataFrame, models_dir: str, scored_path: str) -> ScoringResult:
-    """Score the latest run, replace the scored table and summarise the predictions.
+    """Score the latest run, replace the scored table and write a summary of the predictions beside it.
 
     Loading the model comes first, so without a model the scored table is
     left as it was.
     """
     scored = score_latest(spark, history, models_dir)
     written = tables.replace_scored(spark, scored, scored_path)
-    return ScoringResult(written, reports.prediction_summary(written))
+    summary_path = f"{scored_path}-summary"
+    summary = reports.prediction_summary(written)
+    summary.coalesce(1).write.mode("overwrite").parquet(summary_path)
+    return ScoringResult(written, spark.read.schema(summary.schema).parquet(summary_path))

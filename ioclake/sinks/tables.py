@@ -7,6 +7,7 @@ its own partition and leaves every other run untouched.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from ioclake import schemas
 from ioclake.session import path_exists
 from ioclake.sources import store
 
+log = logging.getLogger(__name__)
+
 JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
@@ -104,24 +107,36 @@ def replace_scored(spark: SparkSession, scored: DataFrame, path: str) -> DataFra
     return store.read_scored(spark, path)
 
 
+def _readable_ledger(spark: SparkSession, path: str) -> tuple[str, DataFrame | None]:
+    """The folder that holds the ledger, and its rows unless it is yet to be written.
+
+    A ledger that cannot be read stays as it is; the next one goes beside it, to
+    the folder ``<path>-2`` and so on.
+    """
+    folder, number = path, 1
+    while path_exists(spark, folder):
+        try:
+            ledger = spark.read.schema(schemas.RUN_LEDGER).parquet(folder)
+            ledger.agg(F.max("ledger_seq")).first()
+            return folder, ledger
+        except Exception as error:
+            log.warning("run ledger %s cannot be read and is left aside: %s", folder, error)
+            number += 1
+            folder = f"{path}-{number}"
+    return folder, None
+
+
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """The ledger table; a missing or unreadable ledger reads as empty."""
-    try:
-        if path_exists(spark, path):
-            ledger = spark.read.schema(schemas.RUN_LEDGER).parquet(path)
-            ledger.limit(1).collect()
-            return ledger
-    except Exception:  # an unreadable ledger starts empty, as a new one would
-        pass
-    return spark.createDataFrame([], schemas.RUN_LEDGER)
+    _, ledger = _readable_ledger(spark, path)
+    return spark.createDataFrame([], schemas.RUN_LEDGER) if ledger is None else ledger
 
 
 def append_ledger(spark: SparkSession, path: str, entry: dict) -> DataFrame:
     """Append one run summary with the next ledger_seq; return the ledger as written."""
-    ledger = read_ledger(spark, path)
-    last = ledger.agg(F.max("ledger_seq")).first()[0]
+    folder, ledger = _readable_ledger(spark, path)
+    last = ledger.agg(F.max("ledger_seq")).first()[0] if ledger is not None else None
     entry = dict(entry, ledger_seq=(last or 0) + 1)
     row = tuple(entry.get(name) for name in schemas.RUN_LEDGER.fieldNames())
-    spark.createDataFrame([row], schemas.RUN_LEDGER).write.mode("append").parquet(path)
-    return spark.read.schema(schemas.RUN_LEDGER).parquet(path)
-
+    spark.createDataFrame([row], schemas.RUN_LEDGER).write.mode("append").parquet(folder)
+    return spark.read.schema(schemas.RUN_LEDGER).parquet(folder)

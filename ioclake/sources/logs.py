@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from ioclake.functions.jsonlines import decode_object, is_json_object
 from ioclake.functions.ordering import number_top
+from ioclake.functions.text import indicator_kind, same_case
 from ioclake.functions.times import parse_iso_utc
 
 ALERT_LOG = "alerts.jsonl"
@@ -113,6 +114,29 @@ def blocklist_entries(lines: DataFrame, file: str = IP_LIST) -> DataFrame:
     ).select("log_seq", F.col("line").alias("value"))
 
 
+def unblocked_alerts(lines: DataFrame) -> DataFrame:
+    """IPs and domains with alerts in the whole log that stand on neither block list.
+
+    Values are compared without white space at their edges and without regard to
+    ASCII case. Gives their alerts, the critical ones, and the first and last time.
+    """
+    alerts = lines.filter(F.col("file") == ALERT_LOG).select(
+        decode_object(F.col("line"), ALERT_FIELDS).alias("doc")
+    ).filter(is_json_object(F.col("doc")))
+    indicator = same_case(F.col("doc.indicator_value"))
+    at = parse_iso_utc(F.col("doc.alert_timestamp"))
+    raised = (
+        alerts.select(indicator.alias("indicator"), indicator_kind(indicator).alias("kind"), "doc", at.alias("at"))
+        .filter(F.col("kind").isin("ip", "domain"))
+        .groupBy("indicator", "kind").agg(
+            F.count(F.lit(1)).alias("alerts"), F.count_if(F.col("doc.severity") == "critical").alias("critical"),
+            F.min("at").alias("first_alert"), F.max("at").alias("last_alert"),
+        )
+    )
+    blocked = blocklist_entries(lines, IP_LIST).unionByName(blocklist_entries(lines, DOMAIN_LIST))
+    return raised.join(blocked.select(same_case(F.col("value")).alias("indicator")), "indicator", "left_anti")
+
+
 # ------------------------------------------------------------ reference SQL
 # The log reads stated in SQL (DuckDB dialect), used by the tests as an
 # independent statement of each result.
@@ -171,3 +195,23 @@ SELECT line->>'source' AS source,
 FROM log_lines WHERE file = '{ALERT_LOG}' AND {json_object_sql('line')}
 GROUP BY 1, 2
 """
+
+_SAME_CASE_SQL = (
+    r"translate(regexp_replace({}, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'),"
+    " 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+)
+
+UNBLOCKED_ALERTS_SQL = rf"""
+WITH a AS (
+  SELECT {_SAME_CASE_SQL.format("(line->>'indicator_value')")} AS indicator, line->>'severity' AS severity,
+         {_iso_sql("(line->>'alert_timestamp')")} AS raised_at
+  FROM log_lines WHERE file = '{ALERT_LOG}' AND {json_object_sql('line')}),
+k AS (SELECT *, CASE WHEN regexp_full_match(indicator, '([0-9]{{1,3}}\.){{3}}[0-9]{{1,3}}') THEN 'ip'
+                     WHEN regexp_full_match(indicator, '([a-z0-9-]+\.)+[a-z]{{2,}}') THEN 'domain' END AS kind FROM a)
+SELECT indicator, kind, count(*) AS alerts, count(*) FILTER (WHERE severity = 'critical') AS critical,
+       min(raised_at) AS first_alert, max(raised_at) AS last_alert
+FROM k WHERE kind IS NOT NULL AND indicator NOT IN (
+  SELECT {_SAME_CASE_SQL.format('line')} FROM log_lines
+  WHERE file IN ('{IP_LIST}', '{DOMAIN_LIST}') AND line <> '' AND NOT starts_with(line, '#'))
+GROUP BY 1, 2
+"""

@@ -24,6 +24,15 @@ def feed_messages(flat: DataFrame, feed: str, key_column: str | None = None) ->
     )
 
 
+def publish_to_folders(messages: DataFrame, path: str) -> DataFrame:
+    """Append messages to one folder per topic below ``path``; return all that lie there.
+
+    For consumers that read files instead of a broker's topics.
+    """
+    messages.write.mode("append").partitionBy("topic").parquet(path)
+    return messages.sparkSession.read.schema(messages.schema).parquet(path).select(messages.columns)
+
+
 def publish_to_kafka(messages: DataFrame, bootstrap_servers: str) -> None:
     """Send messages to Kafka (needs the Kafka connector on the classpath)."""
     (

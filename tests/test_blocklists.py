@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ioclake import schemas
+from ioclake.jobs import blocklists as jobs
 from ioclake.operators import blocklists as bl
 from ioclake.plans.blocklists import blocklist_run, enforcement_dry_run
 from ioclake.sources.documents import read_rule_lines, read_rules_document, read_run_history_document
@@ -83,6 +84,23 @@ def test_update_writes_ordered_files(spark, scratch):
     assert not os.path.exists(os.path.join(scratch, "dry"))
 
 
+def test_each_job_writes_its_file(spark, sf001, scratch):
+    def lines(name):
+        return [r.value for r in spark.read.text(os.path.join(scratch, name)).collect() if r.value]
+
+    ips = {r.ip for r in jobs.ip_blocklist(spark, sf001, out_dir=scratch).collect()}
+    domains = {r.domain for r in jobs.domain_blocklist(spark, sf001, out_dir=scratch).collect()}
+    assert {v for v in lines("block_ips") if v[0] != "#"} == ips
+    assert {v for v in lines("block_domains") if v[0] != "#"} == domains
+    for job, name in ((jobs.ipset_rules, "ipset_rules.sh"), (jobs.hosts_rules, "hosts_block")):
+        assert {r.text for r in job(spark, sf001, out_dir=scratch).collect()} - {""} <= set(lines(name))
+    n = jobs.structured_rules(spark, sf001, out_dir=scratch).count()
+    header, rules = read_rule_lines(spark, os.path.join(scratch, "firewall_rules"))
+    assert header.first().total_rules == rules.count() == n
+    report = jobs.block_report(spark, sf001, out_dir=scratch).first()
+    assert spark.read.json(os.path.join(scratch, "block_report")).first().total_blocked == report.total_blocked == n
+
+
 def test_rules_document_round_trip_and_dry_run(spark, scratch):
     df = scored(spark, [("otx", v, "high", "high", True) for v in ["10.0.0.1", "10.0.0.1", "a.example.com",
                                                                     "CVE-2031-1"]])

@@ -88,6 +88,9 @@ CASES = [
     (feeds.feed_freshness, insights_sql.FEED_FRESHNESS_SQL),
     (feeds.watchlist_coverage, insights_sql.WATCHLIST_COVERAGE_SQL),
     (reports.alert_rate, logs_sql.ALERT_RATE_SQL),
+    (reports.corroborated_indicators, insights_sql.CORROBORATED_INDICATORS_SQL),
+    (reports.unblocked_alerts, logs_sql.UNBLOCKED_ALERTS_SQL),
+    (feeds.vendor_exposure, insights_sql.VENDOR_EXPOSURE_SQL),
     (blocklists.blocklist_diff, bl_sql.BLOCKLIST_DIFF_SQL),
 ]
 

@@ -59,6 +59,10 @@ def test_ledger_appends_and_unreadable_starts_empty(spark, scratch):
     second = tables.append_ledger(spark, ledger_path, {"status": "failed", "errors": [], "sources_run": []})
     assert first.count() == 1 and sorted(r.ledger_seq for r in second.collect()) == [1, 2]
     assert tables.read_ledger(spark, path).count() == 0
+    tables.append_ledger(spark, path, {"status": "success", "errors": [], "sources_run": []})
+    again = tables.append_ledger(spark, path, {"status": "failed", "errors": [], "sources_run": []})
+    assert sorted(r.ledger_seq for r in again.collect()) == [1, 2]
+    assert tables.read_ledger(spark, path).count() == 2 and os.listdir(path) == ["part-0.parquet"]
 
 
 def test_failed_feed_is_recorded_and_run_succeeds(spark, sf001, scratch):

@@ -90,6 +90,14 @@ def test_stream_normalisation_equals_batch(spark, sf001):
     assert Counter(map(tuple, streamed.collect())) == Counter(map(tuple, batch.collect()))
 
 
+def test_messages_are_published_to_a_folder_per_topic(spark, sf001, scratch):
+    topics = os.path.join(scratch, "topics")
+    published = streams.stream_publish(spark, sf001, out_dir=topics)
+    assert published.columns == ["topic", "msg_key", "value"]
+    folders = {name for name in os.listdir(topics) if name.startswith("topic=")}
+    assert folders == {f"topic={topic}" for topic in msg.RAW_TOPICS.values()}
+
+
 def test_published_messages_round_trip(spark, sf001):
     flat = read_feed(spark, sf001, "nvd").flat()
     published = feed_messages(flat, "nvd", key_column="cve_id")
