@@ -1,4 +1,8 @@
-"""Block-list jobs over a tables folder, reading the scored threat table."""
+"""Block-list jobs over a tables folder, reading the scored threat table.
+
+Each writes its file below ``out_dir`` (by default a new work folder) and returns
+its rows. Where no row is flagged, earlier files stay as they were.
+"""
 
 from __future__ import annotations
 
@@ -46,30 +50,39 @@ def _target(spark: SparkSession, tables_dir: str, out_dir: str | None, as_of) ->
 
 def ip_blocklist(spark: SparkSession, tables_dir: str, out_dir: str | None = None, as_of=None) -> DataFrame:
     """Write the list of distinct IPs to block, in text order; return its rows."""
-    ips = bl.ip_blocklist(_candidates(spark, tables_dir))
-    plans.write_ip_list(spark, ips, ips.count(), *_target(spark, tables_dir, out_dir, as_of))
+    candidates = _candidates(spark, tables_dir)
+    ips = bl.ip_blocklist(candidates)
+    if not candidates.isEmpty():
+        plans.write_ip_list(spark, ips, ips.count(), *_target(spark, tables_dir, out_dir, as_of))
     return ips
 
 
 def domain_blocklist(spark: SparkSession, tables_dir: str, out_dir: str | None = None, as_of=None) -> DataFrame:
     """Write the list of distinct domains to block, in text order; return its rows."""
-    domains = bl.domain_blocklist(_candidates(spark, tables_dir))
-    plans.write_domain_list(spark, domains, domains.count(), *_target(spark, tables_dir, out_dir, as_of))
+    candidates = _candidates(spark, tables_dir)
+    domains = bl.domain_blocklist(candidates)
+    if not candidates.isEmpty():
+        plans.write_domain_list(spark, domains, domains.count(), *_target(spark, tables_dir, out_dir, as_of))
     return domains
 
 
 def ipset_rules(spark: SparkSession, tables_dir: str, set_name: str = bl.DEFAULT_SET_NAME,
                 out_dir: str | None = None, as_of=None) -> DataFrame:
     """Write the ipset firewall script; return its command lines."""
-    commands = bl.ipset_rules(spark, bl.ip_blocklist(_candidates(spark, tables_dir)), set_name)
-    plans.write_ipset_script(spark, commands, *_target(spark, tables_dir, out_dir, as_of))
+    candidates = _candidates(spark, tables_dir)
+    ips = bl.ip_blocklist(candidates)
+    commands = bl.ipset_rules(spark, ips, set_name)
+    if not candidates.isEmpty():
+        plans.write_ipset_script(spark, commands, ips.count(), *_target(spark, tables_dir, out_dir, as_of))
     return commands
 
 
 def hosts_rules(spark: SparkSession, tables_dir: str, out_dir: str | None = None, as_of=None) -> DataFrame:
     """Write the hosts file that sinks every blocked domain; return its lines."""
-    lines = bl.hosts_rules(bl.domain_blocklist(_candidates(spark, tables_dir)))
-    plans.write_hosts_file(spark, lines, *_target(spark, tables_dir, out_dir, as_of))
+    candidates = _candidates(spark, tables_dir)
+    lines = bl.hosts_rules(bl.domain_blocklist(candidates))
+    if not candidates.isEmpty():
+        plans.write_hosts_file(spark, lines, *_target(spark, tables_dir, out_dir, as_of))
     return lines
 
 
@@ -80,18 +93,19 @@ def structured_rules(spark: SparkSession, tables_dir: str, as_of=None, out_dir:
     rules = bl.structured_rules(candidates, as_of_column(as_of))
     distinct = lambda kind: F.count_distinct(F.when(F.col("kind") == kind, F.col("value")))
     n_ips, n_domains, total = candidates.agg(distinct("ip"), distinct("domain"), F.count(F.lit(1))).first()
-    plans.write_rules(spark, rules, n_ips, n_domains, total, out_dir, as_of)
+    if total:
+        plans.write_rules(spark, rules, n_ips, n_domains, total, out_dir, as_of)
     return rules
 
 
 def block_report(spark: SparkSession, tables_dir: str, dry_run: bool = False, out_dir: str | None = None) -> DataFrame:
-    """Write and return what a block-list update over the scored table covers; a dry run writes nothing."""
+    """What a block-list update over the scored table covers; written too, unless a dry run or nothing to do."""
     scored = _scored(spark, tables_dir)
     if "block_recommended" not in scored.columns:
         return bl.failed_report(spark)
     candidates = bl.block_candidates(scored)
     report = bl.block_report(candidates, bl.ip_blocklist(candidates), bl.domain_blocklist(candidates), dry_run)
-    if not dry_run:
+    if report.first()["status"] == "success":
         plans.write_report(report, out_dir or work_dir(spark, "blocklists"))
     return report
 
