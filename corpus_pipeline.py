@@ -23,8 +23,12 @@ def classified_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def content_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are long enough, don't repeat themselves and are mostly content."""
-    model = boilerplate.fit_line_field(docs, read(spark, sf_dir, "labels"))
+    """Documents that are long enough, don't repeat themselves and are mostly content.
+
+    The line model learns from the folder's whole documents: those still here
+    hold hardly any boilerplate to learn from.
+    """
+    model = boilerplate.fit_line_field(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels"))
     return docs.where(boilerplate.line_verdict(F.col("text"), model)["kept"])
 
 
