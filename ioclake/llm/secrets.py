@@ -31,8 +31,9 @@ RANDOM = (
     RandomStrings("random_hex", "[0-9A-Fa-f]", 20, 3.0),
     RandomStrings("random_text", "[A-Za-z0-9+/_-]", 20, 3.7),
 )
-#: Strings that only look random: UUIDs, runs of the alphabet or the digits, placeholders.
+#: Strings that only look random: UUIDs, runs of the alphabet or the digits, placeholders, keys printed in manuals.
 ALLOWED = (
+    r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{30}EXAMPLEKEY",
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
     r"(?i)abcdefgh|01234567|12345678|example|placeholder|xxxxxx",
 )
@@ -112,19 +113,46 @@ def known_secrets(text: Column) -> Column:
     )))
 
 
+def _uncovered(run: Column, known: Column, characters: str, kind: str, rank: int) -> Column:
+    """Spans of what is left of a run without its allowed parts and the known secrets in it."""
+    cuts = F.concat(*(
+        F.transform(spans, lambda s: F.struct((s["start"] - at).alias("start"), (s["end"] - at).alias("end")))
+        for spans, at in ((_spans(run["value"], "|".join(ALLOWED), "allowed", 0), F.lit(0)), (known, run["start"]))
+    ))
+
+    def blank(value: Column, cut: Column) -> Column:
+        start = F.greatest(cut["start"], F.lit(0))
+        size = F.least(cut["end"], F.length(value)) - start
+        return F.when(size > 0, F.overlay(value, F.repeat(F.lit(" "), size), start + 1, size)).otherwise(value)
+
+    # A list of one text, so that the expression for it stands in the plan once.
+    blanked = F.array(F.aggregate(cuts, run["value"], blank))
+    left = F.flatten(F.transform(blanked, lambda value: _spans(value, f"{characters}+", kind, rank)))
+    return F.transform(left, lambda s: F.struct(
+        (s["start"] + run["start"]).alias("start"), s["rank"], (s["end"] + run["start"]).alias("end"), s["kind"], s["value"],
+    ))
+
+
 def random_strings(text: Column, known: Column) -> Column:
-    """Spans of high-entropy strings that no known secret overlaps and the allow-list doesn't name.
+    """Spans of high-entropy strings, without the parts that are known secrets or that the allow-list names.
 
-    A string counts with at least a window's length, a digit and a letter.
+    A string counts with at least a window's length, a digit and a letter. Where
+    a known secret is only part of a string, every other part with a digit
+    counts too, as it belongs to the same key.
     """
     text = F.coalesce(text, F.lit(""))
 
     def of(form: RandomStrings, rank: int) -> Column:
-        spans = _spans(text, f"(?<!{form.characters}){form.characters}{{{form.window},}}+", form.kind, rank)
-        mixed = F.filter(spans, lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]")
-                         & ~s["value"].rlike("|".join(ALLOWED))
-                         & ~F.exists(known, lambda k: (k["start"] < s["end"]) & (k["end"] > s["start"])))
-        return _plain(F.filter(mixed, lambda s: highest_entropy(s["value"], form.window) >= form.bits))
+        runs = _spans(text, f"(?<!{form.characters}){form.characters}{{{form.window},}}+", form.kind, rank)
+
+        def parts(run: Column) -> Column:
+            inside = F.exists(known, lambda k: (k["start"] >= run["start"]) & (k["end"] <= run["end"]))
+            return F.filter(_uncovered(run, known, form.characters, form.kind, rank), lambda s: s["value"].rlike("[0-9]") & (
+                inside | (s["value"].rlike("[A-Za-z]") & (F.length(s["value"]) >= form.window)
+                          & (highest_entropy(s["value"], form.window) >= form.bits))
+            ))
+
+        return _plain(F.flatten(F.transform(F.filter(runs, lambda s: s["value"].rlike("[0-9]")), parts)))
 
     return F.array_sort(F.concat(*(of(form, len(KNOWN) + i) for i, form in enumerate(RANDOM))))
 

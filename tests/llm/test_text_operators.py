@@ -107,6 +107,21 @@ def test_secrets_are_found_and_masked(spark, documents, no_documents):
     assert secrets.mask_secrets(no_documents).count() == 0
 
 
+@pytest.mark.parametrize("text, clean", [
+    ("see example/v1/q7Zk2LxW9vB4nT8cY1dR5 here", "see example[SECRET] here"),
+    ("123e4567-e89b-42d3-a456-426614174000/q7Zk2LxW9vB4nT8cY1dR5", "123e4567-e89b-42d3-a456-426614174000[SECRET]"),
+    ("é 4f9d8c7b6a5e4f3d2c1b0a9988776655-1a2b3c4d-9f8e7d6c.", "é [SECRET][SECRET]."),
+    ("org/repo/commit/4f9d8c7b6a5e4f3d2c1b0a9988776655", "org/repo/commit/[SECRET]"),
+    ("q7Zk2LxW9vB4nT8cY1dR5_token=hunter22x", "[SECRET][SECRET]"),
+    ("wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY", "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY"),
+    ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", None),
+])
+def test_only_the_allowed_or_known_part_of_a_string_is_left_out(spark, text, clean):
+    """The credentials are made up for the test."""
+    df = secrets.mask_secrets(spark.createDataFrame([(text,)], "text string"))
+    assert df.first()["text"] == (clean or text)
+
+
 def test_piece_model_gives_the_ranks_own_ids_and_decodes(documents, texts, ranks):
     plain = tiktoken.Encoding("plain", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
     ids = documents.select("text", piece_model.encoded(F.col("text"), ranks).alias("ids"))
