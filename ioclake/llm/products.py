@@ -88,9 +88,11 @@ class BestProducts:
             least = np.where(self.length[some] > 0, self.bound[some] / self.length[some], -np.inf).min()
         long_enough = int((length >= least - 1e-6).sum())
         product = self.queries[some] @ vectors[:long_enough].T
+        own = np.flatnonzero(np.isin(self.ids[some], ids[:long_enough]))
+        product[own] = np.where(self.ids[some[own], None] == ids[:long_enough], -np.inf, product[own])
         bound = self.bound[some]
-        if long_enough > self.k:  # one more than k, as the query itself may be among them
-            bound = np.maximum(bound, np.partition(product, -self.k - 1, axis=1)[:, -self.k - 1])
+        if long_enough > self.k:
+            bound = np.maximum(bound, np.partition(product, -self.k, axis=1)[:, -self.k])
         q, v = np.nonzero(product >= bound[:, None])
         return self._verified(some[q], product[q, v], ids[v])
 

@@ -93,6 +93,12 @@ def test_top_products_match_brute_force(spark):
     assert products.top_products(df.limit(0), df.limit(0), k=7).count() == 0
 
 
+def test_rows_that_repeat_the_query_id_take_no_neighbours_place():
+    best = products.BestProducts(np.array([0]), np.array([[1.0]]), k=2)
+    best.add(np.array([0, 0, 0, 0, 1, 2, 3]), np.array([[9.0], [9.0], [9.0], [9.0], [3.0], [2.0], [1.0]]))
+    assert best.best[2].tolist() == [1, 2]
+
+
 def test_network_gradient_matches_differences():
     random = np.random.default_rng(6)
     text, group = random.integers(0, 2048, 12), np.array([[10, 0]])
