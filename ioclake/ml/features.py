@@ -144,14 +144,15 @@ def _collect_counts(labelled: DataFrame) -> dict[int, int]:
 def rank_within_label(labelled: DataFrame, seed: int, counts: dict[int, int]) -> DataFrame:
     """Add ``label_rank`` (1-based): a seeded, partition-independent order within each label.
 
-    Rows are ordered by (bucket, hash, row_key) where bucket and hash come from
-    the seed and the row. Ranking runs per (label, bucket) group and bucket
-    offsets are added from a small per-bucket count table.
+    Rows are ordered by (hash, row_key) where the hash comes from the seed and
+    the row. Buckets are consecutive ranges of the hash, so their number doesn't
+    change the order. Ranking runs per (label, bucket) group and bucket offsets
+    are added from a small per-bucket count table.
     """
     largest = max(counts.values()) if counts else 1
     buckets = max(1, math.ceil(largest / ROWS_PER_BUCKET))
     keyed = labelled.withColumn("_h", F.xxhash64(F.lit(seed), F.col("row_key"))).withColumn(
-        "_bucket", F.pmod(F.col("_h"), F.lit(buckets))
+        "_bucket", F.shiftright((F.shiftright("_h", 32) + F.lit(2**31)) * F.lit(buckets), 32)
     )
     in_bucket = Window.partitionBy("label", "_bucket").orderBy("_h", "row_key")
     ranked = keyed.withColumn("_rn", F.row_number().over(in_bucket))

@@ -69,6 +69,18 @@ def test_split_is_exact_and_partition_independent(spark):
         assert max(sizes) - min(sizes) <= 1
 
 
+def test_split_and_folds_do_not_depend_on_the_number_of_buckets(spark, monkeypatch):
+    labelled = features.labelled_rows(stored(spark, [("otx", "ip", "malware", "low", 1.0, "", "", "")] * 300))
+
+    def found():
+        split = features.assign_folds(features.stratified_split(labelled), features.SEED)
+        return sorted(map(tuple, split.select("indicator_value", "is_test", "fold").collect()))
+
+    whole = found()
+    monkeypatch.setattr(features, "ROWS_PER_BUCKET", 40)
+    assert found() == whole
+
+
 def test_class_weights_example(spark):
     rows = stored(spark, [("otx", "ip", "malware", sev, 1.0, "", "", "") for sev in ["low"] * 6 + ["high"] * 2])
     weights = {r.label: r.weight for r in features.class_weights(features.labelled_rows(rows)).collect()}
