@@ -16,7 +16,7 @@ import os
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ioclake import schemas
@@ -42,15 +42,14 @@ class StreamPaths:
 def chunk_run_ids(normalized: DataFrame, batch_id: int, batch_size: int) -> DataFrame:
     """Give each row a run id naming a chunk of at most ``batch_size`` rows of this batch.
 
-    Rows are numbered per (topic, partition) in offset order: a micro-batch
-    holds a bounded slice of each source partition, so no group is unbounded.
+    A chunk is a range of ``batch_size`` offsets of one (topic, partition). Each
+    offset comes once, so no rows have to be sorted or counted.
     """
-    order = Window.partitionBy("topic", "partition").orderBy("offset")
-    chunk = F.floor((F.row_number().over(order) - 1) / F.lit(batch_size)).cast("long")
+    chunk = F.floor(F.col("offset") / F.lit(batch_size)).cast("long")
     return normalized.withColumn(
         "run_id",
         F.format_string(
-            "stream_%010d_%s_p%d_c%06d", F.lit(batch_id), F.regexp_replace("topic", r"^.*\.", ""),
+            "stream_%010d_%s_p%d_c%019d", F.lit(batch_id), F.regexp_replace("topic", r"^.*\.", ""),
             F.col("partition"), chunk,
         ),
     )

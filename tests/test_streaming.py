@@ -15,7 +15,7 @@ from ioclake.sources.feeds import flat_schema, read_feed
 from ioclake.sources.store import read_stored
 from ioclake.streaming import messages as msg
 from ioclake.streaming.publish import feed_messages
-from ioclake.streaming.run import StreamPaths, stream_threat_run
+from ioclake.streaming.run import StreamPaths, chunk_run_ids, stream_threat_run
 from ioclake.streaming.source import file_messages
 
 
@@ -122,3 +122,12 @@ def test_store_batches_hold_at_most_batch_size_rows(spark, scratch):
     assert sum(sizes.values()) == 14 and max(sizes.values()) <= 3 and len(sizes) == 6
     snapshot_json = spark.read.json(paths.snapshots_json)
     assert snapshot_json.count() == 14
+
+
+def test_chunks_need_no_sort_of_a_whole_partition(spark):
+    rows = spark.range(10).selectExpr("'threat.raw.otx' AS topic", "0 AS partition", "id AS offset")
+    chunks = chunk_run_ids(rows, 1, 4)
+    assert "Window" not in chunks._jdf.queryExecution().toString()
+    assert sorted(Counter(r.run_id for r in chunks.collect()).items()) == [
+        (f"stream_0000000001_otx_p0_c{i:019d}", n) for i, n in enumerate((4, 4, 2))
+    ]
