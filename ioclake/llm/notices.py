@@ -7,6 +7,7 @@ decides and gives the span.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -69,8 +70,10 @@ class Notice:
                 at = words.find(part, at + 1)
         taken, chosen = sorted(exact), dict(exact)
         for span in sorted(near, key=lambda s: (near[s], s)):
-            if not any(a < span[1] and span[0] < b for a, b in taken[-1000:] if a < span[1]):
-                taken.append(span)
+            at = bisect_left(taken, span)
+            # Taken spans are sorted by start and by end, so only the neighbours can overlap.
+            if not any(a < span[1] and span[0] < b for a, b in taken[max(at - 1, 0) : at + 1]):
+                taken.insert(at, span)
                 chosen[span] = near[span]
         return chosen
 

@@ -74,6 +74,12 @@ def test_notices_with_errors(text, labels):
     assert {n["label"]: n["errors"] for n in found} == labels
 
 
+def test_near_notices_never_overlap_in_long_texts():
+    notice = notices.Notice.of("la la la la la", "song")
+    spans = sorted(notice.find(b" " + b"la la la la la lo and " * 1500))
+    assert len(spans) == 1500 and all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
+
+
 def test_notice_positions_are_words(documents):
     _, found = notices.find_notices("é, the MIT license; an Apache License", [notices.Notice.of(*n) for n in notices.NOTICES])
     assert [(n["first_word"], n["words"]) for n in found] == [(2, 2), (5, 2)]
