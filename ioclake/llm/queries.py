@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ioclake.llm import (
-    boilerplate, labelled, language_model, notices, packing, piece_model, products, quality, secrets, sharding, simhash,
+    boilerplate, divergence, infilling, labelled, language_model, notices, packing, piece_counts, piece_model, products,
+    quality, secrets, sharding, simhash,
 )
 from ioclake.llm.byte_tokens import read_ranks
 from ioclake.llm.tables import read
@@ -107,3 +108,25 @@ def text_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language_model.log_probability(docs, model).select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
     )
+
+
+def middles_to_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document rearranged for filling in its middle, and of the text rebuilt from that."""
+    moved = infilling.fill_in_middle(read(spark, tables_dir, "documents"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return moved.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"),
+        digest(infilling.restored(F.col("output"), F.col("form"))).alias("restored_sha256"),
+    )
+
+
+def divergent_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and the terms each overuses."""
+    return divergence.source_divergence(read(spark, tables_dir, "documents"))
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The number of pieces in every document, and whether it goes beyond a window of 4096."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        counts = piece_counts.piece_counts(read(spark, tables_dir, "documents"), file.read())
+    return counts.withColumn("over_limit", F.col("n_tokens") > 4096)
