@@ -104,9 +104,9 @@ def pieces() -> bytes:
         return file.read()
 
 
-@pytest.mark.parametrize("common_share", [250_000, 5])
-def test_piece_counts_match_the_library(spark, documents, no_documents, pieces, monkeypatch, common_share):
-    monkeypatch.setattr(piece_counts, "COMMON_SHARE", common_share)
+@pytest.mark.parametrize("most_common", [300_000, 20, 0])
+def test_piece_counts_match_the_library(spark, documents, no_documents, pieces, monkeypatch, most_common):
+    monkeypatch.setattr(piece_counts, "MOST_COMMON", most_common)
     tricky = ["a  b\n\n c\t", "<s> x </s><unk>", "▁a▁ b", " lead", "trail ", "   ", "\n", "é　ü\x00z", "a\rb;\r\n", "a" * 3_000 + " " + "b" * 100, "<0x41> \t\t x"]
     docs = documents.select("doc_id", "text", "row").unionByName(
         spark.createDataFrame([(100 + i, t, "") for i, t in enumerate(tricky)], "doc_id long, text string, row string")
