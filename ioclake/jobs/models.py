@@ -6,8 +6,6 @@ history is an error here (unlike the dashboard scans, which read it as empty).
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +15,6 @@ from ioclake.session import read_table, work_dir
 from ioclake.sources import store as stored
 
 
-# Models trained in this session by the packaged jobs, per tables folder.
-_SESSION_MODELS: dict[tuple[int, str], str] = {}
-
-
 def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "threat_history")
 
@@ -100,11 +94,8 @@ def feature_importance(spark: SparkSession, tables_dir: str, seed: int = feature
 def training_run(spark: SparkSession, tables_dir: str, models_dir: str | None = None,
                  min_records: int = features.MIN_TRAINING_ROWS, seed: int = features.SEED) -> DataFrame:
     """Train, evaluate and save the classifier; return the test-side report."""
-    given = models_dir
     models_dir = models_dir or work_dir(spark, "models")
     result = plans.training_run(spark, _history(spark, tables_dir), models_dir, min_records, seed)
-    if given is None and result.version is not None:
-        _SESSION_MODELS[(id(spark), os.path.abspath(tables_dir))] = models_dir
     if result.report is None:
         return spark.createDataFrame([], evaluation.REPORT_SCHEMA)
     return result.report
@@ -117,37 +108,26 @@ def model_store(spark: SparkSession, tables_dir: str, models_dir: str | None = N
     return store.metrics_table(spark, models_dir)
 
 
-def session_model_dir(spark: SparkSession, tables_dir: str) -> str | None:
-    """The model folder trained on these tables earlier in this session, if any."""
-    known = _SESSION_MODELS.get((id(spark), os.path.abspath(tables_dir)))
-    return known if known and store.has_model(spark, known) else None
+def trained_models_dir(spark: SparkSession, tables_dir: str, models_dir: str | None = None) -> str:
+    """The given model folder; without one, a new folder with a model fitted on the tables now.
 
-
-def _trained_models_dir(spark: SparkSession, tables_dir: str, models_dir: str | None) -> str:
-    """The given model folder, else the one trained on the same tables in this session.
-
-    Without either, a model is trained on the tables first.
+    Such a model isn't cross-validated: use ``training_run`` for its figures.
     """
-    if models_dir is not None:
-        return models_dir
-    known = session_model_dir(spark, tables_dir)
-    if known:
-        return known
-    models_dir = work_dir(spark, "models")
-    plans.training_run(spark, _history(spark, tables_dir), models_dir)
-    _SESSION_MODELS[(id(spark), os.path.abspath(tables_dir))] = models_dir
+    if models_dir is None:
+        models_dir = work_dir(spark, "models")
+        plans.training_run(spark, _history(spark, tables_dir), models_dir, folds=0)
     return models_dir
 
 
 def score_threats(spark: SparkSession, tables_dir: str, models_dir: str | None = None) -> DataFrame:
     """Latest stored rows scored by the latest saved model."""
-    models_dir = _trained_models_dir(spark, tables_dir, models_dir)
+    models_dir = trained_models_dir(spark, tables_dir, models_dir)
     return plans.score_latest(spark, _history(spark, tables_dir), models_dir)
 
 
 def scoring_run(spark: SparkSession, tables_dir: str, models_dir: str | None = None,
                 scored_path: str | None = None) -> DataFrame:
     """Score the latest rows, replace the scored table and return it as written."""
-    models_dir = _trained_models_dir(spark, tables_dir, models_dir)
+    models_dir = trained_models_dir(spark, tables_dir, models_dir)
     scored_path = scored_path or work_dir(spark, "scored")
     return plans.scoring_run(spark, _history(spark, tables_dir), models_dir, scored_path).scored

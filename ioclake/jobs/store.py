@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ioclake.jobs.common import landed_as_of, run_id_for
 from ioclake.jobs.feeds import dedup_indicators, unified_feeds
-from ioclake.jobs.models import score_threats, session_model_dir
+from ioclake.jobs.models import score_threats, trained_models_dir
 from ioclake.operators import dedup, reports
 from ioclake.operators.dedup import DEDUP_INDICATORS_SQL
 from ioclake.operators.flatten import AS_OF_SQL
@@ -103,12 +103,12 @@ def batch_threat_run(spark: SparkSession, tables_dir: str, out_dir: str | None =
                      models_dir: str | None = None) -> DataFrame:
     """Run the whole batch over the folder's feeds; return the run's stored snapshot.
 
-    Scoring and block lists run when a model is available: the given model
-    folder, else one trained on the same tables earlier in this session.
+    The run is scored with the given folder's model; without a folder, with one
+    fitted on the stored history now.
     """
     as_of, run_id = _run(spark, tables_dir, as_of, run_id)
     root = out_dir or work_dir(spark, "batch")
-    paths = BatchPaths(root, models=models_dir or session_model_dir(spark, tables_dir))
+    paths = BatchPaths(root, models=trained_models_dir(spark, tables_dir, models_dir) if run_ml else None)
     if not path_exists(spark, paths.ledger):
         writable_ledger(spark, tables_dir, paths.ledger)
     return run_batch(spark, tables_dir, paths, as_of, run_id, sources, run_ml, update_firewall)

@@ -1,10 +1,8 @@
-"""The severity classifier: a weighted random forest fitted with Spark MLlib.
+"""The severity classifier: a weighted random forest over the 41 features.
 
-Features are assembled into a vector inside one ``Pipeline``; the fitted
-``PipelineModel`` is what gets saved and loaded, so scoring rebuilds exactly
-the same features. The label column carries nominal metadata for all five
-classes, so probability vectors always have five entries even when a class is
-absent from the training rows.
+Features are plain column expressions, so scoring builds exactly those that the
+forest was fitted on. All five classes have a probability, also those that no
+training row has.
 """
 
 from __future__ import annotations
@@ -12,10 +10,7 @@ from __future__ import annotations
 import math
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,83 +19,32 @@ from ioclake.functions.scores import (
     SEVERITIES, block_recommended, label_severity, predicted_score, round_half_even,
 )
 from ioclake.ml import features as feat
+from ioclake.ml.trees import Forest, Settings, grow
 
 NUM_TREES = 200
-MAX_DEPTH = 15
-MIN_ROWS_PER_LEAF = 2
-MAX_BINS = 128
-# Memory for the node statistics of one pass: more nodes split per data pass.
-MAX_MEMORY_MB = 1024
-# Training rows per partition of the cached training set.
-ROWS_PER_TASK = 50_000
-LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": len(SEVERITIES), "name": "label_class"}}
-
-
-# Features considered at each node. A square-root sample ("sqrt") is what the
-# severity model is specified with, but MLlib makes a node a leaf when none of
-# its sampled features varies there, where the original model skips constant
-# features and keeps drawing. On vulnerability rows 39 of 41 features are
-# constant, so "sqrt" leaves them at ~0.5 accuracy and some cross-validation
-# folds below 0.9; considering all features reproduces the intended model.
-FEATURE_SUBSET = "all"
-
-
-def forest_pipeline(seed: int = feat.SEED, num_trees: int = NUM_TREES,
-                    feature_subset: str = FEATURE_SUBSET) -> Pipeline:
-    assembler = VectorAssembler(inputCols=feat.MODEL_INPUTS, outputCol="features")
-    forest = RandomForestClassifier(
-        featuresCol="features",
-        labelCol="label_class",
-        weightCol="weight",
-        numTrees=num_trees,
-        maxDepth=MAX_DEPTH,
-        minInstancesPerNode=MIN_ROWS_PER_LEAF,
-        featureSubsetStrategy=feature_subset,
-        maxBins=MAX_BINS,
-        seed=seed,
-        maxMemoryInMB=MAX_MEMORY_MB,
-    )
-    return Pipeline(stages=[assembler, forest])
-
-
-def _with_class(rows: DataFrame) -> DataFrame:
-    return rows.select(
-        "*", F.col("label").cast("double").alias("label_class", metadata=LABEL_METADATA)
-    )
 
 
-def fit(training: DataFrame, weights: DataFrame, seed: int = feat.SEED,
-        num_trees: int = NUM_TREES, feature_subset: str = FEATURE_SUBSET) -> PipelineModel:
-    """Fit the forest on weighted training rows.
+def fit(training: DataFrame, weights: DataFrame, seed: int = feat.SEED, num_trees: int = NUM_TREES) -> Forest:
+    """Fit the forest on training rows, each counted by its class's weight.
 
-    The rows are hash-partitioned on their row key into one partition per
-    ``ROWS_PER_TASK`` rows and sorted there before caching, so the bootstrap
-    samples depend neither on the cluster nor on how the input was laid out.
+    Every node tries 6 of the 41 features, and further ones while none of them
+    varies among its rows; see ``Settings`` for depth and sizes of nodes.
     """
-    parts = max(1, math.ceil(training.count() / ROWS_PER_TASK))
-    spread = training
-    if "row_key" in training.columns:
-        spread = training.repartition(parts, "row_key").sortWithinPartitions("row_key")
-    rows = _with_class(feat.with_weights(spread, weights)).select(
-        "label_class", "weight", *feat.MODEL_INPUTS
-    ).cache()
-    try:
-        return forest_pipeline(seed, num_trees, feature_subset).fit(rows)
-    finally:
-        rows.unpersist()
+    by_class = {r["label"]: r["weight"] for r in weights.collect()}  # five rows
+    each = np.array([by_class.get(label, 1.0) for label in range(len(SEVERITIES))])
+    return grow(training, feat.MODEL_INPUTS, each, Settings(len(SEVERITIES), trees=num_trees, seed=seed))
 
 
-def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Rows with ``prediction`` (int label) and ``confidence`` (largest probability, 3 places)."""
-    scored = model.transform(rows)
-    return scored.withColumn("prediction", F.col("prediction").cast("int")).withColumn(
-        "confidence",
-        round_half_even(F.array_max(vector_to_array(F.col("probability"))), 3),
-    ).drop("features", "rawPrediction", "probability", *feat.MODEL_INPUTS)
+def predict(model: Forest, rows: DataFrame) -> DataFrame:
+    """Rows with ``prediction`` (int label) and ``confidence`` (its probability, 3 places)."""
+    found = rows.withColumn("found", model.predicted(F.array(*feat.MODEL_INPUTS)))
+    return found.withColumn("prediction", F.col("found.class")).withColumn(
+        "confidence", round_half_even(F.col("found.probability"), 3)
+    ).drop("found", *feat.MODEL_INPUTS)
 
 
 def test_predictions(split: DataFrame, weights: DataFrame, seed: int = feat.SEED,
-                     num_trees: int = NUM_TREES) -> tuple[PipelineModel, DataFrame]:
+                     num_trees: int = NUM_TREES) -> tuple[Forest, DataFrame]:
     """Fit on the training side; predict the test side."""
     model = fit(split.filter(~F.col("is_test")), weights, seed, num_trees)
     tested = predict(model, split.filter(F.col("is_test")))
@@ -123,7 +67,7 @@ def cross_validation(spark: SparkSession, labelled: DataFrame, weights: DataFram
                      num_trees: int = NUM_TREES) -> DataFrame:
     """Per-fold accuracy of forests fitted on the other folds, plus mean and population std.
 
-    Each fold's fit is a distributed MLlib job; the fold loop itself only
+    Each fold's fit is a run of Spark jobs; the fold loop itself only
     carries one (count, accuracy) pair per fold back.
     """
     with_folds = feat.assign_folds(labelled, seed, folds).cache()
@@ -150,17 +94,16 @@ def cross_validation(spark: SparkSession, labelled: DataFrame, weights: DataFram
 IMPORTANCE_SCHEMA = "rank int, feature string, importance double"
 
 
-def feature_importance(spark: SparkSession, model: PipelineModel, top: int = 10) -> DataFrame:
+def feature_importance(spark: SparkSession, model: Forest, top: int = 10) -> DataFrame:
     """The ``top`` largest impurity importances (normalised to sum 1), ties by name."""
-    forest = model.stages[-1]
-    values = forest.featureImportances.toArray().tolist()
+    values = model.importances(len(feat.FEATURE_NAMES)).tolist()
     pairs = sorted(zip(feat.FEATURE_NAMES, values), key=lambda p: (-p[1], p[0]))[:top]
     return spark.createDataFrame(
         [(i + 1, name, float(v)) for i, (name, v) in enumerate(pairs)], IMPORTANCE_SCHEMA
     )
 
 
-def score_threats(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def score_threats(model: Forest, rows: DataFrame) -> DataFrame:
     """Stored rows with predicted severity, numeric score, confidence and block flag."""
     unified = schemas.UNIFIED_COLUMNS
     scored = predict(model, rows.select(*unified, *feat.feature_columns(feat.MODEL_PREFIX)))

@@ -10,10 +10,10 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ioclake.ml.trees import Forest
 from ioclake.session import path_exists
 
 METRICS_SCHEMA = (
@@ -39,7 +39,7 @@ def new_version() -> str:
     return datetime.now(timezone.utc).strftime("%Y%m%d_%H%M%S_%f")
 
 
-def save_model(spark: SparkSession, model: PipelineModel, models_dir: str, *, n_train: int,
+def save_model(spark: SparkSession, model: Forest, models_dir: str, *, n_train: int,
                n_test: int, accuracy: float, cv_mean: float | None, cv_std: float | None,
                top_features: list[tuple[str, float]], report: list[tuple]) -> str:
     """Save the model as a new version and as latest, and append its metrics row."""
@@ -47,7 +47,7 @@ def save_model(spark: SparkSession, model: PipelineModel, models_dir: str, *, n_
     targets = [os.path.join(models_dir, "versions", version), os.path.join(models_dir, "latest")]
     # The two copies are independent writes; run them together.
     with ThreadPoolExecutor(max_workers=2) as pool:
-        list(pool.map(lambda path: model.write().overwrite().save(path), targets))
+        list(pool.map(lambda path: model.save(spark, path), targets))
     row = (version, n_train, n_test, accuracy, cv_mean, cv_std, top_features, report, ACCURACY_CAVEAT)
     spark.createDataFrame([row], METRICS_SCHEMA).write.mode("append").parquet(
         os.path.join(models_dir, "metrics")
@@ -55,12 +55,12 @@ def save_model(spark: SparkSession, model: PipelineModel, models_dir: str, *, n_
     return version
 
 
-def load_latest(spark: SparkSession, models_dir: str) -> PipelineModel:
+def load_latest(spark: SparkSession, models_dir: str) -> Forest:
     """The latest saved model; raise ModelMissing when none exists."""
     path = os.path.join(models_dir, "latest")
     if not path_exists(spark, path):
         raise ModelMissing(f"no saved model in {models_dir}")
-    return PipelineModel.load(path)
+    return Forest.load(spark, path)
 
 
 def has_model(spark: SparkSession, models_dir: str) -> bool:

@@ -37,7 +37,10 @@ class TrainingResult:
 def training_run(spark: SparkSession, history: DataFrame, models_dir: str,
                  min_records: int = features.MIN_TRAINING_ROWS, seed: int = features.SEED,
                  num_trees: int = forest.NUM_TREES, folds: int = features.FOLDS) -> TrainingResult:
-    """Train on the latest stored run and save the model; below ``min_records`` nothing is saved."""
+    """Train on the latest stored run and save the model; below ``min_records`` nothing is saved.
+
+    With 0 ``folds`` the model isn't cross-validated.
+    """
     latest = stored.latest_snapshot(history)
     labelled = features.labelled_rows(latest).cache()
     gate = features.training_gate(labelled, min_records)
@@ -51,29 +54,28 @@ def training_run(spark: SparkSession, history: DataFrame, models_dir: str,
     # The model fit and the cross-validation fits are independent jobs: run them together.
     with ThreadPoolExecutor(max_workers=2) as pool:
         fitted = pool.submit(forest.test_predictions, split, weights, seed, num_trees)
-        validated = pool.submit(forest.cross_validation, spark, labelled, weights, seed, folds, num_trees)
+        validated = pool.submit(forest.cross_validation, spark, labelled, weights, seed, folds, num_trees) if folds else None
         model, tested = fitted.result()
-        cv = validated.result()
+        cv = validated.result() if validated else None
     report = evaluation.classification_report(spark, tested)
     importances = forest.feature_importance(spark, model)
     report_rows = [tuple(r) for r in report.collect()]
-    cv_summary = cv.filter("fold IS NULL").first()
+    cv_mean, cv_std = cv.filter("fold IS NULL").select("accuracy", "std").first() if cv else (None, None)
     n_test = split.filter("is_test").count()
     version = store.save_model(
         spark, model, models_dir,
         n_train=split.count() - n_test,
         n_test=n_test,
         accuracy=next(r[1] for r in report_rows if r[0] == "accuracy"),
-        cv_mean=cv_summary["accuracy"],
-        cv_std=cv_summary["std"],
+        cv_mean=cv_mean,
+        cv_std=cv_std,
         top_features=[(r["feature"], r["importance"]) for r in importances.collect()],
         report=report_rows,
     )
     for frame in (labelled, split, weights):
         frame.unpersist()
-    log.info("model %s saved: test accuracy %.4f, cross-validated %.4f +- %.4f (%s)", version,
-             next(r[1] for r in report_rows if r[0] == "accuracy"), cv_summary["accuracy"],
-             cv_summary["std"], store.ACCURACY_CAVEAT)
+    log.info("model %s saved: test accuracy %.4f, cross-validated %s +- %s (%s)", version,
+             next(r[1] for r in report_rows if r[0] == "accuracy"), cv_mean, cv_std, store.ACCURACY_CAVEAT)
     return TrainingResult(report, version, gate, cv, importances)
 
 

@@ -143,12 +143,13 @@ def test_missing_training_table_is_an_error(spark, scratch):
         jobs.training_gate(spark, scratch)
 
 
-def test_all_features_split_vulnerability_rows(spark, data_root):
+def test_vulnerability_rows_are_told_apart(spark, data_root):
     history = read_table(spark, os.path.join(data_root, "sf0.1"), "threat_history")
     labelled = features.labelled_rows(stored_latest(history)).cache()
     split = features.stratified_split(labelled, features.SEED).cache()
     weights = features.class_weights(split.filter("NOT is_test"))
-    model = forest.fit(split.filter("NOT is_test"), weights, feature_subset="all")
-    tested = model.transform(split.filter("is_test").filter(F.col("source") == "nvd"))
+    # Nearly all features are constant among these rows, so most nodes have to draw on.
+    model = forest.fit(split.filter("NOT is_test"), weights)
+    tested = forest.predict(model, split.filter("is_test").filter(F.col("source") == "nvd"))
     accuracy = tested.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
     assert accuracy >= 0.9
