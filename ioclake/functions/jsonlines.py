@@ -10,25 +10,24 @@ CORRUPT = "_corrupt_record"
 STRICT = {"allowSingleQuotes": "false"}
 
 
-def decode_object(text: Column, schema: T.StructType) -> Column:
-    """Decode JSON object text with a schema plus a corrupt-record field.
+def decode_object(text: Column, schema: T.DataType) -> Column:
+    """JSON object text decoded with a schema; null where the text isn't exactly one object.
 
-    Truncated text, arrays, bare values, single quotes and text beside the
-    object give null or fill the ``_corrupt_record`` field; no task fails. Number and ``NaN`` tokens decode into
+    That goes for truncated text, arrays, bare values, single quotes and any
+    text beside the object; no task fails. Number and ``NaN`` tokens decode into
     string fields as their text.
     """
-    # In brackets, text after the object or a second object breaks the array or makes it longer.
+    # Only one whole object fits both into an array of one element and into a field of an
+    # object: text after it closes or continues at most one of them.
     alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", STRICT)
-    text = F.when(F.size(alone) == 1, text)
-    with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
-    return F.from_json(text, with_corrupt, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", **STRICT})
-
-
-def is_json_object(decoded: Column) -> Column:
-    """Whether a column made by ``decode_object`` holds a decoded JSON object."""
-    return decoded.isNotNull() & decoded[CORRUPT].isNull()
+    field = T.StructType([T.StructField("object", schema), T.StructField(CORRUPT, T.StringType())])
+    whole = F.from_json(
+        F.when(F.size(alone) == 1, F.concat(F.lit('{"object":'), text, F.lit("}"))), field,
+        {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", **STRICT},
+    )
+    return F.when(whole[CORRUPT].isNull(), whole["object"])
 
 
 def text_is_json_object(text: Column) -> Column:
     """Whether text parses as one JSON object."""
-    return is_json_object(decode_object(text, T.StructType([])))
+    return decode_object(text, T.MapType(T.StringType(), T.StringType())).isNotNull()

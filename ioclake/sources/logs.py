@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ioclake.functions.jsonlines import decode_object, is_json_object
+from ioclake.functions.jsonlines import decode_object
 from ioclake.functions.ordering import number_top
 from ioclake.functions.text import indicator_kind, same_case
 from ioclake.functions.times import parse_iso_utc
@@ -49,7 +49,7 @@ def log_tail(lines: DataFrame, file: str, n: int = 100, fields: T.StructType | N
         .select("log_seq", "line")
     )
     decoded = tail.withColumn("doc", decode_object(F.col("line"), fields or T.StructType([])))
-    kept = decoded.filter(is_json_object(F.col("doc")))
+    kept = decoded.filter(F.col("doc").isNotNull())
     return kept if fields is not None else kept.drop("doc")
 
 
@@ -97,7 +97,7 @@ def alert_rate(lines: DataFrame) -> DataFrame:
     """
     decoded = lines.filter(F.col("file") == ALERT_LOG).select(
         decode_object(F.col("line"), ALERT_RATE_FIELDS).alias("doc")
-    ).filter(is_json_object(F.col("doc")))
+    ).filter(F.col("doc").isNotNull())
     at = parse_iso_utc(F.col("doc.alert_timestamp"))
     # Whole UTC hours from epoch seconds, independent of the session time zone.
     hour = F.timestamp_seconds(F.floor(F.unix_seconds(at) / 3600) * 3600)
@@ -122,7 +122,7 @@ def unblocked_alerts(lines: DataFrame) -> DataFrame:
     """
     alerts = lines.filter(F.col("file") == ALERT_LOG).select(
         decode_object(F.col("line"), ALERT_FIELDS).alias("doc")
-    ).filter(is_json_object(F.col("doc")))
+    ).filter(F.col("doc").isNotNull())
     indicator = same_case(F.col("doc.indicator_value"))
     at = parse_iso_utc(F.col("doc.alert_timestamp"))
     raised = (

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ioclake import schemas
-from ioclake.functions.jsonlines import decode_object, is_json_object
+from ioclake.functions.jsonlines import decode_object
 from ioclake.functions.times import iso_utc_text
 from ioclake.operators.flatten import NO_DESCRIPTION
 from ioclake.operators.normalize import UNIFIED_COLUMNS_OF
@@ -57,7 +57,7 @@ def raw_topic_messages(messages: DataFrame, sources: list[str] | None = None) ->
 
 
 def decoded(messages: DataFrame) -> DataFrame:
-    """Messages with ``payload``: the decoded JSON object, or a corrupt-record marker."""
+    """Messages with ``payload``: the decoded JSON object, or null."""
     return messages.withColumn("payload", decode_object(F.col("value"), PAYLOAD_TEXT))
 
 
@@ -90,7 +90,7 @@ def stream_normalize(messages: DataFrame, pipeline_ts: Column | None = None) ->
     projection), and the four results are stacked.
     """
     ts = pipeline_ts if pipeline_ts is not None else F.current_timestamp()
-    valid = decoded(raw_topic_messages(messages)).filter(is_json_object(F.col("payload")))
+    valid = decoded(raw_topic_messages(messages)).filter(F.col("payload").isNotNull())
     frames = []
     for feed, topic in RAW_TOPICS.items():
         flat = valid.filter(F.col("topic") == topic).select(*MESSAGE_KEY, *_flat_columns(feed))
@@ -103,7 +103,7 @@ def stream_normalize(messages: DataFrame, pipeline_ts: Column | None = None) ->
 
 def stream_rejects(messages: DataFrame) -> DataFrame:
     """Raw-topic messages whose value is not one JSON object (unknown topics are ignored)."""
-    bad = decoded(raw_topic_messages(messages)).filter(~is_json_object(F.col("payload")))
+    bad = decoded(raw_topic_messages(messages)).filter(F.col("payload").isNull())
     return bad.select("topic", "partition", "offset", "value", "msg_time")
 
 

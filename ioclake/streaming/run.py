@@ -85,7 +85,8 @@ def write_batch(batch: DataFrame, batch_id: int, paths: StreamPaths, batch_size:
     tag = F.lit(batch_id).cast("long")
     try:
         if "store" in outputs:
-            chunks = chunk_run_ids(normalized, batch_id, batch_size).select(*schemas.STORED_COLUMNS)
+            # A chunk's rows in one task make one file of it in each table.
+            chunks = chunk_run_ids(normalized, batch_id, batch_size).select(*schemas.STORED_COLUMNS).repartition("run_id")
             chunks = chunks.persist(StorageLevel.MEMORY_AND_DISK)
             _overwrite_partitions(chunks, paths.snapshots, "run_id")
             _overwrite_partitions(chunks, paths.history, "run_id")

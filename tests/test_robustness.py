@@ -63,6 +63,8 @@ def test_damaged_later_file_fails_only_its_feed(spark, sf001, scratch):
 
 
 @pytest.mark.parametrize("text, good", [
+    ('{"a": 1}]', False), ('{"a": 1}] trailing words', False), ('{"a": 1}],[{"b": 2}', False), ('{"a": 1}}', False),
+    ('{"a": 1}, "b": {"c": 2}', False), ('{"a": 1},{"b": 2}]', False), ('{"a": 1}} words', False), ('null', False), (' {"a": "]}"} ', True),
     ('{"a": 1}', True), (' {"a": [1, {"b": null}]} ', True), ('{}', True), ('{"a": 1} junk', False),
     ('{"a": 1}{"b": 2}', False), ('{"a": 1},{"b": 2}', False), ("{'a': 1}", False), ('[1]', False), ('{"a": 1', False), ("", False),
 ])
