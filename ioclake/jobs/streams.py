@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ioclake import schemas
+from ioclake.jobs.models import trained_models_dir
 from ioclake.session import is_folder, path_exists, table_path, work_dir
 from ioclake.sources import feeds
 from ioclake.sources.store import read_stored
@@ -38,10 +39,11 @@ def message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _drain(spark: SparkSession, tables_dir: str, outputs: set[str], out_dir: str | None,
-           batch_size: int = DEFAULT_BATCH_SIZE, sources: list[str] | None = None) -> StreamPaths:
+           batch_size: int = DEFAULT_BATCH_SIZE, sources: list[str] | None = None,
+           models_dir: str | None = None) -> StreamPaths:
     out_dir = out_dir or work_dir(spark, "stream")
     return run_stream(spark, message_stream(spark, tables_dir), out_dir, sources=sources, run_once=True,
-                      batch_size=batch_size, outputs=outputs)
+                      batch_size=batch_size, outputs=outputs, models_dir=models_dir)
 
 
 def _read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -115,6 +117,21 @@ def stream_threat_run(spark: SparkSession, tables_dir: str, out_dir: str | None
     return read_stored(spark, paths.history)
 
 
+SCORED_SCHEMA = (
+    NORMALIZED_SCHEMA + ", predicted_severity string, predicted_score double, confidence double, block_recommended boolean"
+)
+
+
+def stream_scoring_run(spark: SparkSession, tables_dir: str, models_dir: str | None = None,
+                       out_dir: str | None = None) -> DataFrame:
+    """Score every decodable message as it arrives and send predicted critical and high rows to the alert topic.
+
+    Without a models folder, a model is fitted on the stored history first.
+    """
+    paths = _drain(spark, tables_dir, set(), out_dir, models_dir=trained_models_dir(spark, tables_dir, models_dir))
+    return _read_batches(spark, paths.scored, _schema(SCORED_SCHEMA))
+
+
 def stream_publish(spark: SparkSession, tables_dir: str, key_columns: dict[str, str] | None = None,
                    out_dir: str | None = None) -> DataFrame:
     """Publish every feed's flat rows (optionally keyed by a column) to a folder per raw topic."""

@@ -103,13 +103,16 @@ def feature_importance(spark: SparkSession, model: Forest, top: int = 10) -> Dat
     )
 
 
-def score_threats(model: Forest, rows: DataFrame) -> DataFrame:
-    """Stored rows with predicted severity, numeric score, confidence and block flag."""
-    unified = schemas.UNIFIED_COLUMNS
-    scored = predict(model, rows.select(*unified, *feat.feature_columns(feat.MODEL_PREFIX)))
+def score_threats(model: Forest, rows: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Stored rows with predicted severity, numeric score, confidence and block flag.
+
+    Columns named in ``also`` come first, unchanged.
+    """
+    kept = [*also, *schemas.UNIFIED_COLUMNS]
+    scored = predict(model, rows.select(*kept, *feat.feature_columns(feat.MODEL_PREFIX)))
     predicted = label_severity(F.col("prediction"))
     return scored.select(
-        *unified,
+        *kept,
         predicted.alias("predicted_severity"),
         predicted_score(predicted).alias("predicted_score"),
         F.col("confidence"),

@@ -28,6 +28,7 @@ RAW_TOPICS = {
 }
 NORMALIZED_TOPIC = "threat.normalized"
 DEFAULT_LIVE_TOPIC = "threat.live"
+ALERT_TOPIC = "threat.alerts"
 ALERT_SEVERITIES = ["critical", "high"]
 MESSAGE_KEY = ["topic", "partition", "offset"]
 
@@ -107,13 +108,13 @@ def stream_rejects(messages: DataFrame) -> DataFrame:
     return bad.select("topic", "partition", "offset", "value", "msg_time")
 
 
-def unified_json(rows: DataFrame) -> Column:
-    """JSON object of the 13 unified columns, nulls written as null, times as ISO-8601 text."""
+def unified_json(rows: DataFrame, also: tuple[str, ...] = ()) -> Column:
+    """JSON object of the 13 unified columns and those in ``also``, nulls written as null, times as ISO-8601 text."""
     fields = [
         iso_utc_text(F.col(name)).alias(name) if isinstance(dtype, T.TimestampType) else F.col(name)
         for name, dtype in schemas.UNIFIED_FIELDS
     ]
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    return F.to_json(F.struct(*fields, *also), {"ignoreNullFields": "false"})
 
 
 def stream_fanout(normalized: DataFrame, live_topic: str = DEFAULT_LIVE_TOPIC) -> DataFrame:
@@ -142,3 +143,17 @@ def alert_json(alerts: DataFrame) -> Column:
         for name, dtype in schemas.UNIFIED_FIELDS + [("alert_timestamp", T.TimestampType())]
     ]
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+
+
+PREDICTIONS = ("predicted_severity", "predicted_score", "confidence", "block_recommended")
+
+
+def predicted_alerts(scored: DataFrame) -> DataFrame:
+    """A message on the alert topic for each scored row whose predicted severity is critical or high."""
+    return scored.filter(F.col("predicted_severity").isin(*ALERT_SEVERITIES)).select(
+        F.lit(ALERT_TOPIC).alias("topic"),
+        F.col("topic").alias("source_topic"),
+        F.col("partition").alias("source_partition"),
+        F.col("offset").alias("source_offset"),
+        unified_json(scored, PREDICTIONS).alias("value"),
+    )

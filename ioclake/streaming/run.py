@@ -1,10 +1,10 @@
 """The streaming threat run: one checkpointed query, every output written per micro-batch.
 
-Raw messages are de-duplicated in the streaming plan (watermark-bounded
-state), then ``foreachBatch`` normalises each micro-batch once (persisted) and
+Raw messages are de-duplicated in the streaming plan (see ``source``), then ``foreachBatch`` normalises each micro-batch once (persisted) and
 writes the stored snapshot, JSON snapshot and history (in chunks of at most
 ``batch_size`` rows, each chunk its own run id), the alert log, the rejects
-table and the fan-out messages. Every write replaces partitions named after the
+table, the fan-out messages, and with a model the scored rows and the alerts
+that it predicts. Every write replaces partitions named after the
 batch id, so a batch retried after a failure or restart rewrites exactly its
 own output: each message's row lands once.
 """
@@ -20,6 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ioclake import schemas
+from ioclake.ml.forest import score_threats
+from ioclake.ml.store import load_latest
+from ioclake.ml.trees import Forest
 from ioclake.sinks.tables import JSON_TIME_FORMAT
 from ioclake.streaming import messages as msg
 from ioclake.streaming.source import stream_source
@@ -35,7 +38,7 @@ class StreamPaths:
     def __init__(self, root: str):
         self.root = root
         for name in ("checkpoint", "snapshots", "snapshots_json", "history", "alerts", "alert_log",
-                     "rejects", "fanout", "normalized", "source"):
+                     "rejects", "fanout", "normalized", "source", "scored", "predicted_alerts"):
             setattr(self, name, os.path.join(root, name))
 
 
@@ -62,13 +65,22 @@ def _overwrite_partitions(df: DataFrame, path: str, column: str, fmt: str = "par
     writer.format(fmt).save(path)
 
 
+def _send(topic_messages: DataFrame, batch_id: int, path: str, kafka_servers: str | None) -> None:
+    """Send ``topic, value`` to Kafka topics (at least once), or to a folder partitioned by batch (once)."""
+    if kafka_servers:
+        topic_messages.select("topic", "value").write.format("kafka").option("kafka.bootstrap.servers", kafka_servers).save()
+    else:
+        _overwrite_partitions(topic_messages.withColumn("batch", F.lit(batch_id).cast("long")), path, "batch")
+
+
 def write_batch(batch: DataFrame, batch_id: int, paths: StreamPaths, batch_size: int,
-                live_topic: str, outputs: set[str], kafka_servers: str | None = None) -> None:
+                live_topic: str, outputs: set[str], kafka_servers: str | None = None,
+                model: Forest | None = None) -> None:
     """Write every output of one micro-batch, idempotently per batch id.
 
     Batches without rows (such as the ones that only advance the watermark)
-    write nothing. With ``kafka_servers`` the fan-out messages go to their
-    Kafka topics (at least once); otherwise to a folder partitioned by batch.
+    write nothing. With ``kafka_servers`` outgoing messages go to their Kafka
+    topics; otherwise to folders. A ``model`` scores every normalised row.
     """
     slots = batch.sparkSession.sparkContext.defaultParallelism
     if batch.rdd.getNumPartitions() < slots:
@@ -106,13 +118,12 @@ def write_batch(batch: DataFrame, batch_id: int, paths: StreamPaths, batch_size:
         if "rejects" in outputs:
             _overwrite_partitions(msg.stream_rejects(batch).withColumn("batch", tag), paths.rejects, "batch")
         if "fanout" in outputs:
-            fanout = msg.stream_fanout(normalized, live_topic)
-            if kafka_servers:
-                fanout.select("topic", "value").write.format("kafka").option(
-                    "kafka.bootstrap.servers", kafka_servers
-                ).save()
-            else:
-                _overwrite_partitions(fanout.withColumn("batch", tag), paths.fanout, "batch")
+            _send(msg.stream_fanout(normalized, live_topic), batch_id, paths.fanout, kafka_servers)
+        if model is not None:
+            scored = score_threats(model, normalized, tuple(msg.MESSAGE_KEY)).persist(StorageLevel.MEMORY_AND_DISK)
+            _overwrite_partitions(scored.withColumn("batch", tag), paths.scored, "batch")
+            _send(msg.predicted_alerts(scored), batch_id, paths.predicted_alerts, kafka_servers)
+            scored.unpersist()
         if "normalized" in outputs:
             _overwrite_partitions(normalized.withColumn("batch", tag), paths.normalized, "batch")
         if "source" in outputs:
@@ -129,15 +140,15 @@ def start_stream(messages: DataFrame, paths: StreamPaths, sources: list[str] | N
                  run_once: bool = False, batch_size: int = DEFAULT_BATCH_SIZE,
                  live_topic: str = msg.DEFAULT_LIVE_TOPIC, outputs: set[str] | None = None,
                  may_repeat: bool = True, trigger_interval: str = "30 seconds",
-                 kafka_servers: str | None = None):
+                 kafka_servers: str | None = None, model: Forest | None = None):
     """Start the checkpointed streaming query; with ``run_once`` it stops when drained."""
-    wanted = set(outputs or ALL_OUTPUTS)
+    wanted = ALL_OUTPUTS if outputs is None else outputs
     deduped = stream_source(messages, sources, may_repeat)
     writer = (
         deduped.writeStream
         .option("checkpointLocation", paths.checkpoint)
         .foreachBatch(lambda df, batch_id: write_batch(
-            df, batch_id, paths, batch_size, live_topic, wanted, kafka_servers))
+            df, batch_id, paths, batch_size, live_topic, wanted, kafka_servers, model))
     )
     writer = writer.trigger(availableNow=True) if run_once else writer.trigger(processingTime=trigger_interval)
     return writer.start()
@@ -147,11 +158,17 @@ def stream_threat_run(spark: SparkSession, messages: DataFrame, out_dir: str,
                       sources: list[str] | None = None, run_once: bool = False,
                       batch_size: int = DEFAULT_BATCH_SIZE, live_topic: str = msg.DEFAULT_LIVE_TOPIC,
                       outputs: set[str] | None = None, kafka_servers: str | None = None,
-                      may_repeat: bool = True):
-    """Run the stream into ``out_dir``; with ``run_once`` wait until drained and return its paths."""
+                      may_repeat: bool = True, models_dir: str | None = None):
+    """Run the stream into ``out_dir``; with ``run_once`` wait until drained and return its paths.
+
+    With ``models_dir`` every row is scored by the latest model saved there, and
+    rows predicted critical or high go to the alert topic. It is an error if
+    none is saved. A restart takes the model that is then the latest.
+    """
     paths = StreamPaths(out_dir)
+    model = load_latest(spark, models_dir) if models_dir else None
     query = start_stream(messages, paths, sources, run_once, batch_size, live_topic, outputs,
-                         kafka_servers=kafka_servers, may_repeat=may_repeat)
+                         kafka_servers=kafka_servers, may_repeat=may_repeat, model=model)
     if not run_once:
         return query
     query.awaitTermination()

@@ -7,16 +7,21 @@ import os
 from collections import Counter
 from datetime import datetime
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ioclake import schemas
 from ioclake.jobs import feeds, streams
+from ioclake.jobs.models import trained_models_dir
+from ioclake.ml.forest import score_threats
+from ioclake.ml.store import ModelMissing, load_latest
 from ioclake.sources.feeds import flat_schema, read_feed
 from ioclake.sources.store import read_stored
 from ioclake.streaming import messages as msg
 from ioclake.streaming.publish import feed_messages
 from ioclake.streaming.run import StreamPaths, chunk_run_ids, stream_threat_run
-from ioclake.streaming.source import file_messages
+from ioclake.streaming.source import file_messages, merged_ranges
 
 
 def critical_abuse(ip: str) -> str:
@@ -131,3 +136,54 @@ def test_chunks_need_no_sort_of_a_whole_partition(spark):
     assert sorted(Counter(r.run_id for r in chunks.collect()).items()) == [
         (f"stream_0000000001_otx_p0_c{i:019d}", n) for i, n in enumerate((4, 4, 2))
     ]
+
+
+def test_ranges_grow_together():
+    seen, starts, ends = set(), np.zeros(0, int), np.zeros(0, int)
+    for offsets in ([5], [7, 3], [4], [0, 9], [6, 8], [1, 2]):
+        seen |= set(offsets)
+        starts, ends = merged_ranges(starts, ends, np.array(offsets))
+        assert {o for a, b in zip(starts, ends) for o in range(a, b + 1)} == seen
+        assert (starts[1:] > ends[:-1] + 1).all()
+    assert (starts.tolist(), ends.tolist()) == ([0], [9])
+
+
+def test_repeats_are_dropped_and_late_messages_kept_over_restarts(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    landed = [range(0, 50, 2), [*range(0, 50, 2), 1, 3, 3, 150_000], [*range(50), 150_000, 150_001, 149_999]]
+    for round_, offsets in enumerate(landed):
+        land(spark, landing, [("threat.raw.otx", 0, o, f"{{\"n\": {o}}}") for o in offsets])
+        paths = stream_threat_run(spark, file_messages(spark, landing), out, run_once=True, outputs={"source"})
+        got = Counter(r.offset for r in spark.read.parquet(paths.source).collect())
+        assert got == Counter(set().union(*landed[: round_ + 1]))
+    rows = spark.read.parquet(paths.source).where("offset = 1").collect()
+    assert [(r.value, r.msg_key, r.msg_time) for r in rows] == [('{"n": 1}', None, datetime(2031, 5, 1, 0, 0, 1))]
+
+
+@pytest.fixture(scope="module")
+def models_dir(spark, sf001) -> str:
+    return trained_models_dir(spark, sf001)
+
+
+def test_stream_scores_equal_batch_scores_over_a_restart(spark, sf001, scratch, models_dir):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    source = streams.stream_source(spark, sf001)
+    parts = [source.where("offset % 3 != 0"), source.where("offset % 3 = 0 or offset % 7 = 0")]
+    for part in parts:  # the second brings some messages again
+        part.select(*schemas.FEED_MESSAGES.fieldNames()).write.mode("append").parquet(landing)
+        paths = stream_threat_run(spark, file_messages(spark, landing), out, run_once=True, outputs=set(), models_dir=models_dir)
+    scored = spark.read.parquet(paths.scored)
+    expected = score_threats(load_latest(spark, models_dir), msg.stream_normalize(source), tuple(msg.MESSAGE_KEY))
+    columns = [c for c in expected.columns if c != "pipeline_timestamp"]
+    assert Counter(map(tuple, scored.select(*columns).collect())) == Counter(map(tuple, expected.select(*columns).collect()))
+    alerts = spark.read.parquet(paths.predicted_alerts)
+    severe = scored.where("predicted_severity in ('critical', 'high')")
+    key = lambda rows, *names: Counter(map(tuple, rows.select(*names).collect()))
+    assert key(alerts, "source_topic", "source_partition", "source_offset") == key(severe, *msg.MESSAGE_KEY)
+    assert {r.topic for r in alerts.collect()} == {"threat.alerts"}
+    assert all(json.loads(r.value)["predicted_severity"] in ("critical", "high") for r in alerts.collect())
+
+
+def test_scoring_a_stream_needs_a_saved_model(spark, sf001, scratch):
+    with pytest.raises(ModelMissing):
+        streams.stream_scoring_run(spark, sf001, models_dir=os.path.join(scratch, "none"))
