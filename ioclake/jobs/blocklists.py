@@ -6,6 +6,7 @@ its rows. Where no row is flagged, earlier files stay as they were.
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,9 @@ from ioclake.functions.times import iso_utc_text
 from ioclake.operators import blocklists as bl
 from ioclake.operators.normalize import as_of_column
 from ioclake.plans import blocklists as plans
-from ioclake.session import read_table, table_path, work_dir
+from ioclake.session import path_exists, read_table, table_path, work_dir
 from ioclake.sources import logs
+from ioclake.sources.documents import read_rules_document, read_run_history_document, write_run_history_document
 
 
 def scored_as_of(spark: SparkSession, tables_dir: str) -> datetime:
@@ -98,6 +100,25 @@ def structured_rules(spark: SparkSession, tables_dir: str, as_of=None, out_dir:
     return rules
 
 
+def json_document_scan(spark: SparkSession, tables_dir: str, rules_path: str | None = None) -> DataFrame:
+    """The typed rules of a stored rules document; without one, of the one that the scored table gives now."""
+    if rules_path is None:
+        out_dir = work_dir(spark, "rules")
+        rules = structured_rules(spark, tables_dir, out_dir=out_dir)
+        rules_path = os.path.join(out_dir, plans.RULES_FILE)
+        if not path_exists(spark, rules_path):  # nothing is flagged
+            return rules.limit(0)
+    return read_rules_document(spark, rules_path)[1].select(*bl.RULE_COLUMNS)
+
+
+def run_history_scan(spark: SparkSession, tables_dir: str, document_path: str | None = None) -> DataFrame:
+    """The typed runs of a stored run-history document; without one, of the one that the run ledger gives now."""
+    if document_path is None:
+        document_path = work_dir(spark, "run-history")
+        write_run_history_document(spark, read_table(spark, tables_dir, "run_ledger"), document_path)
+    return read_run_history_document(spark, document_path)
+
+
 def block_report(spark: SparkSession, tables_dir: str, dry_run: bool = False, out_dir: str | None = None) -> DataFrame:
     """What a block-list update over the scored table covers; written too, unless a dry run or nothing to do."""
     scored = _scored(spark, tables_dir)

@@ -6,13 +6,18 @@ and returns a DataFrame; nothing is collected except single aggregate values.
 
 from __future__ import annotations
 
+import logging
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ioclake.jobs.common import landed_as_of
 from ioclake.operators import dedup, flatten, insights, normalize, reports
 from ioclake.sources import feeds
-from ioclake.session import read_table
+from ioclake.session import read_table, stored
+
+log = logging.getLogger(__name__)
 
 
 def abuse_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,20 +136,23 @@ def unified_feeds(spark: SparkSession, tables_dir: str, sources: list[str] | Non
                   as_of=None) -> tuple[DataFrame, dict[str, str]]:
     """Normalised, stacked rows of the requested feeds, and the errors of failed feeds.
 
-    Unknown names and feeds that fail to load contribute nothing.
+    Unknown names contribute nothing, nor do feeds of which any part can't be
+    read: each feed's rows are written out whole before they are stacked.
     """
     as_of = as_of or landed_as_of(spark, tables_dir)
-    frames, errors = [], {}
-    for source in dict.fromkeys(sources if sources is not None else feeds.ALL_FEEDS):
-        if source not in feeds.FEED_TABLES:
-            continue
+    names = [s for s in dict.fromkeys(sources if sources is not None else feeds.ALL_FEEDS) if s in feeds.FEED_TABLES]
+
+    def landed(source: str) -> DataFrame | Exception:
         try:
-            feed = feeds.read_feed(spark, tables_dir, source)
-        except feeds.FeedUnavailable as exc:
-            errors[source] = str(exc)
-            continue
-        frames.append(normalize.normalize(source, feed.flat(), as_of))
-    return normalize.union_unified(spark, frames), errors
+            flat = feeds.read_feed(spark, tables_dir, source, check=False).flat()
+            return stored(normalize.normalize(source, flat, as_of), f"feed-{source}")
+        except Exception as error:  # whatever fails, fails this feed alone
+            return error
+
+    with ThreadPoolExecutor(max_workers=len(feeds.ALL_FEEDS)) as pool:
+        found = dict(zip(names, pool.map(landed, names)))
+    errors = {source: f"{type(e).__name__}: {str(e)[:300]}" for source, e in found.items() if isinstance(e, Exception)}
+    return normalize.union_unified(spark, [rows for source, rows in found.items() if source not in errors]), errors
 
 
 def union_feeds(spark: SparkSession, tables_dir: str, sources: list[str] | None = None,
@@ -155,8 +163,11 @@ def union_feeds(spark: SparkSession, tables_dir: str, sources: list[str] | None
 
 def dedup_indicators(spark: SparkSession, tables_dir: str, sources: list[str] | None = None,
                      as_of=None) -> DataFrame:
-    """The first row per feed and indicator value, in arrival order."""
-    return dedup.dedup_indicators(union_feeds(spark, tables_dir, sources, as_of))
+    """The first row per feed and indicator value, in arrival order; logs how many rows that removes."""
+    once, removed = dedup.dedup_counted(union_feeds(spark, tables_dir, sources, as_of))
+    once = stored(once, "indicators")
+    log.info("%s repeated rows removed", removed())
+    return once
 
 
 def rank_by_score(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -101,6 +101,11 @@ def training_run(spark: SparkSession, tables_dir: str, models_dir: str | None =
     return result.report
 
 
+def model_backtest(spark: SparkSession, tables_dir: str, seed: int = features.SEED) -> DataFrame:
+    """Accuracy on the last fifth of the runs of a model fitted on the runs before, per run and for known indicators."""
+    return plans.backtest(spark, _history(spark, tables_dir), seed=seed)
+
+
 def model_store(spark: SparkSession, tables_dir: str, models_dir: str | None = None) -> DataFrame:
     """Train and save a model version; return the metrics table of all saved versions."""
     models_dir = models_dir or work_dir(spark, "models")

@@ -19,9 +19,10 @@ from ioclake.operators import dedup, reports
 from ioclake.operators.dedup import DEDUP_INDICATORS_SQL
 from ioclake.operators.flatten import AS_OF_SQL
 from ioclake.plans.batch import BatchPaths, batch_threat_run as run_batch, ledger_entry, stats_entry
-from ioclake.session import path_exists, read_table, work_dir
+from ioclake.plans.history import daily_runs
+from ioclake.session import path_exists, read_table, stored, work_dir
 from ioclake.sinks import tables
-from ioclake.sources import store
+from ioclake.sources import feeds, store
 from ioclake.sources.feeds import ALL_FEEDS
 
 
@@ -62,6 +63,20 @@ def history_append(spark: SparkSession, tables_dir: str, history_path: str | Non
     return earlier.filter(~F.col("run_id").eqNullSafe(run_id)).unionByName(added)
 
 
+def history_rebuild(spark: SparkSession, tables_dir: str, history_path: str | None = None,
+                    run_time: str = "02:00") -> DataFrame:
+    """Write the history anew from all landed responses, one run a day at ``run_time`` UTC; return its runs.
+
+    Runs that the history already has are replaced. A feed that can't be read
+    fails the rebuild, since its rows would be missing from every run.
+    """
+    landed = [feeds.read_feed(spark, tables_dir, name) for name in ALL_FEEDS]
+    path = history_path or work_dir(spark, "rebuilt-history")
+    runs = stored(daily_runs(spark, landed, run_time), "daily-runs")
+    tables.write_runs(runs, path)
+    return store.read_stored(spark, path).join(runs.select("run_id").distinct(), "run_id", "left_semi")
+
+
 def scored_sink(spark: SparkSession, tables_dir: str, scored_path: str | None = None) -> DataFrame:
     """Replace the scored table with a fresh scoring of the latest stored run."""
     path = scored_path or work_dir(spark, "scored")

@@ -88,15 +88,15 @@ def severity_labels(rows: DataFrame) -> DataFrame:
                        severity_label(F.col("severity")).alias("label"))
 
 
-def labelled_rows(rows: DataFrame) -> DataFrame:
-    """Stored rows with their features and label, ready for the split and the forest.
+def labelled_rows(rows: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Stored rows with their features and label, ready for the split and the forest, and the columns in ``also``.
 
     ``row_key`` hashes every stored column, so it names a row independently of
     partitioning (identical rows share it, which cannot change any result).
     """
     stored = [c for c in schemas.STORED_COLUMNS if c in rows.columns]
     return rows.select(
-        "source", "indicator_value", "severity",
+        "source", "indicator_value", "severity", *also,
         F.xxhash64(*[F.col(c) for c in stored]).alias("row_key"),
         severity_label(F.col("severity")).alias("label"),
         *feature_columns(MODEL_PREFIX),

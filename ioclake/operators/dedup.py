@@ -8,7 +8,9 @@ that fills a third of a feed still reaches the reducer as one row per map task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ioclake.functions.ordering import number_rows
@@ -20,9 +22,12 @@ DEDUP_KEYS = ["source", "indicator_value"]
 ARRIVAL_ORDER = ["ingest_seq", "ingest_pos", "indicator_type"]
 
 
-def dedup_indicators(unified: DataFrame) -> DataFrame:
-    """The first row per (source, indicator_value) in arrival order, columns unchanged."""
-    first = Window.partitionBy(*DEDUP_KEYS).orderBy(*ARRIVAL_ORDER)
+def dedup_indicators(unified: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """The first row per (source, indicator_value) in arrival order, columns unchanged.
+
+    Rows that differ in a column named in ``within`` are kept apart.
+    """
+    first = Window.partitionBy(*within, *DEDUP_KEYS).orderBy(*ARRIVAL_ORDER)
     return (
         unified.withColumn("_arrival_rank", F.row_number().over(first))
         .filter(F.col("_arrival_rank") == 1)
@@ -30,9 +35,16 @@ def dedup_indicators(unified: DataFrame) -> DataFrame:
     )
 
 
-def rows_removed(before: DataFrame, after: DataFrame) -> int:
-    """Rows the deduplication removed (input rows minus output rows)."""
-    return before.count() - after.count()
+def dedup_counted(unified: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """Deduplicated rows, and a function that tells how many rows were removed.
+
+    Both sides are counted while the result is first computed; the function
+    waits for that.
+    """
+    before, after = Observation(), Observation()
+    rows = F.count(F.lit(1)).alias("rows")
+    once = dedup_indicators(unified.observe(before, rows)).observe(after, rows)
+    return once, lambda: before.get["rows"] - after.get["rows"]
 
 
 def score_order() -> list:

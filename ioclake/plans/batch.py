@@ -93,7 +93,9 @@ def batch_threat_run(spark: SparkSession, tables_dir: str, paths: BatchPaths, as
     unified, errors = unified_feeds(spark, tables_dir, sources, as_of)
     for source, message in errors.items():
         log.warning("run %s: feed %s skipped: %s", run_id, source, message)
-    snapshot = tables.snapshot_parquet(spark, dedup.dedup_indicators(unified), paths.snapshots, run_id)
+    once, removed = dedup.dedup_counted(unified)
+    snapshot = tables.snapshot_parquet(spark, once, paths.snapshots, run_id)
+    log.info("run %s: %s repeated rows removed", run_id, removed())
     stored = not snapshot.isEmpty()
     files = ml = firewall = None
     stats = None

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from ioclake.functions.times import iso_utc_text
 from ioclake.operators import blocklists as bl
 from ioclake.operators.normalize import as_of_column
-from ioclake.sinks.text import write_lines
-from ioclake.sources.documents import read_rule_lines
+from ioclake.sinks.text import write_json_list, write_lines
+from ioclake.sources.documents import read_rules_document
 
 IP_FILE = "block_ips"
 DOMAIN_FILE = "block_domains"
@@ -67,17 +67,17 @@ def write_hosts_file(spark: SparkSession, lines: DataFrame, out_dir: str, as_of,
 
 def write_rules(spark: SparkSession, rules: DataFrame, ips_blocked: int, domains_blocked: int, total: int,
                 out_dir: str, as_of, single_file: bool = False) -> None:
-    """The rules as JSON lines after one line with the totals."""
+    """One JSON document with the totals and the list of rules."""
     header = json.dumps({
         "generated_at": _stamp(spark, as_of), "total_rules": total,
-        "ips_blocked": ips_blocked, "domains_blocked": domains_blocked,
+        "ips_blocked": ips_blocked, "domains_blocked": domains_blocked, "rules": [],
     })
     fields = [iso_utc_text(F.col(c)).alias(c) if c == "generated_at" else F.col(c) for c in bl.RULE_COLUMNS]
     lines = rules.select(
         F.monotonically_increasing_id().alias("line"),
         F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("text"),
     )
-    write_lines(spark, [header], lines, [], os.path.join(out_dir, RULES_FILE), single_file)
+    write_json_list(spark, header[:-2], lines, header[-2:], os.path.join(out_dir, RULES_FILE), single_file)
 
 
 def write_report(report: DataFrame, out_dir: str) -> None:
@@ -117,7 +117,7 @@ def blocklist_run(spark: SparkSession, scored: DataFrame, out_dir: str, as_of,
 
 def enforcement_dry_run(spark: SparkSession, rules_path: str, as_of, apply_log: str) -> DataFrame:
     """Dry-run the stored rules document: action counts and previews, appended to the apply log."""
-    _, rules = read_rule_lines(spark, rules_path)
+    _, rules = read_rules_document(spark, rules_path)
     plan = bl.enforcement_plan(rules, as_of_column(as_of)).cache()
     bl.apply_log_line(plan).write.mode("append").text(apply_log)
     return plan

@@ -12,10 +12,12 @@ severity label mostly derives from it.
 from __future__ import annotations
 
 import logging
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ioclake.ml import evaluation, features, forest, store
 from ioclake.operators import reports
@@ -79,6 +81,38 @@ def training_run(spark: SparkSession, history: DataFrame, models_dir: str,
     return TrainingResult(report, version, gate, cv, importances)
 
 
+BACKTEST_SCHEMA = "run_id string, known boolean, count bigint, accuracy double, baseline double"
+
+
+def backtest(spark: SparkSession, history: DataFrame, test_share: float = 0.2, seed: int = features.SEED,
+             num_trees: int = forest.NUM_TREES) -> DataFrame:
+    """How a model fitted on earlier runs does on each later one, for known and for new indicators apart.
+
+    The last ``test_share`` of the runs, rounded up, are tested. An indicator is
+    known if its feed reported it in an earlier run. ``baseline`` is the share
+    that the most frequent earlier class gets right. With fewer than 50 earlier
+    rows there is no result.
+    """
+    runs = history.select("run_id").distinct()
+    tested = math.ceil(round(test_share * runs.count(), 9))
+    first = runs.orderBy(F.desc("run_id")).limit(tested).agg(F.min("run_id")).first()[0]
+    rows = features.labelled_rows(history, also=("run_id",))
+    earlier, later = rows.where(F.col("run_id") < first), rows.where(F.col("run_id") >= first)
+    if not features.gate_passes(earlier):
+        return spark.createDataFrame([], BACKTEST_SCHEMA)
+    weights = features.class_weights(earlier).cache()
+    usual = weights.orderBy(F.desc("count"), "label").first()["label"]
+    model = forest.fit(earlier, weights, seed, num_trees)
+    seen = earlier.select(F.col("source").alias("seen_source"), F.col("indicator_value").alias("seen_value")).distinct()
+    same = F.col("source").eqNullSafe(F.col("seen_source")) & F.col("indicator_value").eqNullSafe(F.col("seen_value"))
+    marked = forest.predict(model, later).join(seen.withColumn("known", F.lit(True)), same, "left")
+    share = lambda right: F.avg(right.cast("double"))
+    return marked.groupBy("run_id", F.coalesce("known", F.lit(False)).alias("known")).agg(
+        F.count(F.lit(1)).alias("count"), share(F.col("label") == F.col("prediction")).alias("accuracy"),
+        share(F.col("label") == usual).alias("baseline"),
+    )
+
+
 def score_latest(spark: SparkSession, history: DataFrame, models_dir: str) -> DataFrame:
     """Score the latest stored run with the latest saved model (fails when there is none)."""
     model = store.load_latest(spark, models_dir)

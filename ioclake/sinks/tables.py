@@ -84,8 +84,8 @@ def history_append(spark: SparkSession, rows: DataFrame, history_path: str, run_
     return store.read_stored(spark, history_path)
 
 
-def seed_history(spark: SparkSession, history: DataFrame, history_path: str) -> None:
-    """Lay out an existing history export as a run-partitioned table at ``history_path``.
+def write_runs(history: DataFrame, history_path: str) -> None:
+    """Write many runs at once, each as its own partition, replacing exactly those runs.
 
     The ``rebalance`` hint shuffles on run_id and lets adaptive execution split
     an oversized run over several tasks and pack small runs together, so each

@@ -9,6 +9,7 @@ files concatenate in file order without one task ever holding the whole list;
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SECTION_HEADER = 0
 SECTION_BODY = 1
@@ -32,3 +33,16 @@ def write_lines(spark: SparkSession, header: list[str], body: DataFrame, footer:
     else:
         ordered = lines.repartitionByRange("section", "line").sortWithinPartitions("section", "line")
     ordered.select("text").write.mode("overwrite").text(path)
+
+
+def write_json_list(spark: SparkSession, opening: str, rows: DataFrame, closing: str, path: str,
+                    single_file: bool = False) -> None:
+    """Write one JSON document that holds a list, with one row of the list a line.
+
+    ``opening`` ends with the list's ``[`` and ``closing`` begins with its ``]``. Part
+    files one after the other are the document, so many tasks write it. ``rows``
+    has ``line``, which orders the list, and ``text``, JSON without line breaks.
+    """
+    first = rows.agg(F.min("line")).first()[0]
+    comma = F.when(F.col("line") == first, "").otherwise(",")
+    write_lines(spark, [opening], rows.select("line", F.concat(comma, "text").alias("text")), [closing], path, single_file)

@@ -1,9 +1,8 @@
-"""JSON documents: the block-rules document and run-history documents.
+"""JSON documents: the block rules, and the run history.
 
-Rules written by the block-list update are JSON lines: one header object
-(generation time and totals) followed by one object per rule. Documents in the
-single-object shape (a header with a ``rules`` array) and run histories kept
-as one JSON array are read with ``multiLine`` and flattened with ``inline``.
+Documents written by this library have one element of their list a line (see
+``sinks.text.write_json_list``), so many tasks read one together. Others, laid
+out in any way, are read whole by one task a file.
 """
 
 from __future__ import annotations
@@ -14,6 +13,8 @@ from pyspark.sql import types as T
 
 from ioclake import schemas
 from ioclake.functions.times import parse_iso_utc
+from ioclake.session import path_exists
+from ioclake.sinks.text import write_json_list
 
 RULE_FIELDS = [
     ("indicator_value", T.StringType()), ("indicator_type", T.StringType()),
@@ -26,7 +27,6 @@ RULE = T.StructType([T.StructField(n, t) for n, t in RULE_FIELDS])
 HEADER_FIELDS = [
     ("total_rules", T.LongType()), ("ips_blocked", T.LongType()), ("domains_blocked", T.LongType()),
 ]
-RULE_LINES = T.StructType(RULE.fields + [T.StructField(n, t) for n, t in HEADER_FIELDS])
 RULES_DOCUMENT = T.StructType(
     [T.StructField("generated_at", T.StringType())]
     + [T.StructField(n, t) for n, t in HEADER_FIELDS]
@@ -41,30 +41,45 @@ def _typed_rules(rules: DataFrame) -> DataFrame:
     )
 
 
-def read_rule_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """(header, rules) of a rules document written as JSON lines."""
-    lines = spark.read.schema(RULE_LINES).json(path)
-    header = lines.filter(F.col("total_rules").isNotNull()).select(
-        parse_iso_utc(F.col("generated_at")).alias("generated_at"), *[n for n, _ in HEADER_FIELDS]
-    )
-    rules = _typed_rules(lines.filter(F.col("total_rules").isNull()))
-    return header, rules
+def _list_of(spark: SparkSession, path: str, opening: str, element: T.StructType) -> tuple[DataFrame, DataFrame] | None:
+    """The opening line, and the elements of a list that has one a line; none for another layout."""
+    lines, line = spark.read.text(path), F.col("value")
+    opens = line.startswith(opening) & line.endswith("[")
+    holds_row = (line.startswith("{") | line.startswith(",{")) & line.endswith("}")
+    if not lines.agg(F.bool_or(opens) & F.bool_and(opens | holds_row | line.startswith("]"))).first()[0]:
+        return None
+    rows = lines.where(holds_row).select(F.from_json(F.ltrim("value", F.lit(",")), element).alias("row"))
+    return lines.where(opens), rows.select("row.*")
 
 
 def read_rules_document(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """(header, rules) of rules documents in the single-object shape, one document per file."""
-    docs = spark.read.schema(RULES_DOCUMENT).option("multiLine", True).json(path)
+    """(header, rules) of the rules document; it is an error if there is none."""
+    found = _list_of(spark, path, '{"generated_at"', RULE)
+    if found:
+        first, rules = found
+        docs = first.select(F.from_json(F.concat("value", F.lit("]}")), RULES_DOCUMENT).alias("doc")).select("doc.*")
+    else:
+        docs = spark.read.schema(RULES_DOCUMENT).option("multiLine", True).json(path)
+        rules = docs.select(F.inline("rules"))
     header = docs.select(
         parse_iso_utc(F.col("generated_at")).alias("generated_at"), *[n for n, _ in HEADER_FIELDS]
     )
-    rules = _typed_rules(docs.select(F.inline("rules")))
-    return header, rules
+    return header, _typed_rules(rules)
+
+
+def write_run_history_document(spark: SparkSession, ledger: DataFrame, path: str) -> None:
+    """The run ledger as one JSON array, in the order of the runs' numbers."""
+    rows = ledger.select(F.col("ledger_seq").alias("line"), F.to_json(F.struct(*schemas.RUN_LEDGER.fieldNames())).alias("text"))
+    write_json_list(spark, "[", rows, "]", path)
 
 
 def read_run_history_document(spark: SparkSession, path: str) -> DataFrame:
-    """Run summaries kept as one JSON array per file, read as ledger rows (ledger_seq in file order)."""
-    fields = [f for f in schemas.RUN_LEDGER.fields if f.name != "ledger_seq"]
-    runs = spark.read.schema(T.StructType(fields)).option("multiLine", True).json(path)
-    return runs.select(
-        (F.monotonically_increasing_id() + 1).alias("ledger_seq"), *[f.name for f in fields]
-    )
+    """Run summaries kept as one JSON array, one row each; none if there is no such document.
+
+    Runs without a number are numbered in the order of the document.
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schemas.RUN_LEDGER)
+    found = _list_of(spark, path, "[", schemas.RUN_LEDGER)
+    runs = found[1] if found else spark.read.schema(schemas.RUN_LEDGER).option("multiLine", True).json(path)
+    return runs.withColumn("ledger_seq", F.coalesce("ledger_seq", F.monotonically_increasing_id() + 1))

@@ -57,8 +57,11 @@ class Feed:
         return flatten.flatten_nvd(self.pages)
 
 
-def read_feed(spark: SparkSession, tables_dir: str, name: str) -> Feed:
-    """Read one feed's tables with declared schemas; raise FeedUnavailable on failure."""
+def read_feed(spark: SparkSession, tables_dir: str, name: str, check: bool = True) -> Feed:
+    """Read one feed's tables with declared schemas; raise FeedUnavailable on failure.
+
+    Without ``check``, damage shows only when the rows are read.
+    """
     if name not in FEED_TABLES:
         raise KeyError(name)
     tables = {}
@@ -67,8 +70,9 @@ def read_feed(spark: SparkSession, tables_dir: str, name: str) -> Feed:
             df = read_table(spark, tables_dir, table)
             # Read one row and every file's footer now, so a missing, mismatched
             # or damaged table fails here rather than inside a later job.
-            df.limit(1).collect()
-            df.count()
+            if check:
+                df.limit(1).collect()
+                df.count()
         except Exception as exc:  # any read failure makes the feed unavailable
             raise FeedUnavailable(f"{table}: {type(exc).__name__}: {str(exc)[:300]}") from exc
         tables[table] = df

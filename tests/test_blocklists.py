@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,12 +12,20 @@ from pyspark.sql import functions as F
 from ioclake import schemas
 from ioclake.jobs import blocklists as jobs
 from ioclake.operators import blocklists as bl
-from ioclake.plans.blocklists import blocklist_run, enforcement_dry_run
-from ioclake.sources.documents import read_rule_lines, read_rules_document, read_run_history_document
+from ioclake.plans.blocklists import blocklist_run, enforcement_dry_run, write_rules
+from ioclake.session import read_table
+from ioclake.sources.documents import read_rules_document, read_run_history_document
 
 AS_OF = "2031-06-01T00:00:00Z"
 
 
+@pytest.fixture()
+def many_small_tasks(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.enabled")
+
+
 def scored(spark, rows):
     full = [
         (f"r{i}", src, "ip", value, "malware", sev, 8.0, "US", "", "d" * 250, None, None,
@@ -95,7 +104,7 @@ def test_each_job_writes_its_file(spark, sf001, scratch):
     for job, name in ((jobs.ipset_rules, "ipset_rules.sh"), (jobs.hosts_rules, "hosts_block")):
         assert {r.text for r in job(spark, sf001, out_dir=scratch).collect()} - {""} <= set(lines(name))
     n = jobs.structured_rules(spark, sf001, out_dir=scratch).count()
-    header, rules = read_rule_lines(spark, os.path.join(scratch, "firewall_rules"))
+    header, rules = read_rules_document(spark, os.path.join(scratch, "firewall_rules"))
     assert header.first().total_rules == rules.count() == n
     report = jobs.block_report(spark, sf001, out_dir=scratch).first()
     assert spark.read.json(os.path.join(scratch, "block_report")).first().total_blocked == report.total_blocked == n
@@ -106,7 +115,7 @@ def test_rules_document_round_trip_and_dry_run(spark, scratch):
                                                                     "CVE-2031-1"]])
     out = os.path.join(scratch, "lists")
     blocklist_run(spark, df, out, AS_OF)
-    header, rules = read_rule_lines(spark, os.path.join(out, "firewall_rules"))
+    header, rules = read_rules_document(spark, os.path.join(out, "firewall_rules"))
     head = header.first()
     assert (head.total_rules, head.ips_blocked, head.domains_blocked) == (4, 1, 1)
     assert rules.count() == 4 and rules.filter(F.col("description").isNull()).count() == 0
@@ -133,3 +142,31 @@ def test_single_object_documents(spark, scratch):
     assert header.first().total_rules == 2 and rules.count() == 2
     history = read_run_history_document(spark, os.path.join(scratch, "runs.json")).orderBy("ledger_seq").collect()
     assert [r.status for r in history] == ["success", "failed"]
+
+
+def test_rules_come_back_from_one_json_document(spark, scratch, many_small_tasks):
+    # Made-up values with everything that JSON has to escape, and line ends that aren't escaped.
+    values = ['10.0.0.1', '10.0.0.1', 'a"b\\c.example', "line\nbreak\r\n", " sp ace\t", "ünï\u2028code", "],[{", None]
+    df = scored(spark, [("otx", v, "high", "high", True) for v in values]).repartition(5)
+    rules = bl.structured_rules(bl.block_candidates(df), F.lit("2031-06-01 00:00:00").cast("timestamp")).cache()
+    write_rules(spark, rules, 1, 0, rules.count(), scratch, AS_OF)
+    path = os.path.join(scratch, "firewall_rules")
+    files = sorted(f for f in os.listdir(path) if f.startswith("part-"))
+    document = json.loads("".join(open(os.path.join(path, f), newline="").read() for f in files))
+    assert len(files) > 1 and document["total_rules"] == len(document["rules"]) == rules.count()
+    back = read_rules_document(spark, path)[1].select(*bl.RULE_COLUMNS)
+    key = lambda r: tuple(r)[:-1]
+    assert Counter(map(key, back.collect())) == Counter(map(key, rules.collect()))
+    write_rules(spark, rules.limit(0), 0, 0, 0, scratch, AS_OF)
+    assert read_rules_document(spark, path)[1].count() == 0
+    with pytest.raises(Exception):
+        read_rules_document(spark, os.path.join(scratch, "none"))
+
+
+def test_stored_documents_equal_their_tables(spark, sf001, scratch):
+    rules = jobs.structured_rules(spark, sf001)
+    text = lambda df: Counter(str(tuple(r)) for r in df.collect())
+    assert text(jobs.json_document_scan(spark, sf001)) == text(rules)
+    ledger = read_table(spark, sf001, "run_ledger")
+    assert text(jobs.run_history_scan(spark, sf001)) == text(ledger)
+    assert jobs.run_history_scan(spark, sf001, os.path.join(scratch, "none")).count() == 0

@@ -196,7 +196,8 @@ def test_dedup_keeps_first_per_feed_and_is_idempotent(spark):
     assert sorted(r.record_id for r in once.collect()) == ["a", "c", "d", "f"]
     twice = dedup.dedup_indicators(once.repartition(5))
     assert sorted(r.record_id for r in twice.collect()) == ["a", "c", "d", "f"]
-    assert dedup.rows_removed(unified, once) == 2
+    counted, removed = dedup.dedup_counted(unified)
+    assert counted.count() == once.count() and removed() == 2
 
 
 def test_feed_scan_isolates_failed_and_unknown_feeds(spark, sf001, scratch):

@@ -62,6 +62,22 @@ def test_damaged_later_file_fails_only_its_feed(spark, sf001, scratch):
     assert {r["source"] for r in stored.select("source").distinct().collect()} == sources
 
 
+def test_a_damaged_data_page_fails_only_its_feed(spark, sf001, scratch):
+    for table in ("otx_pages", "vt_lookups", "watchlist", "cve_items", "threat_history", "run_ledger"):
+        shutil.copy(os.path.join(sf001, f"{table}.parquet"), scratch)
+    damaged = os.path.join(scratch, "abuse_pages.parquet")
+    os.makedirs(damaged)
+    for name in ("a.parquet", "b.parquet"):
+        shutil.copy(os.path.join(sf001, "abuse_pages.parquet"), os.path.join(damaged, name))
+    with open(os.path.join(damaged, "b.parquet"), "r+b") as file:  # the footer stays whole
+        size = file.seek(0, os.SEEK_END)
+        file.seek(size // 4)
+        file.write(b"\xff" * (size // 4))
+    rows, errors = feeds.unified_feeds(spark, scratch)
+    assert {r["source"] for r in rows.select("source").distinct().collect()} == {"otx", "virustotal", "nvd"}
+    assert list(errors) == ["abuseipdb"]
+
+
 @pytest.mark.parametrize("text, good", [
     ('{"a": 1}]', False), ('{"a": 1}] trailing words', False), ('{"a": 1}],[{"b": 2}', False), ('{"a": 1}}', False),
     ('{"a": 1}, "b": {"c": 2}', False), ('{"a": 1},{"b": 2}]', False), ('{"a": 1}} words', False), ('null', False), (' {"a": "]}"} ', True),

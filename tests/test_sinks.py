@@ -33,7 +33,7 @@ def test_snapshot_rewrite_replaces_only_its_run(spark, scratch):
 
 def test_history_retry_does_not_duplicate(spark, scratch):
     path = os.path.join(scratch, "history")
-    tables.seed_history(spark, tables.stored_rows(unified(spark, ["old"]), "20300101_000000"), path)
+    tables.write_runs(tables.stored_rows(unified(spark, ["old"]), "20300101_000000"), path)
     tables.history_append(spark, unified(spark, ["a", "old"]), path, "20310101_000000")
     after = tables.history_append(spark, unified(spark, ["a", "old"]), path, "20310101_000000")
     assert sorted(r.indicator_value for r in after.collect()) == ["a", "old", "old"]
