@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from math import log2
 
@@ -14,7 +15,7 @@ KNOWN = (
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 )
-SPAN = "start:int,rank:int,end:int,kind:string"
+SPAN = "start:int,rank:int,end:int,kind:string,first_byte:int,last_byte:int,value:string"
 
 
 @dataclass(frozen=True)
@@ -37,10 +38,30 @@ ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
     r"(?i)abcdefgh|01234567|12345678|example|placeholder|xxxxxx",
 )
+#: Stands for each character of a known secret while other strings are looked for.
+TAKEN = "\x01"
+#: Groups of 8 or more characters, each with a letter among digits, that continue a known secret.
+KEY_GROUPS = r"(?:[+/_-]?(?=[A-Za-z]*[0-9]+[A-Za-z]+[0-9])[0-9A-Za-z]{8,}(?![0-9A-Za-z]))+"
+CONTINUED = rf"(?<={TAKEN}){KEY_GROUPS}|(?<![0-9A-Za-z]){KEY_GROUPS}[+/_-]?(?={TAKEN})"
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it occurs there."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each value combined with all before it, in as many passes as the length has binary digits."""
+
+    def further(done: Column, step: Column) -> Column:
+        return F.transform(done, lambda x, i: F.when(i >= step, combine(x, F.get(done, i - step))).otherwise(x))
+
+    steps = F.array(*(F.lit(1 << i) for i in range(31)))
+    return _with(values, lambda v: F.aggregate(F.filter(steps, lambda step: step < F.size(v)), v, further))
 
 
 def _spans(text: Column, pattern: str, kind: str, rank: int, group: int = 0, least: int = 0) -> Column:
-    """Every match of a pattern as a span of code points with the group's value.
+    """Every match of a pattern as a span of code points and of bytes, with the group's value.
 
     Matches and the texts between them alternate, so running lengths give the
     positions.
@@ -49,23 +70,43 @@ def _spans(text: Column, pattern: str, kind: str, rank: int, group: int = 0, lea
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.regexp_extract_all(text, F.lit(pattern), F.lit(group)),
         F.split(text, pattern, -1),
     )
-    parts = F.arrays_zip(whole.alias("whole"), value.alias("value"), F.slice(between, 1, F.size(whole)).alias("between"))
-    empty = F.from_json(F.lit("[]"), f"array<struct<{SPAN},value:string>>")
-
-    def add(found: Column, part: Column) -> Column:
-        start = found["at"] + F.length(part["between"])
-        end = start + F.length(part["whole"])
-        span = F.struct(
-            start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"),
-            part["value"].alias("value"),
-        )
-        return F.struct(end.alias("at"), F.concat(found["spans"], F.array(span)).alias("spans"))
-
-    start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
-    spans = F.aggregate(parts, start, add, lambda found: found["spans"])
+    parts = F.arrays_zip(whole.alias("whole"), value.alias("value"), between.alias("between"))
+    empty = F.from_json(F.lit("[]"), f"array<struct<{SPAN}>>")
+
+    def placed(parts: Column) -> Column:
+        ends = lambda size: _running(F.transform(parts, lambda p: size(p["between"]) + size(p["whole"])), Column.__add__)
+        places = F.arrays_zip(parts.alias("part"), ends(F.length).alias("end"), ends(F.octet_length).alias("last_byte"))
+        return F.transform(places, lambda p: F.struct(
+            (p["end"] - F.length(p["part"]["whole"])).alias("start"), F.lit(rank).alias("rank"), p["end"].alias("end"), F.lit(kind).alias("kind"),
+            (p["last_byte"] - F.octet_length(p["part"]["whole"])).alias("first_byte"), p["last_byte"].alias("last_byte"),
+            p["part"]["value"].alias("value"),
+        ))
+
+    # The text after the last match has none of its own.
+    spans = _with(F.filter(parts, lambda p: p["whole"].isNotNull()), placed)
     return F.when(text.rlike(pattern), F.filter(spans, lambda s: F.length(s["value"]) >= least)).otherwise(empty)
 
 
+def _replaced(text: Column, spans: Column, new: Callable[[Column, Column], Column]) -> Column:
+    """The text with ``new(span, end)`` for every span, where ``end`` is the largest end, in bytes, of those before.
+
+    Spans are sorted by start. What lies between them stays.
+    """
+
+    def pieces(data: Column, spans: Column) -> Column:
+        ends = _running(F.transform(spans, lambda s: s["last_byte"]), F.greatest)
+        # Each span with the largest end before it, and a last end for the text after all spans.
+        before = F.concat(F.array(F.lit(0)), ends)
+        gaps = F.transform(F.arrays_zip(spans.alias("span"), before.alias("end")), lambda p: F.concat(
+            F.substring(data, p["end"] + 1, F.coalesce(p["span"]["first_byte"], F.octet_length(data)) - p["end"]).cast("string"),
+            F.coalesce(new(p["span"], p["end"]), F.lit("")),
+        ))
+        return F.array_join(gaps, "")
+
+    changed = _with(text.cast("binary"), lambda data: _with(spans, lambda found: pieces(data, found)))
+    return F.when(F.size(spans) > 0, changed).otherwise(text)
+
+
 def highest_entropy(value: Column, window: int) -> Column:
     """The highest Shannon entropy, in bits, of ``window`` consecutive characters of a string.
 
@@ -74,8 +115,11 @@ def highest_entropy(value: Column, window: int) -> Column:
     terms change. Strings shorter than the window give null.
     """
     steps = [0.0] + [n * log2(n) - (n - 1) * log2(n - 1) if n > 1 else 0.0 for n in range(1, window + 1)]
-    step = F.array(*map(F.lit, steps))
-    characters = F.split(value, "")
+    return _with(F.split(value, ""), lambda characters: _highest_entropy(characters, window, F.array(*map(F.lit, steps))))
+
+
+def _highest_entropy(characters: Column, window: int, step: Column) -> Column:
+    """``highest_entropy`` of a list of characters; ``step`` is what the n-th occurrence of one adds to the sum."""
 
     def change(start: Column, at: Column) -> Column:
         """What the character ``at`` adds to the sum of the window from ``start``, or leaves behind."""
@@ -96,12 +140,12 @@ def highest_entropy(value: Column, window: int) -> Column:
         )
 
     start = F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("seen"), F.lit(None).cast("double").alias("least"))
-    changes = F.transform(F.sequence(F.lit(1), F.length(value)), moved)
+    changes = F.transform(F.sequence(F.lit(1), F.size(characters)), moved)
     return F.aggregate(changes, start, follow, lambda s: F.lit(log2(window)) - s["least"] / window)
 
 
 def _plain(spans: Column) -> Column:
-    return F.transform(spans, lambda s: F.struct(s["start"], s["rank"], s["end"], s["kind"]))
+    return F.transform(spans, lambda s: F.struct(*(s[name] for name in ("start", "rank", "end", "kind", "first_byte", "last_byte"))))
 
 
 def known_secrets(text: Column) -> Column:
@@ -113,55 +157,43 @@ def known_secrets(text: Column) -> Column:
     )))
 
 
-def _uncovered(run: Column, known: Column, characters: str, kind: str, rank: int) -> Column:
-    """Spans of what is left of a run without its allowed parts and the known secrets in it."""
-    cuts = F.concat(*(
-        F.transform(spans, lambda s: F.struct((s["start"] - at).alias("start"), (s["end"] - at).alias("end")))
-        for spans, at in ((_spans(run["value"], "|".join(ALLOWED), "allowed", 0), F.lit(0)), (known, run["start"]))
-    ))
-
-    def blank(value: Column, cut: Column) -> Column:
-        start = F.greatest(cut["start"], F.lit(0))
-        size = F.least(cut["end"], F.length(value)) - start
-        return F.when(size > 0, F.overlay(value, F.repeat(F.lit(" "), size), start + 1, size)).otherwise(value)
-
-    # A list of one text, so that the expression for it stands in the plan once.
-    blanked = F.array(F.aggregate(cuts, run["value"], blank))
-    left = F.flatten(F.transform(blanked, lambda value: _spans(value, f"{characters}+", kind, rank)))
-    return F.transform(left, lambda s: F.struct(
-        (s["start"] + run["start"]).alias("start"), s["rank"], (s["end"] + run["start"]).alias("end"), s["kind"], s["value"],
-    ))
+def _blanked(text: Column, spans: Column, blank: str) -> Column:
+    """The text with every character of the spans, all ASCII, replaced by another."""
+    return _replaced(text, spans, lambda s, end: F.repeat(F.lit(blank), s["last_byte"] - F.greatest(s["first_byte"], end)))
 
 
 def random_strings(text: Column, known: Column) -> Column:
-    """Spans of high-entropy strings, without the parts that are known secrets or that the allow-list names.
+    """Spans of high-entropy strings in what known secrets and the allow-list leave of a text.
 
-    A string counts with at least a window's length, a digit and a letter. Where
-    a known secret is only part of a string, every other part with a digit
-    counts too, as it belongs to the same key.
+    A string counts with at least a window's length, a digit, a letter and
+    enough entropy. Shorter groups of letters among digits count where they
+    continue a known secret, as they belong to the same key.
     """
     text = F.coalesce(text, F.lit(""))
+    longest = RANDOM[-1]
+    may_hold = text.rlike(f"{longest.characters}{{{longest.window}}}") | (F.size(known) > 0)
 
-    def of(form: RandomStrings, rank: int) -> Column:
-        runs = _spans(text, f"(?<!{form.characters}){form.characters}{{{form.window},}}+", form.kind, rank)
-
-        def parts(run: Column) -> Column:
-            inside = F.exists(known, lambda k: (k["start"] >= run["start"]) & (k["end"] <= run["end"]))
-            return F.filter(_uncovered(run, known, form.characters, form.kind, rank), lambda s: s["value"].rlike("[0-9]") & (
-                inside | (s["value"].rlike("[A-Za-z]") & (F.length(s["value"]) >= form.window)
-                          & (highest_entropy(s["value"], form.window) >= form.bits))
-            ))
-
-        return _plain(F.flatten(F.transform(F.filter(runs, lambda s: s["value"].rlike("[0-9]")), parts)))
+    def found(rest: Column) -> Column:
+        kinds = []
+        for rank, form in enumerate(RANDOM, len(KNOWN)):
+            runs = _spans(rest, f"(?<!{form.characters}){form.characters}{{{form.window},}}+", form.kind, rank)
+            kinds.append(F.filter(runs, lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]") & (
+                highest_entropy(s["value"], form.window) >= form.bits
+            )))
+        return _plain(F.concat(*kinds, _spans(rest, CONTINUED, longest.kind, rank)))
 
-    return F.array_sort(F.concat(*(of(form, len(KNOWN) + i) for i, form in enumerate(RANDOM))))
+    allowed = lambda rest: _blanked(rest, _spans(rest, "|".join(ALLOWED), "allowed", 0), " ")
+    spans = _with(_blanked(text, known, TAKEN), lambda rest: _with(allowed(rest), found))
+    return F.array_distinct(F.array_sort(F.when(may_hold, spans).otherwise(F.slice(known, 1, 0))))
 
 
 def with_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add ``known_secrets`` and ``secrets``, arrays of spans (start, rank, end, kind).
+    """Add ``known_secrets`` and ``secrets``, arrays of spans (start, rank, end, kind, first_byte, last_byte).
 
-    Positions count code points, the end exclusive. Null and empty texts have no
-    spans; rows and other columns stay as they are.
+    Positions count code points, and bytes likewise, the end exclusive. Null and
+    empty texts have no spans. The work grows with a text's length, not with its
+    square. Rows and other columns stay as they are; columns that have the two
+    names already are replaced.
     """
     known = docs.withColumn("known_secrets", known_secrets(F.col(text_col)))
     more = random_strings(F.col(text_col), F.col("known_secrets"))
@@ -170,15 +202,7 @@ def with_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 def masked(text: Column, secrets: Column, mask: str = "[SECRET]") -> Column:
     """The text with every span, overlapping ones together, replaced by ``mask``."""
-
-    def cut(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        new = F.when(span["start"] >= done["at"], F.concat(done["text"], gap, F.lit(mask))).otherwise(done["text"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), new.alias("text"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    cleaned = F.aggregate(secrets, start, cut, lambda d: F.concat(d["text"], F.substring(text, d["at"] + 1, F.length(text))))
-    return F.when(F.size(secrets) > 0, cleaned).otherwise(text)
+    return _replaced(text, secrets, lambda s, end: F.when(s["first_byte"] >= end, F.lit(mask)))
 
 
 def mask_secrets(docs: DataFrame, text_col: str = "text", length_col: str | None = None) -> DataFrame:

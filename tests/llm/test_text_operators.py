@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import time
 from collections import Counter
 from itertools import product
 
@@ -119,6 +120,8 @@ def test_secrets_are_found_and_masked(spark, documents, no_documents):
     ("é 4f9d8c7b6a5e4f3d2c1b0a9988776655-1a2b3c4d-9f8e7d6c.", "é [SECRET][SECRET]."),
     ("org/repo/commit/4f9d8c7b6a5e4f3d2c1b0a9988776655", "org/repo/commit/[SECRET]"),
     ("q7Zk2LxW9vB4nT8cY1dR5_token=hunter22x", "[SECRET][SECRET]"),
+    ("releases/2024/4f9d8c7b6a5e4f3d2c1b0a9988776655", "releases/2024/[SECRET]"),
+    ("https://example.org/v2/docs/4f9d8c7b6a5e4f3d2c1b0a9988776655/page7 é", "https://example.org/v2/docs/[SECRET]/page7 é"),
     ("wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY", "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY"),
     ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", None),
 ])
@@ -128,6 +131,21 @@ def test_only_the_allowed_or_known_part_of_a_string_is_left_out(spark, text, cle
     assert df.first()["text"] == (clean or text)
 
 
+def test_many_secrets_take_time_in_proportion(spark):
+    """The credentials are made up for the test."""
+
+    def seconds(n: int) -> float:
+        text = "".join(f"é id {i:032x} and token=q{i}w\n" for i in range(10**30, 10**30 + n))
+        df = spark.createDataFrame([(text,)], "text string")
+        start = time.perf_counter()
+        clean = secrets.mask_secrets(df).first()["text"]
+        assert clean == "é id [SECRET] and [SECRET]\n" * n
+        return time.perf_counter() - start
+
+    seconds(100)
+    assert seconds(8_000) < 8 * max(seconds(2_000), 0.5)
+
+
 def test_piece_model_gives_the_ranks_own_ids_and_decodes(documents, texts, ranks):
     plain = tiktoken.Encoding("plain", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
     ids = documents.select("text", piece_model.encoded(F.col("text"), ranks).alias("ids"))
