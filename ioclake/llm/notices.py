@@ -35,6 +35,8 @@ NOTICES = (
 BASE = ("mit license", "apache license", "general public license")
 #: Letters of a notice for each error allowed.
 LETTERS_PER_ERROR = 11
+#: Words of up to so many letters stay as they are in notices of one error: another letter makes another word.
+SHORT_WORD = 3
 #: Bytes of words to themselves, A-Z to lower case, other ASCII to spaces.
 WORDS_ONLY = bytes(
     b if b >= 128 or chr(b).isdigit() or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256)
@@ -48,13 +50,15 @@ class Notice:
     errors: int
     parts: tuple[tuple[int, bytes], ...]
     pattern: regex.Pattern
+    fixed: tuple[bytes, ...]
 
     @classmethod
     def of(cls, phrase: str, label: str) -> Notice:
         data, errors = phrase.encode(), len(phrase) // LETTERS_PER_ERROR
         cuts = [len(data) * i // (errors + 1) for i in range(errors + 2)]
         parts = tuple((a, data[a:b]) for a, b in zip(cuts, cuts[1:]))
-        return cls(data, label, errors, parts, regex.compile(rb"(?b)(?<= )(?:%b){e<=%d}(?= )" % (data, errors)))
+        fixed = tuple(b" %b " % w for w in data.split() if errors == 1 and len(w) <= SHORT_WORD)
+        return cls(data, label, errors, parts, regex.compile(rb"(?b)(?<= )(?:%b){e<=%d}(?= )" % (data, errors)), fixed)
 
     def find(self, words: bytes) -> dict[tuple[int, int], int]:
         """Spans of the notice in space-separated words (a space at both ends too), with their errors."""
@@ -66,7 +70,8 @@ class Notice:
                 if start > 0 and words[start - 1 : start + size + 1] == b" %b " % self.phrase:
                     exact[start, start + size] = 0
                 elif match := self.pattern.search(words, max(start - self.errors, 0), start + size + self.errors + 1):
-                    near[match.span()] = sum(match.fuzzy_counts)
+                    if all(word in b" %b " % match[0] for word in self.fixed):
+                        near[match.span()] = sum(match.fuzzy_counts)
                 at = words.find(part, at + 1)
         taken, chosen = sorted(exact), dict(exact)
         for span in sorted(near, key=lambda s: (near[s], s)):

@@ -69,6 +69,7 @@ def test_repeated_words_match_a_plain_count():
 @pytest.mark.parametrize("text, labels", [
     ("Released under the MIT-License.", {"mit": 0}), ("released under the mit lisense", {"mit": 1}),
     ("GNU General Publik Licence", {"gpl": 2}), ("mit license mit license", {"mit": 0}), ("a limit licensed", {}), (None, {}), ("", {}),
+    ("a bad license", {}), ("grants it license to operate", {}), ("a hit license plate", {}), ("the bsd licence", {"bsd": 1}),
 ])
 def test_notices_with_errors(text, labels):
     _, found = notices.find_notices(text, [notices.Notice.of(*n) for n in notices.NOTICES])
