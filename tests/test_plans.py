@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
-from ioclake.jobs import blocklists, feeds, reports
+from ioclake.jobs import blocklists, reports
+from ioclake.operators import dedup, normalize
+from ioclake.sources import feeds
 
 
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def unified(spark, tables_dir):
+    """All feeds flattened, normalised and stacked in one plan."""
+    frames = [normalize.normalize(name, feeds.read_feed(spark, tables_dir, name).flat(), "2031-06-01T00:00:00Z") for name in feeds.ALL_FEEDS]
+    return normalize.union_unified(spark, frames)
+
+
 def test_no_python_udfs(spark, sf001):
-    for df in (feeds.union_feeds(spark, sf001), reports.search_indicators(spark, sf001),
+    for df in (unified(spark, sf001), reports.search_indicators(spark, sf001),
                blocklists.structured_rules(spark, sf001)):
         text = plan(df)
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
 def test_dedup_limits_before_one_exchange(spark, sf001):
-    text = plan(feeds.dedup_indicators(spark, sf001))
+    text = plan(dedup.dedup_indicators(unified(spark, sf001)))
     assert "WindowGroupLimit" in text
     assert text.count("Exchange hashpartitioning(source") == 1
 
