@@ -26,7 +26,7 @@ class WordCache:
     the same either way. ``encode_all`` gives the ids of each of several strings.
     """
 
-    def __init__(self, encode_all: Callable[[list[str]], Iterable[list[int]]], limit: int = 500_000):
+    def __init__(self, encode_all: Callable[[list[str]], Iterable[list[int]]], limit: int = 150_000):
         self.encode_all, self.limit, self.known = encode_all, limit, {}
 
     def of_text(self, text: str) -> bytes:
