@@ -53,6 +53,16 @@ def same_case(value: Column) -> Column:
     return F.translate(strip_edges(value), ascii_uppercase, ascii_lowercase)
 
 
+def same_upper_case(value: Column) -> Column:
+    """The value without white space at its edges and with a-z in upper case, to compare vulnerability ids."""
+    return F.translate(strip_edges(value), ascii_lowercase, ascii_uppercase)
+
+
+def comparable(value: Column, is_url: Column) -> Column:
+    """An indicator to compare with others: only a URL keeps its case."""
+    return F.when(is_url, strip_edges(value)).otherwise(same_case(value))
+
+
 def indicator_kind(value: Column) -> Column:
     """Class an already stripped value as "ip", "domain" or "other" from its shape alone."""
     return (

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ioclake.jobs.common import landed_as_of
-from ioclake.operators import dedup, flatten, insights, normalize, reports
+from ioclake.operators import context, dedup, flatten, insights, normalize, reports
 from ioclake.sources import feeds
 from ioclake.session import read_table, stored
 
@@ -216,3 +216,13 @@ def watchlist_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vendor_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vendor: affected products and current vulnerabilities, to decide what to patch first."""
     return insights.vendor_exposure(read_table(spark, tables_dir, "cve_items"))
+
+
+def threat_campaigns(spark: SparkSession, tables_dir: str, max_pulses: int = 5) -> DataFrame:
+    """Pulses grouped into campaigns by the rare indicators that they share."""
+    return context.threat_campaigns(read_table(spark, tables_dir, "otx_pages"), max_pulses)
+
+
+def targeted_vulnerabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The vulnerabilities that pulses name, with severity and vendors, to patch them first."""
+    return context.targeted_vulnerabilities(read_table(spark, tables_dir, "otx_pages"), read_table(spark, tables_dir, "cve_items"))

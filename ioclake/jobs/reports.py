@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ioclake.functions.ordering import number_top
 from ioclake.functions.times import parse_iso_utc, utc_seconds_text
-from ioclake.operators import insights, reports
+from ioclake.operators import context, insights, reports
 from ioclake.session import read_table, table_path
 from ioclake.sources import logs, store
 
@@ -142,3 +142,8 @@ def corroborated_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unblocked_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """IPs and domains that raised alerts but stand on no current block list."""
     return logs.unblocked_alerts(read_table(spark, tables_dir, "log_lines"))
+
+
+def alert_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the stored history knew of each alert's indicator when the alert was raised."""
+    return context.alert_context(read_table(spark, tables_dir, "log_lines"), stored_scan(spark, tables_dir))

@@ -20,8 +20,9 @@ from ioclake.operators.dedup import DEDUP_INDICATORS_SQL
 from ioclake.operators.flatten import AS_OF_SQL
 from ioclake.plans.batch import BatchPaths, batch_threat_run as run_batch, ledger_entry, stats_entry
 from ioclake.plans.history import daily_runs
-from ioclake.session import path_exists, read_table, stored, work_dir
+from ioclake.session import path_exists, read_table, stored, table_path, work_dir
 from ioclake.sinks import tables
+from ioclake.sinks.compaction import compact_history
 from ioclake.sources import feeds, store
 from ioclake.sources.feeds import ALL_FEEDS
 
@@ -77,6 +78,18 @@ def history_rebuild(spark: SparkSession, tables_dir: str, history_path: str | No
     return store.read_stored(spark, path).join(runs.select("run_id").distinct(), "run_id", "left_semi")
 
 
+def history_compaction(spark: SparkSession, tables_dir: str, history_path: str | None = None) -> DataFrame:
+    """Merge the small files of a stored history and return its rows.
+
+    Without a path, the folder's history is first written run by run to a folder of its own.
+    """
+    path = history_path or work_dir(spark, "compacted-history")
+    if not history_path:
+        tables.write_runs(store.read_stored(spark, table_path(tables_dir, "threat_history")), path)
+    compact_history(spark, path)
+    return store.read_stored(spark, path)
+
+
 def scored_sink(spark: SparkSession, tables_dir: str, scored_path: str | None = None) -> DataFrame:
     """Replace the scored table with a fresh scoring of the latest stored run."""
     path = scored_path or work_dir(spark, "scored")

@@ -9,6 +9,7 @@ committed batch.
 from __future__ import annotations
 
 import os
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -19,6 +20,7 @@ from ioclake.session import is_folder, path_exists, table_path, work_dir
 from ioclake.sources import feeds
 from ioclake.sources.store import read_stored
 from ioclake.streaming import messages as msg
+from ioclake.streaming import tables
 from ioclake.streaming.publish import feed_messages, publish_to_folders
 from ioclake.streaming.run import DEFAULT_BATCH_SIZE, StreamPaths, stream_threat_run as run_stream
 from ioclake.streaming.source import file_messages
@@ -40,10 +42,10 @@ def message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _drain(spark: SparkSession, tables_dir: str, outputs: set[str], out_dir: str | None,
            batch_size: int = DEFAULT_BATCH_SIZE, sources: list[str] | None = None,
-           models_dir: str | None = None) -> StreamPaths:
+           models_dir: str | None = None, incident_gap: timedelta = tables.DEFAULT_GAP) -> StreamPaths:
     out_dir = out_dir or work_dir(spark, "stream")
     return run_stream(spark, message_stream(spark, tables_dir), out_dir, sources=sources, run_once=True,
-                      batch_size=batch_size, outputs=outputs, models_dir=models_dir)
+                      batch_size=batch_size, outputs=outputs, models_dir=models_dir, incident_gap=incident_gap)
 
 
 def _read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -132,6 +134,18 @@ def stream_scoring_run(spark: SparkSession, tables_dir: str, models_dir: str | N
     return _read_batches(spark, paths.scored, _schema(SCORED_SCHEMA))
 
 
+def stream_latest_threats(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The latest state of every feed's indicators, kept up to date while messages arrive."""
+    return tables.current_threats(spark, _drain(spark, tables_dir, {"current_threats"}, out_dir).current_threats)
+
+
+def stream_incidents(spark: SparkSession, tables_dir: str, gap: timedelta = tables.DEFAULT_GAP,
+                     out_dir: str | None = None) -> DataFrame:
+    """Repeated alerts of an indicator as incidents: alerts at most ``gap`` apart belong together."""
+    paths = _drain(spark, tables_dir, {"incidents"}, out_dir, incident_gap=gap)
+    return tables.incidents(spark, paths.incidents, gap)
+
+
 def stream_publish(spark: SparkSession, tables_dir: str, key_columns: dict[str, str] | None = None,
                    out_dir: str | None = None) -> DataFrame:
     """Publish every feed's flat rows (optionally keyed by a column) to a folder per raw topic."""

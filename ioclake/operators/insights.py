@@ -17,11 +17,11 @@ All are aggregations with partial (map-side) combine; the per-run window in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ioclake.functions.scores import SEVERITIES, no_nan, round_half_even
-from ioclake.functions.text import same_case, strip_edges
+from ioclake.functions.text import comparable
 from ioclake.functions.times import parse_iso_utc
 from ioclake.operators.flatten import nvd_label, nvd_metric, nvd_score, vulnerable_products, watchlist_pairs
 from ioclake.operators.normalize import NORMALIZE_NVD_SQL, UNION_FEEDS_SQL, nvd_severity
@@ -101,8 +101,7 @@ def corroborated_indicators(history: DataFrame) -> DataFrame:
     Values are compared without white space at their edges and, but for URLs,
     without regard to ASCII case.
     """
-    value = F.col("indicator_value")
-    indicator = F.when(F.col("indicator_type") == "url", strip_edges(value)).otherwise(same_case(value))
+    indicator = comparable(F.col("indicator_value"), F.col("indicator_type") == "url")
     levels = F.array(*map(F.lit, SEVERITIES))
     level = F.nullif(F.array_position(levels, F.col("severity")), F.lit(0)).cast("int")
     found = (
@@ -122,30 +121,43 @@ def corroborated_indicators(history: DataFrame) -> DataFrame:
     )
 
 
-def vendor_exposure(items: DataFrame) -> DataFrame:
-    """Per vendor: affected products, current vulnerabilities, critical and high ones, top score.
-
-    The latest landed version of each vulnerability counts. Vendor and product
-    are the fourth and fifth field of a product criterion.
-    """
-    newest = Window.partitionBy("cve.id").orderBy(
+def latest_vulnerabilities(items: DataFrame, cve_id: Column) -> DataFrame:
+    """The latest landed record of each vulnerability: ``cve_id, cve``, its severity and score."""
+    newest = Window.partitionBy("cve_id").orderBy(
         F.desc_nulls_last(parse_iso_utc(F.col("cve.lastModified"))), F.desc("ingest_seq")
     )
-    current = (
-        items.filter(F.col("cve.id").isNotNull())
+    metric = nvd_metric(F.col("cve"))
+    score = round_half_even(no_nan(nvd_score(F.col("metric")).cast("double")), 2)
+    return (
+        items.withColumn("cve_id", cve_id).filter(F.col("cve_id").isNotNull())
         .withColumn("version", F.row_number().over(newest)).filter("version = 1")
+        .select("cve_id", "cve", metric.alias("metric"))
+        .select("cve_id", "cve", nvd_severity(nvd_label(F.col("metric")), score).alias("severity"), score.alias("score"))
     )
-    criteria = F.filter(vulnerable_products(F.col("cve")), lambda c: c.startswith("cpe:2.3:"))
+
+
+def affected_products(cve: Column) -> Column:
+    """The distinct (vendor, product) pairs of a record's vulnerable products.
+
+    They are the fourth and fifth field of a product criterion; both must be named.
+    """
+    criteria = F.filter(vulnerable_products(cve), lambda c: c.startswith("cpe:2.3:"))
     fields = F.transform(criteria, lambda c: F.split(c, r"(?<!\\):"))
     products = F.array_distinct(F.transform(
         fields, lambda f: F.struct(F.get(f, F.lit(3)).alias("vendor"), F.get(f, F.lit(4)).alias("product"))
     ))
-    named = F.filter(products, lambda p: (p.vendor != "") & (p.product != ""))
-    score = round_half_even(no_nan(nvd_score(F.col("metric")).cast("double")), 2)
+    return F.filter(products, lambda p: (p.vendor != "") & (p["product"] != ""))
+
+
+def vendor_exposure(items: DataFrame) -> DataFrame:
+    """Per vendor: affected products, current vulnerabilities, critical and high ones, top score.
+
+    The latest landed version of each vulnerability counts.
+    """
     affected = (
-        current.select(nvd_metric(F.col("cve")).alias("metric"), named.alias("products"))
-        .select(nvd_severity(nvd_label(F.col("metric")), score).alias("severity"), score.alias("score"),
-                "products", F.posexplode("products").alias("place", "affected"))
+        latest_vulnerabilities(items, F.col("cve.id"))
+        .select("severity", "score", affected_products(F.col("cve")).alias("products"))
+        .select("severity", "score", "products", F.posexplode("products").alias("place", "affected"))
     )
     # A vulnerability counts once for a vendor: with the first of its products.
     first = F.array_position("products.vendor", F.col("affected.vendor")) == F.col("place") + 1

@@ -61,16 +61,32 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether a path is a folder on the file system that Spark resolves it with."""
+def _located(spark: SparkSession, path: str) -> tuple:
+    """The file system that Spark resolves a path with, and the path on it."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder."""
+    fs, located = _located(spark, path)
+    return bool(fs.exists(located) and fs.getFileStatus(located).isDirectory())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on the file system that Spark resolves it with."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    """Whether a path exists."""
+    fs, located = _located(spark, path)
+    return bool(fs.exists(located))
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder; none where it is missing."""
+    fs, located = _located(spark, path)
+    found = fs.listStatus(located) if fs.exists(located) else []
+    return [status.getPath().getName() for status in found if status.isDirectory()]
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files below a path; 0 where it is missing."""
+    fs, located = _located(spark, path)
+    return fs.getContentSummary(located).getLength() if fs.exists(located) else 0

@@ -34,7 +34,7 @@ def write_run_partition(rows: DataFrame, path: str, run_id: str) -> None:
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_id")
-        .parquet(path)
+        .parquet(store.history_folders(rows.sparkSession, path)[1])
     )
 
 
@@ -97,7 +97,7 @@ def write_runs(history: DataFrame, history_path: str) -> None:
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_id")
-        .parquet(history_path)
+        .parquet(store.history_folders(history.sparkSession, history_path)[1])
     )
 
 

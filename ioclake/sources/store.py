@@ -2,19 +2,48 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ioclake import schemas
 from ioclake.functions.times import parse_iso_utc
-from ioclake.session import path_exists
+from ioclake.session import folder_names, is_folder, path_exists
+
+
+# Folder of a run-keyed table that holds its compacted states, one numbered folder each.
+COMPACTED = "_compacted"
+
+
+def history_folders(spark: SparkSession, path: str) -> tuple[str | None, str]:
+    """Where a run-keyed table keeps its compacted rows, if any, and where its further runs go.
+
+    A compacted state counts once its rows are completely written.
+    """
+    states = os.path.join(path, COMPACTED)
+    if is_folder(spark, path):
+        for name in sorted(folder_names(spark, states), reverse=True):
+            rows = os.path.join(states, name, "rows")
+            if path_exists(spark, os.path.join(rows, "_SUCCESS")):
+                return rows, os.path.join(states, name, "runs")
+    return None, path
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """Every stored threat row as written; a missing table reads as empty."""
-    if not path_exists(spark, path):
+    """Every stored threat row as written; a missing table reads as empty.
+
+    Of a compacted table, runs written since replace their own compacted rows.
+    """
+    rows, runs = history_folders(spark, path)
+    parts = [spark.read.schema(schemas.STORED).parquet(p) for p in (rows, runs) if p and path_exists(spark, p)]
+    if not parts:
         return spark.createDataFrame([], schemas.STORED)
-    return spark.read.schema(schemas.STORED).parquet(path)
+    if len(parts) == 1:
+        return parts[0]
+    compacted, further = parts
+    kept = compacted.join(further.select("run_id").distinct(), "run_id", "left_anti")
+    return kept.select(*schemas.STORED_COLUMNS).unionByName(further)
 
 
 def read_scored(spark: SparkSession, path: str) -> DataFrame:

@@ -83,10 +83,11 @@ def _flat_columns(feed: str) -> list[Column]:
     return cols
 
 
-def stream_normalize(messages: DataFrame, pipeline_ts: Column | None = None) -> DataFrame:
+def stream_normalize(messages: DataFrame, pipeline_ts: Column | None = None, also: tuple[str, ...] = ()) -> DataFrame:
     """One unified row per raw-topic message whose value is a JSON object.
 
-    ``topic``, ``partition`` and ``offset`` name the message; no deduplication.
+    ``topic``, ``partition`` and ``offset`` name the message, whose columns in
+    ``also`` are kept too; no deduplication.
     Each topic's messages go through that feed's own normaliser (a plain
     projection), and the four results are stacked.
     """
@@ -94,8 +95,8 @@ def stream_normalize(messages: DataFrame, pipeline_ts: Column | None = None) ->
     valid = decoded(raw_topic_messages(messages)).filter(F.col("payload").isNotNull())
     frames = []
     for feed, topic in RAW_TOPICS.items():
-        flat = valid.filter(F.col("topic") == topic).select(*MESSAGE_KEY, *_flat_columns(feed))
-        frames.append(flat.select(*MESSAGE_KEY, *UNIFIED_COLUMNS_OF[feed](ts)))
+        flat = valid.filter(F.col("topic") == topic).select(*MESSAGE_KEY, *also, *_flat_columns(feed))
+        frames.append(flat.select(*MESSAGE_KEY, *also, *UNIFIED_COLUMNS_OF[feed](ts)))
     result = frames[0]
     for frame in frames[1:]:
         result = result.unionByName(frame)

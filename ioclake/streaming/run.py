@@ -1,19 +1,21 @@
 """The streaming threat run: one checkpointed query, every output written per micro-batch.
 
-Raw messages are de-duplicated in the streaming plan (see ``source``), then ``foreachBatch`` normalises each micro-batch once (persisted) and
-writes the stored snapshot, JSON snapshot and history (in chunks of at most
-``batch_size`` rows, each chunk its own run id), the alert log, the rejects
-table, the fan-out messages, and with a model the scored rows and the alerts
-that it predicts. Every write replaces partitions named after the
-batch id, so a batch retried after a failure or restart rewrites exactly its
-own output: each message's row lands once.
+Raw messages are de-duplicated in the streaming plan (see ``source``), then
+``foreachBatch`` normalises each micro-batch once (persisted) and writes the
+stored snapshot, JSON snapshot and history (in chunks of at most ``batch_size``
+rows, each chunk its own run id), the alert log, the rejects table, the fan-out
+messages, the current threats and incidents (see ``tables``), and with a model the
+scored rows and the alerts that it predicts. Every write replaces partitions named
+after the batch id, so a batch retried after a failure or restart rewrites exactly
+its own output: each message's row lands once.
 """
 
 from __future__ import annotations
 
 import logging
 import os
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +26,9 @@ from ioclake.ml.forest import score_threats
 from ioclake.ml.store import load_latest
 from ioclake.ml.trees import Forest
 from ioclake.sinks.tables import JSON_TIME_FORMAT
+from ioclake.sources.store import history_folders
 from ioclake.streaming import messages as msg
+from ioclake.streaming import tables
 from ioclake.streaming.source import stream_source
 
 DEFAULT_BATCH_SIZE = 500
@@ -38,7 +42,8 @@ class StreamPaths:
     def __init__(self, root: str):
         self.root = root
         for name in ("checkpoint", "snapshots", "snapshots_json", "history", "alerts", "alert_log",
-                     "rejects", "fanout", "normalized", "source", "scored", "predicted_alerts"):
+                     "rejects", "fanout", "normalized", "source", "scored", "predicted_alerts",
+                     "current_threats", "incidents"):
             setattr(self, name, os.path.join(root, name))
 
 
@@ -75,7 +80,7 @@ def _send(topic_messages: DataFrame, batch_id: int, path: str, kafka_servers: st
 
 def write_batch(batch: DataFrame, batch_id: int, paths: StreamPaths, batch_size: int,
                 live_topic: str, outputs: set[str], kafka_servers: str | None = None,
-                model: Forest | None = None) -> None:
+                model: Forest | None = None, incident_gap: timedelta = tables.DEFAULT_GAP) -> None:
     """Write every output of one micro-batch, idempotently per batch id.
 
     Batches without rows (such as the ones that only advance the watermark)
@@ -93,7 +98,7 @@ def write_batch(batch: DataFrame, batch_id: int, paths: StreamPaths, batch_size:
     log.info("stream batch %s: writing %s", batch_id, ", ".join(sorted(outputs)))
     now = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
     ts = F.to_timestamp(F.lit(now))
-    normalized = msg.stream_normalize(batch, ts).persist(StorageLevel.MEMORY_AND_DISK)
+    normalized = msg.stream_normalize(batch, ts, also=("msg_time",)).persist(StorageLevel.MEMORY_AND_DISK)
     tag = F.lit(batch_id).cast("long")
     try:
         if "store" in outputs:
@@ -101,7 +106,7 @@ def write_batch(batch: DataFrame, batch_id: int, paths: StreamPaths, batch_size:
             chunks = chunk_run_ids(normalized, batch_id, batch_size).select(*schemas.STORED_COLUMNS).repartition("run_id")
             chunks = chunks.persist(StorageLevel.MEMORY_AND_DISK)
             _overwrite_partitions(chunks, paths.snapshots, "run_id")
-            _overwrite_partitions(chunks, paths.history, "run_id")
+            _overwrite_partitions(chunks, history_folders(batch.sparkSession, paths.history)[1], "run_id")
             _overwrite_partitions(
                 chunks.withColumn("run", F.col("run_id")), paths.snapshots_json, "run", "json",
                 ignoreNullFields="false", timestampFormat=JSON_TIME_FORMAT,
@@ -124,6 +129,12 @@ def write_batch(batch: DataFrame, batch_id: int, paths: StreamPaths, batch_size:
             _overwrite_partitions(scored.withColumn("batch", tag), paths.scored, "batch")
             _send(msg.predicted_alerts(scored), batch_id, paths.predicted_alerts, kafka_servers)
             scored.unpersist()
+        if "current_threats" in outputs:
+            tables.add_batch(tables.threat_summaries(normalized), batch_id, paths.current_threats,
+                             tables.THREAT_SUMMARY, tables.merge_threats)
+        if "incidents" in outputs:
+            tables.add_batch(tables.alert_incidents(normalized, incident_gap), batch_id, paths.incidents,
+                             tables.INCIDENTS, partial(tables.merge_incidents, gap=incident_gap))
         if "normalized" in outputs:
             _overwrite_partitions(normalized.withColumn("batch", tag), paths.normalized, "batch")
         if "source" in outputs:
@@ -140,7 +151,8 @@ def start_stream(messages: DataFrame, paths: StreamPaths, sources: list[str] | N
                  run_once: bool = False, batch_size: int = DEFAULT_BATCH_SIZE,
                  live_topic: str = msg.DEFAULT_LIVE_TOPIC, outputs: set[str] | None = None,
                  may_repeat: bool = True, trigger_interval: str = "30 seconds",
-                 kafka_servers: str | None = None, model: Forest | None = None):
+                 kafka_servers: str | None = None, model: Forest | None = None,
+                 incident_gap: timedelta = tables.DEFAULT_GAP):
     """Start the checkpointed streaming query; with ``run_once`` it stops when drained."""
     wanted = ALL_OUTPUTS if outputs is None else outputs
     deduped = stream_source(messages, sources, may_repeat)
@@ -148,7 +160,7 @@ def start_stream(messages: DataFrame, paths: StreamPaths, sources: list[str] | N
         deduped.writeStream
         .option("checkpointLocation", paths.checkpoint)
         .foreachBatch(lambda df, batch_id: write_batch(
-            df, batch_id, paths, batch_size, live_topic, wanted, kafka_servers, model))
+            df, batch_id, paths, batch_size, live_topic, wanted, kafka_servers, model, incident_gap))
     )
     writer = writer.trigger(availableNow=True) if run_once else writer.trigger(processingTime=trigger_interval)
     return writer.start()
@@ -158,7 +170,8 @@ def stream_threat_run(spark: SparkSession, messages: DataFrame, out_dir: str,
                       sources: list[str] | None = None, run_once: bool = False,
                       batch_size: int = DEFAULT_BATCH_SIZE, live_topic: str = msg.DEFAULT_LIVE_TOPIC,
                       outputs: set[str] | None = None, kafka_servers: str | None = None,
-                      may_repeat: bool = True, models_dir: str | None = None):
+                      may_repeat: bool = True, models_dir: str | None = None,
+                      incident_gap: timedelta = tables.DEFAULT_GAP):
     """Run the stream into ``out_dir``; with ``run_once`` wait until drained and return its paths.
 
     With ``models_dir`` every row is scored by the latest model saved there, and
@@ -168,7 +181,8 @@ def stream_threat_run(spark: SparkSession, messages: DataFrame, out_dir: str,
     paths = StreamPaths(out_dir)
     model = load_latest(spark, models_dir) if models_dir else None
     query = start_stream(messages, paths, sources, run_once, batch_size, live_topic, outputs,
-                         kafka_servers=kafka_servers, may_repeat=may_repeat, model=model)
+                         kafka_servers=kafka_servers, may_repeat=may_repeat, model=model,
+                         incident_gap=incident_gap)
     if not run_once:
         return query
     query.awaitTermination()

@@ -14,6 +14,7 @@ from ioclake.jobs import blocklists, feeds, models, reports, store, streams
 from ioclake.ml import evaluation
 from ioclake.ml import features as ml_features
 from ioclake.operators import blocklists as bl_sql
+from ioclake.operators import context as context_sql
 from ioclake.operators import dedup as dedup_sql
 from ioclake.operators import flatten as flatten_sql
 from ioclake.operators import insights as insights_sql
@@ -91,6 +92,8 @@ CASES = [
     (reports.corroborated_indicators, insights_sql.CORROBORATED_INDICATORS_SQL),
     (reports.unblocked_alerts, logs_sql.UNBLOCKED_ALERTS_SQL),
     (feeds.vendor_exposure, insights_sql.VENDOR_EXPOSURE_SQL),
+    (reports.alert_context, context_sql.ALERT_CONTEXT_SQL),
+    (feeds.targeted_vulnerabilities, context_sql.TARGETED_VULNERABILITIES_SQL),
     (blocklists.blocklist_diff, bl_sql.BLOCKLIST_DIFF_SQL),
 ]
 
