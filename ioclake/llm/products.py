@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ioclake.llm.tables import written
 from ioclake.session import work_dir
 
 BUCKET_ROWS = 1024
@@ -113,12 +114,18 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int, id_col: str = "
     the executors in blocks of about ``block_rows``, each against all rows.
     """
     spark = vectors.sparkSession
-    wanted = queries.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(F.min(vector_col).alias(vector_col))
+    named = queries.where(F.col(id_col).isNotNull())
+    blocks = -(-named.count() // block_rows) or 1
+    # Written by block, so that each block later reads its own queries alone.
+    wanted = written(
+        named.groupBy(id_col).agg(F.min(vector_col).alias(vector_col))
+        .withColumn("_block", F.pmod(F.xxhash64(id_col), F.lit(blocks)).cast("int")),
+        "queries", "_block",
+    )
     candidates = vectors.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long"), vector_col)
-    blocks = -(-wanted.count() // block_rows) or 1
     found = work_dir(spark, "products")
     for block in range(blocks):
-        rows = wanted.where(F.pmod(F.xxhash64(id_col), F.lit(blocks)) == block).orderBy(id_col).toArrow()
+        rows = wanted.where(F.col("_block") == block).select(id_col, vector_col).orderBy(id_col).toArrow()
         query_vectors, taken = _matrix(rows.column(vector_col).combine_chunks(), scale)
         query_ids = rows.column(id_col).to_numpy().astype(np.int64)[taken]
         _search(candidates, query_ids, query_vectors[taken], k, scale).write.mode("append").parquet(found)

@@ -15,13 +15,17 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
     """``df`` written to the cluster's shared checkpoint folder and read back.
 
     Cuts the lineage: later jobs read the files, also after executors are lost.
+    With ``by``, the rows of each value of that column have a folder of their own.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    if by:
+        df.repartition(by).write.partitionBy(by).parquet(path)
+    else:
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -90,6 +90,8 @@ def test_top_products_match_brute_force(spark):
         best = [i for i in np.lexsort((np.arange(3000), -product)) if i != q][:7]
         expected += [(q, k + 1, i, product[i]) for k, i in enumerate(best)]
     assert sorted(map(tuple, found)) == expected
+    in_blocks = products.top_products(df, df.where("vec_id % 50 = 0"), k=7, block_rows=17).collect()
+    assert sorted(map(tuple, in_blocks)) == expected
     assert products.top_products(df.limit(0), df.limit(0), k=7).count() == 0
 
 
