@@ -15,8 +15,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     undirected link. Returns ``node, root`` for every node that occurs in a link
     to another node; no links give no rows. Alternates two steps until nothing
     changes: each node hands its larger neighbours, then its smaller ones, to
-    the smallest neighbour it knows. Links never leave the cluster; a node with
-    very many links costs one row per link.
+    the smallest neighbour it knows. Links never leave the cluster, nor are they
+    broadcast by way of the driver; a node with very many links costs one row per link.
     """
     a, b = links.columns
     edges = stored(
@@ -45,7 +45,7 @@ def _to_larger(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
     least = both.groupBy("node").agg(F.least("node", F.min("root")).alias("least"))
     return (
-        both.where("root > node").join(least, "node")
+        both.where("root > node").join(least.hint("merge"), "node")
         .select(F.col("root").alias("node"), F.col("least").alias("root"))
         .distinct()
     )
@@ -54,7 +54,7 @@ def _to_larger(edges: DataFrame) -> DataFrame:
 def _to_smaller(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     least = edges.groupBy("node").agg(F.min("root").alias("least"))
-    moved = edges.join(least, "node").where("root != least")
+    moved = edges.join(least.hint("merge"), "node").where("root != least")
     return (
         moved.select(F.col("root").alias("node"), F.col("least").alias("root"))
         .unionByName(least.withColumnRenamed("least", "root"))

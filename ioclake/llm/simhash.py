@@ -4,6 +4,9 @@ A fingerprint maps to a point on a grid: its number of set bits in each 4-bit
 segment. Two fingerprints that differ in d bits lie at most d apart on the grid
 (Manhattan distance), so a range join of grid points finds every candidate and
 a comparison of all 64 bits decides.
+
+All joined tables grow with the documents, so every join asks for a merge: a
+broadcast would build the table in the driver's memory.
 """
 
 from __future__ import annotations
@@ -90,11 +93,11 @@ def near_links(prints: DataFrame) -> DataFrame:
     spread = prints.select("fingerprint").repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     cells = spread.select("fingerprint", F.explode(_grid_neighbours(_grid_cell(F.col("fingerprint")))).alias("cell"))
     shared = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = written(cells.join(shared, "cell"), "fingerprint-cells")
+    members = written(cells.join(shared.hint("merge"), "cell"), "fingerprint-cells")
 
     few = members.where(F.col("size") <= CROWDED).select("cell", "fingerprint")
     other = few.withColumnRenamed("fingerprint", "other")
-    pairs = few.join(other, "cell").where(
+    pairs = few.join(other.hint("merge"), "cell").where(
         (F.col("fingerprint") < F.col("other"))
         & (F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= 2)
     ).select("fingerprint", "other")
@@ -128,10 +131,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     distinct = prints.groupBy("fingerprint").agg(F.min(id_col).alias("first_id"))
     roots = connected_components(near_links(distinct)).withColumnRenamed("node", "fingerprint")
-    labelled = distinct.join(roots, "fingerprint", "left").withColumn("group", F.coalesce("root", "fingerprint"))
+    labelled = distinct.join(roots.hint("merge"), "fingerprint", "left").withColumn("group", F.coalesce("root", "fingerprint"))
     smallest = labelled.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    groups = labelled.select("fingerprint", "group").join(smallest, "group")
-    return prints.join(groups, "fingerprint").select(id_col, "fingerprint", "group", "component_id", *carry)
+    groups = labelled.select("fingerprint", "group").join(smallest.hint("merge"), "group")
+    return prints.join(groups.hint("merge"), "fingerprint").select(id_col, "fingerprint", "group", "component_id", *carry)
 
 
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -147,4 +150,4 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     kept = grouped.groupBy("group").agg(F.min(order).alias("kept")).select("kept.kept_id", "kept.kept_hash")
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), text_hash.alias("text_hash"))
     match = F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("text_hash") == F.col("kept_hash"))
-    return rows.join(kept, match, "left_semi").dropDuplicates(["id", "text_hash"]).select("row.*")
+    return rows.join(kept.hint("merge"), match, "left_semi").dropDuplicates(["id", "text_hash"]).select("row.*")

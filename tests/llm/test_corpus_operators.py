@@ -50,6 +50,20 @@ def test_one_document_of_each_group_stays(documents, no_documents):
     assert simhash.keep_one_per_group(no_documents).count() == 0
 
 
+def test_near_duplicates_build_no_table_in_the_driver(spark, documents):
+    """With no size of broadcast table allowed, any broadcast join would fail."""
+    limit = "spark.sql.maxBroadcastTableSize"
+    spark.conf.set(limit, "1b")
+    try:
+        groups = {r["doc_id"]: r["component_id"] for r in simhash.near_duplicates(documents).collect()}
+        assert groups[5] == groups[4] == 4 and groups[2] == groups[1] == 0
+        assert simhash.keep_one_per_group(documents).count() == 6
+        links = spark.createDataFrame([(i, i + 1) for i in range(20)], "a long, b long")
+        assert {r["root"] for r in simhash.connected_components(links).collect()} == {0}
+    finally:
+        spark.conf.unset(limit)
+
+
 def test_shards_are_even_numbered_without_gaps_and_move_little(spark, documents, no_documents):
     rows = sharding.shard_documents(documents, shards=3).collect()
     assert len(rows) == 10
