@@ -1,6 +1,7 @@
 """A random forest grown level by level from histograms that Spark sums up.
 
-Every pass over the rows counts, for each open node of every tree, how the
+Rows with the same bins and class are combined first, with how often each tree
+draws them. Every pass then counts, for each open node of every tree, how the
 classes fall into the bins of the features that the node drew. The counts are
 summed per tree, each node's best cut is chosen there, and only the chosen cuts
 reach the driver. Counts are whole numbers and every draw is a hash of row, tree
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 
 #: Cells that a feature's range is counted in to choose its bins, and the most bins of a feature.
 CELLS, MOST_BINS = 4_096, 255
-#: Rows counted by one task.
-ROWS_PER_TASK = 2_000
+#: Rows counted by one task, and rows combined in one: their draws then fit 16 bits.
+ROWS_PER_TASK, MOST_COMBINED = 50_000, 4_000
 #: In place of a node's feature: it has no cut, or has yet to try a feature that varies.
 LEAF, DRAW_ON = -1, -2
 
@@ -181,23 +182,32 @@ def draw_features(nodes: np.ndarray, varies: np.ndarray, settings: Settings) ->
     return tried
 
 
-def count_bins(rows: np.ndarray, labels: np.ndarray, times: np.ndarray, place: np.ndarray, todo: OpenNodes,
-               bins: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Class counts and distinct rows per bin of each try, and every node's least and largest bin of all features."""
+def combined(keys: np.ndarray, labels: np.ndarray, rows: np.ndarray, trees: range, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of equal rows start, and per run and tree how many draws fall on it and on how many of its rows."""
+    new = np.append(True, (labels[1:] != labels[:-1]) | (rows[1:] != rows[:-1]).any(axis=1))
+    new[::MOST_COMBINED] = True
+    start = np.flatnonzero(new)
+    drawn = np.empty((len(start), len(trees), 2), np.uint16)
+    for i, tree in enumerate(trees):
+        times = drawn_times(keys, tree, seed)
+        drawn[:, i, 0], drawn[:, i, 1] = np.add.reduceat(times, start), np.add.reduceat((times > 0).astype(int), start)
+    return start, drawn
+
+
+def count_bins(rows: np.ndarray, labels: np.ndarray, drawn: np.ndarray, place: np.ndarray, todo: OpenNodes,
+               bins: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Class counts and distinct rows per bin of each try; the nodes with rows, and their least and largest bin of all features."""
     first, offset = todo.layout(bins)
-    counts = np.zeros((offset[-1], classes + 1), np.int64)
-    for i in range(int(np.diff(first).max(initial=0))):
-        here = first[place] + i < first[place + 1]
-        row, try_ = np.flatnonzero(here), first[place[here]] + i
-        cell = offset[try_] + rows[row, todo.features[try_]]
-        counts[:, :classes] += np.bincount(cell * classes + labels[row], times[row], len(counts) * classes).astype(np.int64).reshape(-1, classes)
-        counts[:, classes] += np.bincount(cell, minlength=len(counts))
-    low, high = np.full((len(todo.nodes), rows.shape[1]), 255, np.uint8), np.zeros((len(todo.nodes), rows.shape[1]), np.uint8)
-    if len(rows):
-        order = np.argsort(place, kind="stable")
-        held, start = np.unique(place[order], return_index=True)
-        low[held], high[held] = np.minimum.reduceat(rows[order], start), np.maximum.reduceat(rows[order], start)
-    return counts, low, high
+    tries = np.diff(first)[place]
+    row = np.repeat(np.arange(len(rows)), tries)
+    try_ = np.arange(len(row)) + np.repeat(first[place] - np.cumsum(tries) + tries, tries)
+    cell = offset[try_] + rows[row, todo.features[try_]]
+    counts = np.empty((offset[-1], classes + 1), np.int64)
+    counts[:, :classes] = np.bincount(cell * classes + labels[row], drawn[row, 0], len(counts) * classes).reshape(-1, classes)
+    counts[:, classes] = np.bincount(cell, drawn[row, 1], len(counts))
+    order = np.argsort(place, kind="stable")
+    held, start = np.unique(place[order], return_index=True)
+    return counts, held, np.minimum.reduceat(rows[order], start), np.maximum.reduceat(rows[order], start)
 
 
 def best_cuts(counts: np.ndarray, varies: np.ndarray, todo: OpenNodes, bins: np.ndarray, weight: np.ndarray,
@@ -252,9 +262,25 @@ def grow(rows: DataFrame, features: list[str], weights: np.ndarray, settings: Se
 
     table = rows.select("row_key", F.col("label").cast("int"), *features).mapInArrow(binned, "row_key long, label int, bins binary")
     # Few rows are read by several tasks, which share the trees.
-    slices = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / parts)
+    slices = min(settings.trees, math.ceil(rows.sparkSession.sparkContext.defaultParallelism / parts))
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            part = batch.column(3).to_numpy()
+            for slice_ in np.unique(part).tolist():
+                some = batch.filter(pa.array(part == slice_))
+                keys, labels = (some.column(i).to_numpy() for i in (0, 1))
+                start, drawn = combined(keys, labels, _unpacked(some.column(2), len(features)), range(slice_, settings.trees, slices), settings.seed)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(labels[start]), some.column(2).take(pa.array(start)), pa.array(np.full(len(start), slice_, np.int32)), pa.array(map(bytes, drawn), pa.binary())],
+                    names=["label", "bins", "slice", "drawn"],
+                )
+
     table = table.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
-    table = (table.repartition(parts) if slices == 1 else table.repartitionByRange(parts * slices, "slice", "row_key")).cache()
+    # Ranges end within a frequent combination too, so none of them is left to one task.
+    order = ["slice", "bins", "label", "row_key"]
+    table = table.repartitionByRange(parts * slices, *order).sortWithinPartitions(*order)
+    table = table.mapInArrow(combine, "label int, bins binary, slice int, drawn binary").cache()
     n = settings.trees
     nothing = Forest(n, np.zeros(0, int), np.zeros(0, int), np.zeros(0), np.zeros(0, int), np.zeros(0), np.zeros((0, settings.classes)))
     forest = nothing.with_leaves(np.arange(n), np.ones((n, settings.classes)))
@@ -282,6 +308,10 @@ def grow(rows: DataFrame, features: list[str], weights: np.ndarray, settings: Se
     return forest
 
 
+def _unpacked(bins: pa.Array, features: int) -> np.ndarray:
+    return np.frombuffer(b"".join(bins.to_pylist()), np.uint8).reshape(-1, features)
+
+
 def _open_nodes(tree: np.ndarray, nodes: np.ndarray, varies: np.ndarray, settings: Settings) -> dict[int, OpenNodes]:
     order = np.lexsort((nodes, tree))
     tree, nodes, tried = tree[order], nodes[order], draw_features(nodes, varies, settings)[order]
@@ -295,26 +325,32 @@ def _open_nodes(tree: np.ndarray, nodes: np.ndarray, varies: np.ndarray, setting
 def _pass(table: DataFrame, forest: Forest, todo: dict[int, OpenNodes], bins: np.ndarray, weights: np.ndarray, settings: Settings, slices: int) -> dict[str, np.ndarray]:
     """The best cuts of all open nodes, in the order of trees and nodes."""
     many, classes = len(bins), settings.classes
+    # Tasks only need to find the way from the roots; cuts are bins until the forest is grown.
+    ways = Forest(forest.roots, None, forest.feature.astype(np.int16), forest.cut.astype(np.uint8), forest.left.astype(np.int32), None, None)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, labels, part = (batch.column(i).to_numpy() for i in (0, 1, 3))
-            rows = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint8).reshape(-1, many)
-            found = []
-            for tree, nodes in todo.items():
-                mine = np.flatnonzero(part == tree % slices)
-                if not len(mine):
-                    continue
-                times = drawn_times(keys[mine], tree, settings.seed)
-                place = np.full(len(forest.tree), -1)
-                place[nodes.nodes] = np.arange(len(nodes.nodes))
-                place = place[forest.leaves(rows[mine], slice(tree, tree + 1))[:, 0]]
-                kept = (times > 0) & (place >= 0)
-                used = mine[kept]
-                counts, low, high = count_bins(rows[used], labels[used], times[kept], place[kept], nodes, bins, classes)
-                cells = np.flatnonzero(counts)
-                found.append((tree, cells.tobytes(), counts.ravel()[cells].tobytes(), low.tobytes(), high.tobytes()))
-            kinds = [pa.int32(), *[pa.binary()] * 4]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found) if found else [[]] * 5, kinds)], names=["tree", "cells", "counts", "low", "high"])
+            labels, part = (batch.column(i).to_numpy() for i in (0, 2))
+            rows, found = _unpacked(batch.column(1), many), []
+            for slice_ in np.unique(part).tolist():
+                mine = np.flatnonzero(part == slice_)
+                drawn = np.frombuffer(b"".join(batch.column(3).take(pa.array(mine)).to_pylist()), np.uint16).reshape(len(mine), -1, 2)
+                for tree in range(slice_, settings.trees, slices):
+                    if not (nodes := todo.get(tree)):
+                        continue
+                    times = drawn[:, tree // slices]
+                    some = np.flatnonzero(times[:, 0])
+                    leaf = ways.leaves(rows[mine[some]], slice(tree, tree + 1))[:, 0]
+                    place = np.minimum(np.searchsorted(nodes.nodes, leaf), len(nodes.nodes) - 1)
+                    open_ = nodes.nodes[place] == leaf
+                    if not open_.any():
+                        continue
+                    used = mine[some[open_]]
+                    counts, *ends = count_bins(rows[used], labels[used], times[some[open_]], place[open_], nodes, bins, classes)
+                    cells = np.flatnonzero(counts)
+                    found.append((tree, cells.tobytes(), counts.ravel()[cells].tobytes(), *(x.tobytes() for x in ends)))
+            kinds = [pa.int32(), *[pa.binary()] * 5]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found) if found else [[]] * 6, kinds)], names=["tree", "cells", "counts", "held", "low", "high"])
 
     def choose(parts: pa.Table) -> pa.Table:
         tree = parts["tree"][0].as_py()
@@ -323,14 +359,15 @@ def _pass(table: DataFrame, forest: Forest, todo: dict[int, OpenNodes], bins: np
         low, high = np.full((len(nodes.nodes), many), 255, np.uint8), np.zeros((len(nodes.nodes), many), np.uint8)
         for part in parts.to_pylist():
             counts.ravel()[np.frombuffer(part["cells"], np.int64)] += np.frombuffer(part["counts"], np.int64)
-            low = np.minimum(low, np.frombuffer(part["low"], np.uint8).reshape(low.shape))
-            high = np.maximum(high, np.frombuffer(part["high"], np.uint8).reshape(high.shape))
+            held = np.frombuffer(part["held"], np.int64)
+            low[held] = np.minimum(low[held], np.frombuffer(part["low"], np.uint8).reshape(-1, many))
+            high[held] = np.maximum(high[held], np.frombuffer(part["high"], np.uint8).reshape(-1, many))
         found = best_cuts(counts, low < high, nodes, bins, weights, settings) | {"varies": low < high}
         return pa.table({"tree": [tree], **{k: pa.array([np.ascontiguousarray(v).tobytes()], pa.binary()) for k, v in found.items()}})
 
     kinds = {"node": int, "feature": int, "bin": int, "gain": float, "own": np.int64, "left": np.int64, "varies": bool}
     shapes = {"own": (-1, classes + 1), "left": (-1, classes + 1), "varies": (-1, many)}
-    counted = table.mapInArrow(count, "tree int, cells binary, counts binary, low binary, high binary")
+    counted = table.mapInArrow(count, "tree int, cells binary, counts binary, held binary, low binary, high binary")
     # A given number of partitions keeps trees with small counts from ending up in one task.
     slots = table.sparkSession.sparkContext.defaultParallelism
     chosen = counted.repartition(min(settings.trees, slots), "tree").groupBy("tree").applyInArrow(

@@ -50,6 +50,17 @@ def test_rows_are_drawn_once_on_average():
     assert times.mean() == pytest.approx(1, abs=0.02) and (times == 0).mean() == pytest.approx(np.exp(-1), abs=0.01)
 
 
+def test_equal_rows_are_counted_as_one():
+    """Later passes read one row for each run of equal ones, with the draws of all."""
+    keys, labels = np.arange(10_000), np.repeat([0, 1, 1], [5_000, 4_990, 10])
+    rows = np.repeat(np.array([[7, 1], [7, 2]], np.uint8), [9_990, 10], axis=0)
+    start, drawn = trees.combined(keys, labels, rows, range(1, 6, 2), 42)
+    assert start.tolist() == [0, 4_000, 5_000, 8_000, 9_990]
+    for i, tree in enumerate((1, 3, 5)):
+        parts = np.split(trees.drawn_times(keys, tree, 42), start[1:])
+        assert drawn[:, i].tolist() == [[part.sum(), (part > 0).sum()] for part in parts]
+
+
 def test_nodes_draw_on_until_a_feature_varies(spark):
     values = np.zeros((200, 40))
     values[:, 23], values[:100, 7] = np.arange(200) % 2, 1  # 7 says nothing about the label
