@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 
 #: Cells that a feature's range is counted in to choose its bins, and the most bins of a feature.
 CELLS, MOST_BINS = 4_096, 255
-#: Rows counted by one task, and rows combined in one: their draws then fit 16 bits.
+#: Rows that one task combines, and the most that become one: their draws then fit 16 bits.
 ROWS_PER_TASK, MOST_COMBINED = 50_000, 4_000
+#: Combined rows that one task of a pass reads.
+COMBINED_PER_TASK = 10_000
 #: In place of a node's feature: it has no cut, or has yet to try a feature that varies.
 LEAF, DRAW_ON = -1, -2
 
@@ -281,6 +283,8 @@ def grow(rows: DataFrame, features: list[str], weights: np.ndarray, settings: Se
     order = ["slice", "bins", "label", "row_key"]
     table = table.repartitionByRange(parts * slices, *order).sortWithinPartitions(*order)
     table = table.mapInArrow(combine, "label int, bins binary, slice int, drawn binary").cache()
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(table.count() / COMBINED_PER_TASK))
+    few = table.coalesce(tasks)
     n = settings.trees
     nothing = Forest(n, np.zeros(0, int), np.zeros(0, int), np.zeros(0), np.zeros(0, int), np.zeros(0), np.zeros((0, settings.classes)))
     forest = nothing.with_leaves(np.arange(n), np.ones((n, settings.classes)))
@@ -288,7 +292,7 @@ def grow(rows: DataFrame, features: list[str], weights: np.ndarray, settings: Se
     try:
         while len(nodes := nodes[(some := varies.any(axis=1))]):
             varies = varies[some]
-            found = _pass(table, forest, _open_nodes(forest.tree[nodes], nodes, varies, settings), bins, weights, settings, slices)
+            found = _pass(few, forest, _open_nodes(forest.tree[nodes], nodes, varies, settings), bins, weights, settings, slices)
             drawing, cut = found["feature"] == DRAW_ON, found["feature"] >= 0
             at, own, left = found["node"], found["own"], found["left"]
             forest.weights[at] = own[:, :-1] * weights
